@@ -156,7 +156,11 @@ def accuracy(scored: DataFrame) -> DataFrame:
 def _area(scored: DataFrame, metric: str) -> float:
     ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="margin",
                                        metricName=metric, numBins=0)
-    return float(ev.evaluate(scored.select(F.col("margin").cast("double"), F.col("label").cast("double"))))
+    margin = F.col("margin").cast("double")
+    # The curve groups equal scores by their boxed value, which tells -0.0 from 0.0; make
+    # them one score so that they tie as they compare.
+    margin = F.when(margin == 0.0, F.lit(0.0)).otherwise(margin).alias("margin")
+    return float(ev.evaluate(scored.select(margin, F.col("label").cast("double"))))
 
 
 def area_under_roc(spark: SparkSession, scored: DataFrame) -> DataFrame:

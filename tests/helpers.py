@@ -72,5 +72,6 @@ def as_dict(df: DataFrame, key: str = "phone_no") -> dict:
     out = {}
     for r in df.collect():
         d = r.asDict()
-        out[d.pop(key)] = d if len(d) > 1 else next(iter(d.values()))
+        k = d.pop(key)
+        out[k] = d if len(d) > 1 else next(iter(d.values()))
     return out
