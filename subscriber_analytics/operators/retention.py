@@ -133,7 +133,7 @@ def score_subscribers(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def fixed_margin(rules: ModelRules = RULES) -> Column:
-    """Margin of the fixed reference scorer on unscaled features, in double arithmetic."""
+    """Margin of the fixed benchmark scorer on unscaled features, in double arithmetic."""
     m = None
     for w, c in zip(rules.fixed_weights, rules.feature_columns):
         term = F.lit(w) * F.col(c)

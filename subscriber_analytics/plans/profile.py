@@ -70,7 +70,7 @@ def build_profile(clean_subscribers: DataFrame, clean_bills: DataFrame, clean_or
 
 
 def fixed_predictions(feature_rows: DataFrame, model_rules: ModelRules = ModelRules()) -> DataFrame:
-    """``(phone_no, label)`` of the fixed reference scorer for every keyed feature row."""
+    """``(phone_no, label)`` of the fixed benchmark scorer for every keyed feature row."""
     return retention.predict_fixed(feature_rows.where(F.col("phone_no").isNotNull()),
                                    model_rules).select("phone_no", F.col("prediction").alias("label"))
 

@@ -110,7 +110,7 @@ class ModelRules:
     max_iter: int = 50
     reg_param: float = 0.01
     tol: float = 1e-6
-    # Fixed reference scorer on unscaled features, used where a reproducible score is needed:
+    # Fixed benchmark scorer on unscaled features, used where a reproducible score is needed:
     # margin = 0.01 * avg_spend + 0.05 * tenure + 40 * avg_daily_hours - 1.25.
     fixed_weights: tuple[float, ...] = (0.01, 0.05, 40.0)
     fixed_intercept: float = -1.25
