@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscriber_analytics.functions.expressions import exact_mean
 from subscriber_analytics.functions.parsing import parse_number, parse_timestamp
 from subscriber_analytics.rules import PROFILE_LABELS
 
@@ -116,6 +117,26 @@ def monthly_billing_by_brand(lines: DataFrame) -> DataFrame:
         F.sum("net_pay").alias("net_total"))
 
 
+def monthly_arpu_by_service_line(lines: DataFrame) -> DataFrame:
+    """Per bill month and service line: billed subscribers, lines, exact net revenue and
+    average net revenue per billed subscriber (lines without a net pay add nothing)."""
+    agg = lines.groupBy("bill_month", "service").agg(
+        F.count_distinct("phone_no").alias("subscribers"), F.count(F.lit(1)).alias("lines"),
+        F.sum("net_pay").alias("net_total"))
+    return agg.select("*", exact_mean(F.col("net_total"), F.col("subscribers")).alias("arpu"))
+
+
+def retention_class_by_tenure_year(labelled: DataFrame) -> DataFrame:
+    """Per whole year of tenure: labelled subscribers, how many are active and watching
+    (class 1) or have left (class 0), and the share of class 1."""
+    agg = labelled.groupBy(F.floor("tenure").alias("tenure_year")).agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(F.col("label") == 1.0).alias("watching"),
+        F.count_if(F.col("label") == 0.0).alias("left"))
+    return agg.select("*", (F.col("watching").cast("double") / F.col("subscribers").cast("double"))
+                      .alias("watching_share"))
+
+
 def status_change_monthly(clean_events: DataFrame) -> DataFrame:
     return (clean_events.withColumn("month", F.substring("run_time", 1, 7))
             .groupBy("month", "run_name").agg(

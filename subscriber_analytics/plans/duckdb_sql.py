@@ -372,6 +372,31 @@ SELECT substr(run_time, 1, 7) AS month, run_name, CAST(count(*) AS BIGINT) AS ch
        CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers
 FROM events GROUP BY 1, 2
 """)
+STATUS_TRANSITIONS = _q(f"""
+, placed AS (
+  SELECT phone_no, run_name AS to_status, {ts('run_time')} AS ts FROM events
+  WHERE phone_no IS NOT NULL AND {ts('run_time')} IS NOT NULL),
+moves AS (
+  SELECT phone_no, strftime(ts, '%Y-%m') AS month, to_status,
+         lag(to_status) OVER (PARTITION BY phone_no ORDER BY ts, to_status) AS from_status
+  FROM placed)
+SELECT month, from_status, to_status, CAST(count(*) AS BIGINT) AS transitions,
+       CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers
+FROM moves GROUP BY 1, 2, 3
+""")
+MONTHLY_ARPU_BY_SERVICE_LINE = _q(f"""
+SELECT bill_month, service, CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(net_pay) AS DECIMAL(28,4)) AS net_total,
+       {exact_mean('sum(net_pay)', 'count(DISTINCT phone_no)')} AS arpu
+FROM lines GROUP BY 1, 2
+""")
+RETENTION_CLASS_BY_TENURE_YEAR = _q("""
+SELECT CAST(floor(tenure) AS BIGINT) AS tenure_year, CAST(count(*) AS BIGINT) AS subscribers,
+       CAST(count(*) FILTER (WHERE label = 1.0) AS BIGINT) AS watching,
+       CAST(count(*) FILTER (WHERE label = 0.0) AS BIGINT) AS "left",
+       CAST(count(*) FILTER (WHERE label = 1.0) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS watching_share
+FROM labelled GROUP BY 1
+""")
 TENURE_BAND_BY_BRAND = _q("""
 SELECT brand_label, tv_tenure_label, bb_tenure_label, CAST(count(*) AS BIGINT) AS subscribers FROM profile GROUP BY 1, 2, 3
 """)
@@ -443,6 +468,9 @@ QUERIES: dict[str, str] = {
     "content_spend_crosstab": CONTENT_SPEND_CROSSTAB,
     "top_products": TOP_PRODUCTS,
     "retain_by_brand": RETAIN_BY_BRAND,
+    "status_transitions": STATUS_TRANSITIONS,
+    "monthly_arpu_by_service_line": MONTHLY_ARPU_BY_SERVICE_LINE,
+    "retention_class_by_tenure_year": RETENTION_CLASS_BY_TENURE_YEAR,
 }
 
 # Streaming and incremental jobs end in exactly the batch result of the same rules.

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.operators import cleaning, features, labels, reports, retention, spend
+from subscriber_analytics.operators import (cleaning, features, labels, reports, retention, spend,
+                                            transitions)
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.rules import DEFAULT_AS_OF
 from subscriber_analytics.sources.tables import RawTables, TableStore
@@ -348,6 +349,20 @@ def status_change_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.status_change_monthly(cleaning.clean_status_changes(_raw(spark, data_dir).status_changes))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts of moves between statuses, from each subscriber's previous clean change."""
+    return transitions.status_transitions(
+        cleaning.clean_status_changes(_raw(spark, data_dir).status_changes))
+
+
+def monthly_arpu_by_service_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_arpu_by_service_line(spend.net_pay_lines(_clean_bills(spark, data_dir)))
+
+
+def retention_class_by_tenure_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.retention_class_by_tenure_year(features.training_labels(_features(spark, data_dir)))
+
+
 def profile_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.profile_label_distribution(_profile(spark, data_dir))
 
