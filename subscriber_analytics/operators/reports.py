@@ -96,13 +96,13 @@ def profile_label_distribution(profile: DataFrame) -> DataFrame:
     """Subscribers per (label name, label value) of the wide table, with their share.
 
     The eight label columns are unpivoted into (name, value) pairs and counted in one
-    aggregate; the total comes from a second tiny aggregate joined on a constant key.
+    aggregate; each name's total is a window sum over the few count rows, so the profile is
+    computed once.
     """
     long = profile.unpivot("phone_no", list(PROFILE_LABELS), "label_name", "label_value")
     counts = long.groupBy("label_name", "label_value").agg(F.count(F.lit(1)).alias("subscribers"))
-    total = long.groupBy("label_name").agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.join(total, "label_name")
-            .withColumn("share", F.col("subscribers") / F.col("_total")).drop("_total"))
+    total = F.sum("subscribers").over(Window.partitionBy("label_name"))
+    return counts.withColumn("share", F.col("subscribers") / total)
 
 
 def brand_status_counts(clean_subscribers: DataFrame) -> DataFrame:
@@ -165,9 +165,8 @@ def top_products(products: DataFrame, k: int = 20) -> DataFrame:
 def retain_by_brand(profile: DataFrame) -> DataFrame:
     """Share of each brand's profile rows in each retention label."""
     counts = profile.groupBy("brand_label", "retain_label").agg(F.count(F.lit(1)).alias("subscribers"))
-    totals = profile.groupBy("brand_label").agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.join(totals, "brand_label")
-            .withColumn("share", F.col("subscribers") / F.col("_total")).drop("_total"))
+    total = F.sum("subscribers").over(Window.partitionBy("brand_label"))
+    return counts.withColumn("share", F.col("subscribers") / total)
 
 
 # Numeric and time text columns of the raw tables checked by the parse report.

@@ -28,7 +28,7 @@ def spark(work_dir):
     builder = (SparkSession.builder.master("local[8]").appName("subscriber-analytics-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "8g")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.warehouse.dir", f"{work_dir}/warehouse")
                .config("spark.checkpoint.dir", f"{work_dir}/checkpoints"))
     session = apply_recommended(builder).getOrCreate()
