@@ -129,44 +129,54 @@ def unparseable_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Spend ----------------------------------------------------------------------------------------
 
 def net_pay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean bill line with its parsed due and discount amounts, net pay and service line."""
     return spend.net_pay_lines(_clean_bills(spark, data_dir))
 
 
 def avg_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean net pay per clean bill line, per billed subscriber."""
     return spend.avg_spend(_clean_bills(spark, data_dir))
 
 
 def avg_tv_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean net pay per clean TV bill line, per subscriber with TV lines."""
     return spend.avg_tv_spend(_clean_bills(spark, data_dir))
 
 
 def avg_bb_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean net pay per clean broadband bill line, per subscriber with broadband lines."""
     return spend.avg_bb_spend(_clean_bills(spark, data_dir))
 
 
 def service_line_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, paid lines, exact total and mean net pay per subscriber and service line."""
     return spend.service_line_spend(spend.net_pay_lines(_clean_bills(spark, data_dir)))
 
 
 def subscriber_fee_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct fee codes billed to each subscriber, with their line counts."""
     return spend.subscriber_fee_codes(_clean_bills(spark, data_dir))
 
 
 def billed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bill months per subscriber, with the first and last month and the line count."""
     return spend.billed_months(_clean_bills(spark, data_dir))
 
 
 def lowest_fee_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each billed subscriber's smallest fee code, a NULL code counting as smallest."""
     return spend.lowest_fee_code(_clean_bills(spark, data_dir))
 
 
 # Features and model ---------------------------------------------------------------------------
 
 def avg_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and average daily viewing hours (total duration over 365.25 days) per subscriber."""
     return features.avg_daily_hours(_clean_views(spark, data_dir))
 
 
 def subscriber_tenure(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Opening time, days and years of tenure at ``as_of`` for each clean subscriber."""
     return features.subscriber_tenure(_clean_subs(spark, data_dir), as_of)
 
 
@@ -177,18 +187,22 @@ def build_features(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features with the retention training label, labelled subscribers only."""
     return features.training_labels(_features(spark, data_dir))
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training or test split of each labelled subscriber, from a hash of its number."""
     return _split(spark, data_dir).select("phone_no", "label", "split")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered feature list of each labelled subscriber with complete features."""
     return retention.assemble_features(_split(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scored features of both splits, using training statistics only."""
     return retention.standardize_features(_split(spark, data_dir))
 
 
@@ -199,17 +213,20 @@ def _written_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights and intercept of the linear SVM fitted on standardized training rows."""
     split = _written_split(spark, data_dir)
     model = retention.train_svm(retention.standardize_features(split))
     return retention.svm_weights(spark, model)
 
 
 def fit_retention_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fitted parameter of the assembler, scaler and SVM pipeline."""
     model = retention.fit_retention_model(_written_split(spark, data_dir))
     return retention.model_parameters(spark, model)
 
 
 def retention_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy, AUROC and AUPRC of the model fitted on the training split."""
     split = _written_split(spark, data_dir)
     model = retention.fit_retention_model(split)
     test = retention.score(model, split.where(F.col("split") == "test"))
@@ -225,66 +242,81 @@ def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margins and predictions of the fixed benchmark scorer on the test split."""
     test = _split(spark, data_dir).where(F.col("split") == "test")
     return retention.predict_fixed(test).select("phone_no", "label", "margin", "prediction")
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test subscribers whose fixed-scorer prediction equals their label."""
     return retention.accuracy(predict_fixed_model(spark, data_dir))
 
 
 def holdout_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of fixed-scorer margins on the test split."""
     return retention.area_under_roc(spark, predict_fixed_model(spark, data_dir))
 
 
 def holdout_auprc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact trapezoid area under the precision-recall curve of fixed-scorer margins."""
     return retention.area_under_pr(spark, predict_fixed_model(spark, data_dir))
 
 
 # Labels and profile ---------------------------------------------------------------------------
 
 def content_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content category of each billed subscriber's lowest fee code."""
     return labels.content_label(spend.lowest_fee_code(_clean_bills(spark, data_dir)))
 
 
 def tv_spend_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TV spend band of each subscriber with TV bill lines."""
     return labels.tv_spend_label(spend.spend_summary(_clean_bills(spark, data_dir)))
 
 
 def bb_spend_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broadband spend band of each subscriber with broadband bill lines."""
     return labels.bb_spend_label(spend.spend_summary(_clean_bills(spark, data_dir)))
 
 
 def brand_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business brand label of each clean subscriber."""
     return labels.brand_label(_clean_subs(spark, data_dir))
 
 
 def tv_tenure_label(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Tenure band of each clean TV subscriber."""
     return labels.tv_tenure_label(_clean_subs(spark, data_dir), as_of)
 
 
 def bb_tenure_label(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Tenure band of each clean subscriber with active broadband."""
     return labels.bb_tenure_label(_clean_subs(spark, data_dir), as_of)
 
 
 def retain_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retain or do-not-retain label from the fixed scorer's prediction."""
     return labels.retain_label(profile_plan.fixed_predictions(_features(spark, data_dir)))
 
 
 def valid_main_orders(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Clean orders that are paid, named, valid on ``as_of`` and main offers."""
     return labels.valid_main_orders(_clean_orders(spark, data_dir), as_of).select(
         "record_id", "phone_no", "offername", "cost_value", "effdate_ts", "expdate_ts", "optdate_ts")
 
 
 def latest_valid_order(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each subscriber's latest valid main order."""
     return labels.latest_valid_order(_clean_orders(spark, data_dir), as_of)
 
 
 def product_label(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Offer name of each subscriber's latest valid main order."""
     return labels.product_label(labels.latest_valid_order(_clean_orders(spark, data_dir), as_of))
 
 
 def active_broadband_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean subscribers whose broadband is in effect."""
     return _clean_subs(spark, data_dir).where(labels.is_active_broadband()).select(
         "phone_no", "record_id", "open_time")
 
@@ -302,50 +334,62 @@ def run_profile_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
 # Reports --------------------------------------------------------------------------------------
 
 def viewing_by_res_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly viewing sessions, viewers and hours per resource type."""
     return reports.viewing_by_res_type(_clean_views(spark, data_dir))
 
 
 def viewing_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing sessions, viewers and hours per hour of day of session start."""
     return reports.viewing_hour_of_day(_clean_views(spark, data_dir))
 
 
 def daily_viewing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing sessions, distinct viewers and hours per day of session start."""
     return reports.daily_viewing_hours(_clean_views(spark, data_dir))
 
 
 def approx_daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct viewers per day of session start (HyperLogLog++)."""
     return reports.approx_daily_viewers(_clean_views(spark, data_dir))
 
 
 def approx_net_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line net pay per brand."""
     return reports.approx_net_pay_quantiles(spend.net_pay_lines(_clean_bills(spark, data_dir)))
 
 
 def approx_fee_code_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct subscribers billed under each fee code."""
     return reports.approx_fee_code_reach(_clean_bills(spark, data_dir))
 
 
 def top_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred subscribers with the highest average daily viewing hours."""
     return reports.top_viewers(_features(spark, data_dir))
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred subscribers with the highest mean net pay per bill line."""
     return reports.top_spenders(_features(spark, data_dir))
 
 
 def tv_spend_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers per TV spend band."""
     return reports.tv_spend_band_counts(tv_spend_label(spark, data_dir))
 
 
 def brand_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean subscribers per brand and status."""
     return reports.brand_status_counts(_clean_subs(spark, data_dir))
 
 
 def monthly_billing_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, billed subscribers, unpriced lines and exact net revenue per month and brand."""
     return reports.monthly_billing_by_brand(spend.net_pay_lines(_clean_bills(spark, data_dir)))
 
 
 def status_change_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes and distinct subscribers per month and new status."""
     return reports.status_change_monthly(cleaning.clean_status_changes(_raw(spark, data_dir).status_changes))
 
 
@@ -356,28 +400,35 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_arpu_by_service_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed subscribers, lines, net revenue and revenue per subscriber per month and service line."""
     return reports.monthly_arpu_by_service_line(spend.net_pay_lines(_clean_bills(spark, data_dir)))
 
 
 def retention_class_by_tenure_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled subscribers per whole tenure year, by training class."""
     return reports.retention_class_by_tenure_year(features.training_labels(_features(spark, data_dir)))
 
 
 def profile_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers and share per value of each of the eight profile labels."""
     return reports.profile_label_distribution(_profile(spark, data_dir))
 
 
 def tenure_band_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile rows per brand label and the two tenure labels."""
     return reports.tenure_band_by_brand(_profile(spark, data_dir))
 
 
 def content_spend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile rows per content label and both spend labels."""
     return reports.content_spend_crosstab(_profile(spark, data_dir))
 
 
 def retain_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each brand's profile rows in each retention label."""
     return reports.retain_by_brand(_profile(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty offers that are the latest valid main product of the most subscribers."""
     return reports.top_products(product_label(spark, data_dir))
