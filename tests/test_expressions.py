@@ -93,3 +93,12 @@ def test_removed_percent_rounds_half_up(spark):
                                "raw long, clean long")
     out = [r[0] for r in df.select(removed_percent(F.col("raw"), F.col("clean"))).collect()]
     assert out == ["0.00%", "100.00%", "33.33%", "12.50%", None, "0.00%"]
+
+
+def test_scale_conf_follows_input_size():
+    from subscriber_analytics.session import ADVISORY_PARTITION_BYTES, scale_conf
+
+    assert scale_conf(10)["spark.sql.shuffle.partitions"] == "200"
+    hundred_tb = 100 * 1024 ** 4
+    assert scale_conf(hundred_tb)["spark.sql.shuffle.partitions"] == str(hundred_tb // ADVISORY_PARTITION_BYTES)
+    assert scale_conf(ADVISORY_PARTITION_BYTES * 300 + 1)["spark.sql.shuffle.partitions"] == "301"
