@@ -49,6 +49,13 @@ def subscriber_features(clean_subscribers: DataFrame, clean_bills: DataFrame,
     spend = spend_summary(clean_bills).select("phone_no", "avg_spend")
     hours = avg_daily_hours(clean_views).where(F.col("phone_no").isNotNull()).select(
         "phone_no", "avg_daily_hours")
+    return combine_features(clean_subscribers, spend, hours, as_of)
+
+
+def combine_features(clean_subscribers: DataFrame, spend: DataFrame, hours: DataFrame,
+                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Features from per-subscriber parts: ``spend`` holds ``(phone_no, avg_spend)`` and
+    ``hours`` ``(phone_no, avg_daily_hours)``, each one row per non-NULL key."""
     base = clean_subscribers.select(
         "phone_no", "run_name", (tenure_days("open_time", as_of) / F.lit(DAYS_PER_YEAR)).alias("tenure"))
     return (base.join(spend, "phone_no", "left").join(hours, "phone_no", "left")

@@ -57,7 +57,17 @@ def spend_summary(clean_bills: DataFrame, broadband_brand: str = BROADBAND_BRAND
     is_bb = F.col("service") == "broadband"
     agg = lines.groupBy("phone_no").agg(
         *_line_measures("", None), *_line_measures("tv_", is_tv), *_line_measures("bb_", is_bb))
-    return agg.select(
+    return with_spend_means(agg)
+
+
+# Per-subscriber line counts and exact net totals, overall and per service line.
+SPEND_TOTALS = ("lines", "paid_lines", "total_net", "tv_lines", "tv_paid_lines", "tv_total_net",
+                "bb_lines", "bb_paid_lines", "bb_total_net")
+
+
+def with_spend_means(totals: DataFrame) -> DataFrame:
+    """Add ``avg_spend``, ``avg_tv_spend`` and ``avg_bb_spend`` to rows of ``SPEND_TOTALS``."""
+    return totals.select(
         "*",
         exact_mean(F.col("total_net"), F.col("paid_lines")).alias("avg_spend"),
         exact_mean(F.col("tv_total_net"), F.col("tv_paid_lines")).alias("avg_tv_spend"),

@@ -24,10 +24,20 @@ def bill_labels(clean_bills: DataFrame, rules: LabelRules = LabelRules()) -> Dat
     A subscriber without TV (or broadband) lines gets NULL here, which the wide table turns
     into its "no row" default.
     """
+    return bill_labels_of(bill_summary(clean_bills, rules), rules)
+
+
+def bill_summary(clean_bills: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
+    """Spend totals and means plus the lowest ``fee_code`` of each billed non-NULL subscriber."""
     summary = spend.spend_summary(clean_bills, rules.broadband_brand)
     lowest = spend.lowest_fee_code(clean_bills)
     # Both sides hold exactly the billed non-NULL keys and are hash-partitioned on them.
-    return summary.join(lowest, "phone_no", "inner").select(
+    return summary.join(lowest, "phone_no", "inner")
+
+
+def bill_labels_of(summary: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
+    """The three bill labels from rows of :func:`bill_summary`."""
+    return summary.select(
         "phone_no",
         labels.content_label_of(F.col("fee_code"), rules).alias("content_label"),
         F.when(F.col("tv_lines") > 0, labels.tv_spend_label_of(F.col("avg_tv_spend"), rules))
@@ -56,13 +66,22 @@ def build_profile(clean_subscribers: DataFrame, clean_bills: DataFrame, clean_or
 
     A NULL ``phone_no`` matches no label row, so it gets all eight defaults.
     """
+    return assemble_profile(clean_subscribers, bill_summary(clean_bills, rules), predictions,
+                            labels.latest_valid_order(clean_orders, as_of, rules), as_of, rules)
+
+
+def assemble_profile(clean_subscribers: DataFrame, bills: DataFrame, predictions: DataFrame,
+                     best_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                     rules: LabelRules = LabelRules()) -> DataFrame:
+    """The wide profile from per-subscriber parts: ``bills`` rows of :func:`bill_summary`,
+    ``(phone_no, label)`` predictions and each subscriber's latest valid main order."""
     own = subscriber_labels(clean_subscribers, as_of, rules)
     own = own.select("phone_no", *[
         F.when(F.col("phone_no").isNotNull(), F.col(c)).alias(c)
         for c in ("brand_label", "tv_tenure_label", "bb_tenure_label")])
-    bills = bill_labels(clean_bills, rules).where(F.col("phone_no").isNotNull())
+    bills = bill_labels_of(bills, rules).where(F.col("phone_no").isNotNull())
     retain = labels.retain_label(predictions.where(F.col("phone_no").isNotNull()), rules)
-    product = labels.product_label(labels.latest_valid_order(clean_orders, as_of, rules))
+    product = labels.product_label(best_orders)
     wide = (own.join(bills, "phone_no", "left").join(retain, "phone_no", "left")
             .join(product, "phone_no", "left"))
     return wide.select("phone_no", *[F.coalesce(F.col(c), F.lit(rules.defaults[c])).alias(c)

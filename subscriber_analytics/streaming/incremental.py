@@ -1,8 +1,24 @@
 """Incremental upkeep of the clean subscriber snapshot and of the wide profile table.
 
 Raw rows arrive in numbered batches of any split. Each batch becomes one committed version
-of the target :class:`SnapshotTable`, computed from the newest commit before it, so
-re-applying a batch (after a failure, or by mistake) gives the same table.
+of every keyed :class:`SnapshotTable` it changes, computed from the newest commit before it,
+so re-applying a batch (after a failure, or by mistake) gives the same tables.
+
+The profile is kept from per-subscriber state that a batch merges its own rows into, so a
+batch never re-reads the raw history:
+
+- the clean subscriber snapshot (latest valid version; a newer valid version replaces it);
+- viewing totals of row-valid records per number (counts and durations add up; whether the
+  number is a clean subscriber is decided when the profile row is built);
+- bill totals per subscriber (line counts and exact net sums add up, the lowest fee code is
+  a minimum that remembers a NULL code) over bill lines seen for the first time. Telling
+  first deliveries from repeats needs the distinct lines seen so far: that set is scanned
+  once per batch and joined with the batch's lines, the small side, which adaptive
+  execution broadcasts when its measured size allows;
+- the latest valid main order per subscriber (a maximum).
+
+The profile rows of the subscribers a batch touches are then rebuilt from these tables
+alone. Tenure and order validity are fixed at the state's ``as_of``.
 """
 
 from __future__ import annotations
@@ -10,14 +26,17 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, LongType, StringType,
+                               StructField, StructType, TimestampNTZType)
 
-from subscriber_analytics.operators import cleaning, features
+from subscriber_analytics.functions.parsing import parse_number
+from subscriber_analytics.operators import cleaning, features, labels, spend
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.rules import DEFAULT_AS_OF, CleaningRules, LabelRules, ModelRules, PROFILE_LABELS
-from subscriber_analytics.schemas import RAW_SCHEMAS, SUBSCRIBER_VERSIONS
+from subscriber_analytics.schemas import BILL_LINES, RAW_SCHEMAS, SUBSCRIBER_VERSIONS
 from subscriber_analytics.streaming.snapshot import SnapshotTable, null_safe_key_match
 
 PROFILE_SCHEMA = StructType([StructField("phone_no", StringType())]
@@ -51,70 +70,168 @@ def merge_subscriber_batch(snapshot: SnapshotTable, batch_id: int, versions: Dat
     snapshot.upsert(batch_id, winners)
 
 
-@dataclass(frozen=True)
-class RawHistory:
-    """All raw rows received so far, one folder per table and batch on shared storage.
+VIEW_TOTALS_SCHEMA = StructType([StructField("phone_no", StringType()),
+                                 StructField("views", LongType()),
+                                 StructField("duration_ms", DoubleType())])
+_TOTAL = DecimalType(28, 4)
+BILL_TOTALS_SCHEMA = StructType(
+    [StructField("phone_no", StringType())]
+    + [StructField(c, _TOTAL if c.endswith("total_net") else LongType()) for c in spend.SPEND_TOTALS]
+    + [StructField("has_null_fee", BooleanType()), StructField("min_fee_code", StringType())])
+BEST_ORDER_SCHEMA = StructType([StructField("phone_no", StringType()),
+                                StructField("record_id", LongType()),
+                                StructField("offername", StringType()),
+                                StructField("optdate", StringType()),
+                                StructField("optdate_ts", TimestampNTZType())])
 
-    A batch is written with ``overwrite`` into its own folder, so a replay replaces it.
-    """
+
+@dataclass(frozen=True)
+class ProfileState:
+    """The keyed tables behind an incrementally kept profile, under one folder on shared storage."""
 
     spark: SparkSession
     root: str
 
-    def _dir(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
-
-    def add(self, batch_id: int, table: str, rows: DataFrame) -> None:
-        (rows.select(*RAW_SCHEMAS[table].fieldNames()).write.mode("overwrite")
-         .parquet(f"{self._dir(table)}/batch={batch_id}"))
-
-    def read(self, table: str, up_to: int) -> DataFrame:
-        """Rows of ``table`` from batches ``0..up_to``."""
-        schema = RAW_SCHEMAS[table]
-        df = (self.spark.read.schema(StructType(schema.fields + [StructField("batch", LongType())]))
-              .option("basePath", self._dir(table)).parquet(self._dir(table)))
-        return df.where(F.col("batch") <= up_to).drop("batch")
-
-
-def profile_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, ("phone_no",), PROFILE_SCHEMA)
-
-
-def refresh_profiles(history: RawHistory, profiles: SnapshotTable, batch_id: int,
-                     batch: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF,
+    def _table(self, name: str, keys: tuple[str, ...], schema: StructType) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.root.rstrip('/')}/{name}", keys, schema)
+
+    @property
+    def subscribers(self) -> SnapshotTable:
+        return subscriber_snapshot(self.spark, f"{self.root.rstrip('/')}/subscribers")
+
+    @property
+    def view_totals(self) -> SnapshotTable:
+        return self._table("view_totals", ("phone_no",), VIEW_TOTALS_SCHEMA)
+
+    @property
+    def bill_totals(self) -> SnapshotTable:
+        return self._table("bill_totals", ("phone_no",), BILL_TOTALS_SCHEMA)
+
+    @property
+    def best_orders(self) -> SnapshotTable:
+        return self._table("best_orders", ("phone_no",), BEST_ORDER_SCHEMA)
+
+    @property
+    def profiles(self) -> SnapshotTable:
+        return self._table("profiles", ("phone_no",), PROFILE_SCHEMA)
+
+    def _seen_dir(self) -> str:
+        return f"{self.root.rstrip('/')}/seen_bill_lines"
+
+    def seen_bill_lines(self, before: int) -> DataFrame:
+        """Distinct clean bill lines first seen in batches below ``before``."""
+        schema = StructType(BILL_LINES.fields + [StructField("batch", LongType())])
+        try:
+            rows = (self.spark.read.schema(schema).option("basePath", self._seen_dir())
+                    .parquet(self._seen_dir()))
+        except AnalysisException:  # nothing recorded yet
+            return self.spark.createDataFrame([], BILL_LINES)
+        return rows.where(F.col("batch") < before).drop("batch")
+
+    def record_bill_lines(self, batch_id: int, lines: DataFrame) -> DataFrame:
+        """Write the batch's first-seen lines (a replay overwrites them) and read them back."""
+        path = f"{self._seen_dir()}/batch={batch_id}"
+        lines.select(*BILL_LINES.fieldNames()).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(BILL_LINES).parquet(path)
+
+
+def _touched_rows(table: SnapshotTable, version: int | None, keys: DataFrame) -> DataFrame:
+    rows = table.read(version)
+    return rows.join(keys, null_safe_key_match(rows, keys, ["phone_no"]), "left_semi")
+
+
+def _merge_view_totals(state: ProfileState, batch_id: int, views: DataFrame,
+                       rules: CleaningRules) -> None:
+    new = (views.filter(cleaning.view_row_filter(rules)).where(F.col("phone_no").isNotNull())
+           .groupBy("phone_no").agg(F.count(F.lit(1)).alias("views"),
+                                    F.sum(parse_number("duration")).alias("duration_ms")))
+    table = state.view_totals
+    old = _touched_rows(table, table.committed_version(before=batch_id), new.select("phone_no"))
+    merged = old.unionByName(new).groupBy("phone_no").agg(
+        F.sum("views").cast("bigint").alias("views"), F.sum("duration_ms").alias("duration_ms"))
+    table.upsert(batch_id, merged)
+
+
+def _bill_totals_of(lines: DataFrame, broadband_brand: str) -> DataFrame:
+    totals = spend.spend_summary(lines, broadband_brand).select("phone_no", *spend.SPEND_TOTALS)
+    fees = lines.where(F.col("phone_no").isNotNull()).groupBy("phone_no").agg(
+        F.bool_or(F.col("fee_code").isNull()).alias("has_null_fee"),
+        F.min("fee_code").alias("min_fee_code"))
+    return totals.join(fees, "phone_no")
+
+
+def _merge_bill_totals(state: ProfileState, batch_id: int, bills: DataFrame,
+                       cleaning_rules: CleaningRules, label_rules: LabelRules) -> None:
+    lines = cleaning.clean_bill_lines(bills, cleaning_rules)
+    seen = state.seen_bill_lines(before=batch_id)
+    cols = BILL_LINES.fieldNames()
+    repeats = seen.join(lines, null_safe_key_match(seen, lines, cols), "left_semi")
+    first_seen = lines.join(repeats, null_safe_key_match(lines, repeats, cols), "left_anti")
+    first_seen = state.record_bill_lines(batch_id, first_seen)
+    new = _bill_totals_of(first_seen, label_rules.broadband_brand)
+    table = state.bill_totals
+    old = _touched_rows(table, table.committed_version(before=batch_id), new.select("phone_no"))
+    merged = old.unionByName(new).groupBy("phone_no").agg(
+        *[F.sum(c).cast(BILL_TOTALS_SCHEMA[c].dataType).alias(c) for c in spend.SPEND_TOTALS],
+        F.bool_or("has_null_fee").alias("has_null_fee"), F.min("min_fee_code").alias("min_fee_code"))
+    table.upsert(batch_id, merged)
+
+
+def _merge_best_orders(state: ProfileState, batch_id: int, orders: DataFrame, as_of: dt.date,
+                       cleaning_rules: CleaningRules, label_rules: LabelRules) -> None:
+    valid = (labels.valid_main_orders(cleaning.clean_product_orders(orders, cleaning_rules),
+                                      as_of, label_rules)
+             .where(F.col("phone_no").isNotNull()).select(*BEST_ORDER_SCHEMA.fieldNames()))
+    table = state.best_orders
+    old = _touched_rows(table, table.committed_version(before=batch_id), valid.select("phone_no"))
+    best = cleaning.latest_per_key(old.unionByName(valid), "phone_no",
+                                   [F.col("optdate_ts").desc_nulls_last(),
+                                    F.col("record_id").desc_nulls_last()])
+    table.upsert(batch_id, best)
+
+
+def refresh_profiles(state: ProfileState, batch_id: int, batch: dict[str, DataFrame],
+                     as_of: dt.date = DEFAULT_AS_OF,
                      cleaning_rules: CleaningRules = CleaningRules(),
                      label_rules: LabelRules = LabelRules(),
                      model_rules: ModelRules = ModelRules()) -> None:
-    """Apply one batch of raw rows: recompute and upsert the profiles of touched subscribers.
+    """Apply one batch of raw rows to the state and upsert the touched subscribers' profiles.
 
     ``batch`` maps raw table names to their new rows (missing tables bring none). Every
-    profile input depends on one subscriber's rows only, and retention is scored with the
-    fixed weights, so recomputing a touched subscriber from its full history gives the row
-    a full rebuild would. Touched subscribers with no clean version are deleted.
+    profile input is a merge of per-subscriber state, and retention is scored with the fixed
+    weights, so a touched subscriber's new row equals the row a full rebuild over all batches
+    gives. Touched numbers without a clean subscriber version are deleted.
     """
-    spark = history.spark
-    for table in PROFILE_INPUTS:
-        rows = batch.get(table)
-        if rows is None:
-            rows = spark.createDataFrame([], RAW_SCHEMAS[table])
-        history.add(batch_id, table, rows)
+    spark = state.spark
+
+    def rows(table: str) -> DataFrame:
+        df = batch.get(table)
+        return spark.createDataFrame([], RAW_SCHEMAS[table]) if df is None else df
+
+    merge_subscriber_batch(state.subscribers, batch_id, rows("subscriber_versions"), cleaning_rules)
+    _merge_view_totals(state, batch_id, rows("view_records"), cleaning_rules)
+    _merge_bill_totals(state, batch_id, rows("bill_lines"), cleaning_rules, label_rules)
+    _merge_best_orders(state, batch_id, rows("product_orders"), as_of, cleaning_rules, label_rules)
+
     touched = spark.createDataFrame([], "phone_no string")
     for table in PROFILE_INPUTS:
         if table in batch:
             touched = touched.unionByName(batch[table].select("phone_no"))
     touched = touched.distinct().persist()
     try:
-        def of_touched(table: str) -> DataFrame:
-            rows = history.read(table, batch_id)
-            return rows.join(touched, null_safe_key_match(rows, touched, ["phone_no"]), "left_semi")
-
-        subs = cleaning.clean_subscribers(of_touched("subscriber_versions"), cleaning_rules)
-        bills = cleaning.clean_bill_lines(of_touched("bill_lines"), cleaning_rules)
-        orders = cleaning.clean_product_orders(of_touched("product_orders"), cleaning_rules)
-        views = cleaning.clean_view_records(of_touched("view_records"), subs, cleaning_rules)
-        feats = features.subscriber_features(subs, bills, views, as_of)
+        def current(table: SnapshotTable) -> DataFrame:
+            return _touched_rows(table, table.committed_version(before=batch_id + 1), touched)
+
+        subs = current(state.subscribers)
+        bills = spend.with_spend_means(current(state.bill_totals)).withColumn(
+            "fee_code", F.when(~F.col("has_null_fee"), F.col("min_fee_code")))
+        hours = current(state.view_totals).select(
+            "phone_no", (F.col("duration_ms") / F.lit(features.MS_PER_HOUR)
+                         / F.lit(features.DAYS_PER_YEAR)).alias("avg_daily_hours"))
+        feats = features.combine_features(subs, bills.select("phone_no", "avg_spend"), hours, as_of)
         preds = profile_plan.fixed_predictions(feats, model_rules)
-        rows = profile_plan.build_profile(subs, bills, orders, preds, as_of, label_rules)
-        profiles.upsert(batch_id, rows, deleted_keys=touched)
+        best = current(state.best_orders)
+        profile_rows = profile_plan.assemble_profile(subs, bills, preds, best, as_of, label_rules)
+        state.profiles.upsert(batch_id, profile_rows, deleted_keys=touched)
     finally:
         touched.unpersist()

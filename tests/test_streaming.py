@@ -115,16 +115,26 @@ def test_profile_refresh_equals_a_full_rebuild(spark):
         # subscriber 4 appears with no bills.
         {"subscriber_versions": [sub("1", record_id=9, run_time="2023-09-01 00:00:00", owner_code="10"),
                                  sub("4", sm_name="甜果电视")],
-         "bill_lines": [bill("1", fee_code="0B", should_pay="20.00", bill_month="2023-06"),
+         "bill_lines": [bill("1", fee_code="0B", should_pay="2.00", bill_month="2023-06"),
                         bill("2", sm_name="珠江宽频", fee_code="0W", should_pay="30.00")],
          "product_orders": [order("1", 1, offername="高清包")]},
+        # A repeated delivery of a batch-one bill, a NULL fee code, views of a number with no
+        # clean version, a subscriber without a number and a later order for subscriber 1.
+        {"subscriber_versions": [sub(None, record_id=11)],
+         "bill_lines": [bill("1", fee_code="0T", should_pay="50.00"), bill("4", fee_code=None),
+                        bill("4", fee_code="0J", should_pay="12.00")],
+         "view_records": [view("3", duration="3600000"), view("1", duration="1800000")],
+         "product_orders": [order("1", 2, offername="基本包", optdate="2023-06-01 10:00:00"),
+                            order(None, 3)]},
     ]
     run = new_run_dir(spark, "profile-refresh")
-    history = incremental.RawHistory(spark, f"{run}/raw")
-    profiles = incremental.profile_table(spark, f"{run}/profile")
+    state = incremental.ProfileState(spark, f"{run}/state")
     for batch_id, batch in enumerate(batches):
-        incremental.refresh_profiles(history, profiles, batch_id,
+        incremental.refresh_profiles(state, batch_id,
                                      {t: raw(spark, t, rows) for t, rows in batch.items()})
+    # Applying the last batch again changes nothing.
+    incremental.refresh_profiles(state, len(batches) - 1,
+                                 {t: raw(spark, t, rows) for t, rows in batches[-1].items()})
     every = {t: raw(spark, t, [r for b in batches for r in b.get(t, [])])
              for t in incremental.PROFILE_INPUTS}
     subs = cleaning.clean_subscribers(every["subscriber_versions"])
@@ -133,4 +143,8 @@ def test_profile_refresh_equals_a_full_rebuild(spark):
     preds = profile_plan.fixed_predictions(features.subscriber_features(subs, bills, views))
     full = profile_plan.build_profile(subs, bills, cleaning.clean_product_orders(every["product_orders"]),
                                       preds)
-    assert _bag(profiles.read()) == _bag(full)
+    assert _bag(state.profiles.read()) == _bag(full)
+    # Subscriber 1's mean TV bill is (50 + 2) / 2 = 26 (very low); counting the repeated
+    # delivery would give 34 (low).
+    tv_band = {r["phone_no"]: r["tv_spend_label"] for r in state.profiles.read().collect()}
+    assert tv_band["1"] == "电视超低消费"
