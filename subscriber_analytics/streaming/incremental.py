@@ -37,7 +37,7 @@ from subscriber_analytics.operators import cleaning, features, labels, spend
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.rules import DEFAULT_AS_OF, CleaningRules, LabelRules, ModelRules, PROFILE_LABELS
 from subscriber_analytics.schemas import BILL_LINES, RAW_SCHEMAS, SUBSCRIBER_VERSIONS
-from subscriber_analytics.streaming.snapshot import SnapshotTable, null_safe_key_match
+from subscriber_analytics.streaming.snapshot import SnapshotTable, matching
 
 PROFILE_SCHEMA = StructType([StructField("phone_no", StringType())]
                             + [StructField(c, StringType()) for c in PROFILE_LABELS])
@@ -61,9 +61,7 @@ def merge_subscriber_batch(snapshot: SnapshotTable, batch_id: int, versions: Dat
     """
     candidates = cleaning.clean_subscribers(versions, rules)
     base_version = snapshot.committed_version(before=batch_id)
-    current = snapshot.read(base_version)
-    keys = candidates.select("phone_no")
-    contenders = current.join(keys, null_safe_key_match(current, keys, ["phone_no"]), "left_semi")
+    contenders = _touched_rows(snapshot, base_version, candidates)
     winners = cleaning.latest_per_key(
         contenders.unionByName(candidates.select(*SUBSCRIBER_VERSIONS.fieldNames())), "phone_no",
         [F.col("run_time").desc_nulls_last(), F.col("record_id").desc_nulls_last()])
@@ -136,8 +134,9 @@ class ProfileState:
 
 
 def _touched_rows(table: SnapshotTable, version: int | None, keys: DataFrame) -> DataFrame:
-    rows = table.read(version)
-    return rows.join(keys, null_safe_key_match(rows, keys, ["phone_no"]), "left_semi")
+    if version is None:
+        return table.spark.createDataFrame([], table.schema)
+    return table.read(version, keys.select("phone_no"))
 
 
 def _merge_view_totals(state: ProfileState, batch_id: int, views: DataFrame,
@@ -164,9 +163,8 @@ def _merge_bill_totals(state: ProfileState, batch_id: int, bills: DataFrame,
                        cleaning_rules: CleaningRules, label_rules: LabelRules) -> None:
     lines = cleaning.clean_bill_lines(bills, cleaning_rules)
     seen = state.seen_bill_lines(before=batch_id)
-    cols = BILL_LINES.fieldNames()
-    repeats = seen.join(lines, null_safe_key_match(seen, lines, cols), "left_semi")
-    first_seen = lines.join(repeats, null_safe_key_match(lines, repeats, cols), "left_anti")
+    repeats = matching(seen, lines)
+    first_seen = matching(lines, repeats, anti=True)
     first_seen = state.record_bill_lines(batch_id, first_seen)
     new = _bill_totals_of(first_seen, label_rules.broadband_brand)
     table = state.bill_totals

@@ -23,7 +23,7 @@ from subscriber_analytics.operators.features import DAYS_PER_YEAR, MS_PER_HOUR
 from subscriber_analytics.operators.reports import view_date
 from subscriber_analytics.rules import CleaningRules
 from subscriber_analytics.streaming.files import append_files, read_landing, start
-from subscriber_analytics.streaming.snapshot import SnapshotTable, null_safe_key_match
+from subscriber_analytics.streaming.snapshot import SnapshotTable
 
 VIEWING_HOURS_SCHEMA = StructType([
     StructField("phone_no", StringType()), StructField("views", LongType()),
@@ -110,10 +110,7 @@ def start_daily_viewers(spark: SparkSession, landing_dir: str, clean_subscribers
         batch = batch.persist()
         try:
             pairs.upsert(batch_id, batch)
-            all_pairs = pairs.read(batch_id)
-            days = batch.select("view_date").distinct()
-            touched = all_pairs.join(days, null_safe_key_match(all_pairs, days, ["view_date"]),
-                                     "left_semi")
+            touched = pairs.read(batch_id, batch.select("view_date").distinct())
             daily.upsert(batch_id, touched.groupBy("view_date").agg(
                 F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("viewers"),
                 (F.sum("duration_ms") / F.lit(MS_PER_HOUR)).alias("hours")))

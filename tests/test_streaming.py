@@ -7,6 +7,7 @@ checkpoint, then compares the output with the batch job over everything delivere
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from helpers import bill, order, raw, sub, view
@@ -41,6 +42,30 @@ def test_snapshot_replay_gives_the_same_version_and_null_is_a_key(spark):
     assert _bag(table.read(0)) == Counter({("a", "1"): 1, (None, "n"): 1})
 
 
+def test_snapshot_versions_match_a_model_across_compactions(spark):
+    rng = random.Random(3)
+    table = SnapshotTable(spark, new_run_dir(spark, "compacting"), ("k",),
+                          spark.createDataFrame([], "k string, v bigint").schema, compact_every=2)
+    model, history = {}, {}
+    for batch_id in range(7):
+        updates = {rng.choice(["a", "b", "c", None]): batch_id * 10 + i for i in range(2)}
+        deleted = {rng.choice(["a", "b", "c", None])}
+        for k in deleted - set(updates):
+            model.pop(k, None)
+        model.update(updates)
+        history[batch_id] = dict(model)
+        args = (spark.createDataFrame(list(updates.items()), table.schema),
+                spark.createDataFrame([(k,) for k in deleted], "k string"))
+        table.upsert(batch_id, *args)
+        if batch_id == 4:
+            table.upsert(batch_id, *args)  # a replayed batch
+    for batch_id, want in history.items():
+        assert dict(tuple(r) for r in table.read(batch_id).collect()) == want
+    some = spark.createDataFrame([("a",), (None,)], "k string")
+    want = {k: v for k, v in history[6].items() if k in ("a", None)}
+    assert dict(tuple(r) for r in table.read(keys=some).collect()) == want
+
+
 def test_status_dedup_spans_restarts(spark):
     run = new_run_dir(spark, "status-dedup")
     landing, out, ck = f"{run}/landing", f"{run}/out", f"{run}/ck"
