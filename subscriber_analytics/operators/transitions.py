@@ -1,4 +1,4 @@
-"""Status transitions: from which status each subscriber moved to which, month by month.
+"""Status transitions and arrears recovery, from each subscriber's ordered status changes.
 
 A change's previous status is the subscriber's latest clean change strictly before it, in
 order of parsed ``run_time`` and then status text (so simultaneous changes have a fixed
@@ -17,7 +17,8 @@ would put that whole history in one task, so the work is split by day:
    first window already partitioned by.
 
 The hot subscriber is then spread over as many tasks as it has active days, and step 2 sees
-at most one row per subscriber and day.
+at most one row per subscriber and day. Arrears recovery looks forward the same way: the
+next return to normal within the day, else the first one on a later active day.
 """
 
 from __future__ import annotations
@@ -28,17 +29,34 @@ from pyspark.sql import functions as F
 from subscriber_analytics.functions.parsing import parse_timestamp
 
 
+# Suspended for arrears, and active: the statuses an arrears episode starts and ends with.
+ARREARS_STATUS = "欠费暂停"
+NORMAL_STATUS = "正常"
+# Upper bounds (inclusive, in days) of the recovery bands, and the band of open episodes.
+RECOVERY_BANDS = ((7, "0-7"), (30, "8-30"), (90, "31-90"))
+LONG_RECOVERY = "91+"
+OPEN_EPISODE = "open"
+
+
+def _placed(clean_events: DataFrame) -> DataFrame:
+    return (clean_events.where(F.col("phone_no").isNotNull())
+            .select("phone_no", F.col("run_name").alias("to_status"),
+                    parse_timestamp("run_time").alias("ts"))
+            .where(F.col("ts").isNotNull())
+            .withColumn("day", F.to_date("ts")))
+
+
+def _in_day() -> Window:
+    return Window.partitionBy("phone_no", "day").orderBy("ts", "to_status")
+
+
 def status_transition_rows(clean_events: DataFrame) -> DataFrame:
     """``(phone_no, ts, month, from_status, to_status)`` for every placeable clean change.
 
     ``from_status`` is NULL for a subscriber's first change.
     """
-    ev = (clean_events.where(F.col("phone_no").isNotNull())
-          .select("phone_no", F.col("run_name").alias("to_status"),
-                  parse_timestamp("run_time").alias("ts"))
-          .where(F.col("ts").isNotNull())
-          .withColumn("day", F.to_date("ts")))
-    in_day = Window.partitionBy("phone_no", "day").orderBy("ts", "to_status")
+    ev = _placed(clean_events)
+    in_day = _in_day()
     whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ev = (ev.withColumn("prev_in_day", F.lag("to_status").over(in_day))
           .withColumn("pos_in_day", F.row_number().over(in_day))
@@ -57,3 +75,43 @@ def status_transitions(clean_events: DataFrame) -> DataFrame:
     """Per month and ``(from_status, to_status)``: transitions and distinct subscribers."""
     return status_transition_rows(clean_events).groupBy("month", "from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("phone_no").alias("subscribers"))
+
+
+def arrears_recovery_rows(clean_events: DataFrame, arrears: str = ARREARS_STATUS,
+                          normal: str = NORMAL_STATUS) -> DataFrame:
+    """``(phone_no, entry_ts, recovery_ts)`` for every change into ``arrears``.
+
+    ``recovery_ts`` is the time of the subscriber's first later change to ``normal`` (in the
+    change order above), NULL while the episode is open.
+    """
+    ev = _placed(clean_events)
+    in_day = _in_day()
+    later_in_day = in_day.rowsBetween(1, Window.unboundedFollowing)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    normal_ts = F.when(F.col("to_status") == normal, F.col("ts"))
+    ev = (ev.withColumn("next_normal_in_day", F.min(normal_ts).over(later_in_day))
+          .withColumn("first_normal_of_day", F.min(normal_ts).over(whole_day))
+          .withColumn("pos_in_day", F.row_number().over(in_day)))
+    later_days = Window.partitionBy("phone_no").orderBy("day").rowsBetween(
+        1, Window.unboundedFollowing)
+    next_days = ev.where(F.col("pos_in_day") == 1).select(
+        "phone_no", "day", F.min("first_normal_of_day").over(later_days).alias("next_normal_later"))
+    entries = ev.where(F.col("to_status") == arrears)
+    return entries.join(next_days, ["phone_no", "day"], "left").select(
+        "phone_no", F.col("ts").alias("entry_ts"),
+        F.coalesce("next_normal_in_day", "next_normal_later").alias("recovery_ts"))
+
+
+def arrears_recovery_days(clean_events: DataFrame) -> DataFrame:
+    """Per month of entering arrears and recovery band (calendar days until the return to
+    normal, or ``open``): arrears episodes and distinct subscribers."""
+    rows = arrears_recovery_rows(clean_events)
+    days = F.datediff(F.to_date("recovery_ts"), F.to_date("entry_ts"))
+    band = F.when(F.col("recovery_ts").isNull(), F.lit(OPEN_EPISODE))
+    for bound, name in RECOVERY_BANDS:
+        band = band.when(days <= bound, F.lit(name))
+    band = band.otherwise(F.lit(LONG_RECOVERY))
+    return (rows.select("phone_no", F.date_format("entry_ts", "yyyy-MM").alias("month"),
+                        band.alias("recovery_band"))
+            .groupBy("month", "recovery_band").agg(
+                F.count(F.lit(1)).alias("episodes"), F.count_distinct("phone_no").alias("subscribers")))

@@ -384,6 +384,28 @@ SELECT month, from_status, to_status, CAST(count(*) AS BIGINT) AS transitions,
        CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers
 FROM moves GROUP BY 1, 2, 3
 """)
+ARREARS_RECOVERY_DAYS = _q(f"""
+, placed AS (
+  SELECT phone_no, run_name AS to_status, {ts('run_time')} AS ts FROM events
+  WHERE phone_no IS NOT NULL AND {ts('run_time')} IS NOT NULL),
+episodes AS (
+  SELECT phone_no, to_status, ts AS entry_ts,
+         min(CASE WHEN to_status = '正常' THEN ts END) OVER (
+           PARTITION BY phone_no ORDER BY ts, to_status
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS recovery_ts
+  FROM placed),
+banded AS (
+  SELECT phone_no, strftime(entry_ts, '%Y-%m') AS month,
+         CASE WHEN recovery_ts IS NULL THEN 'open'
+              WHEN datediff('day', CAST(entry_ts AS DATE), CAST(recovery_ts AS DATE)) <= 7 THEN '0-7'
+              WHEN datediff('day', CAST(entry_ts AS DATE), CAST(recovery_ts AS DATE)) <= 30 THEN '8-30'
+              WHEN datediff('day', CAST(entry_ts AS DATE), CAST(recovery_ts AS DATE)) <= 90 THEN '31-90'
+              ELSE '91+' END AS recovery_band
+  FROM episodes WHERE to_status = '欠费暂停')
+SELECT month, recovery_band, CAST(count(*) AS BIGINT) AS episodes,
+       CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers
+FROM banded GROUP BY 1, 2
+""")
 MONTHLY_ARPU_BY_SERVICE_LINE = _q(f"""
 SELECT bill_month, service, CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers,
        CAST(count(*) AS BIGINT) AS lines, CAST(sum(net_pay) AS DECIMAL(28,4)) AS net_total,
@@ -469,6 +491,7 @@ QUERIES: dict[str, str] = {
     "top_products": TOP_PRODUCTS,
     "retain_by_brand": RETAIN_BY_BRAND,
     "status_transitions": STATUS_TRANSITIONS,
+    "arrears_recovery_days": ARREARS_RECOVERY_DAYS,
     "monthly_arpu_by_service_line": MONTHLY_ARPU_BY_SERVICE_LINE,
     "retention_class_by_tenure_year": RETENTION_CLASS_BY_TENURE_YEAR,
 }

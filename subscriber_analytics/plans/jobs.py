@@ -399,6 +399,12 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaning.clean_status_changes(_raw(spark, data_dir).status_changes))
 
 
+def arrears_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrears episodes and subscribers per month of entry and days until the return to normal."""
+    return transitions.arrears_recovery_days(
+        cleaning.clean_status_changes(_raw(spark, data_dir).status_changes))
+
+
 def monthly_arpu_by_service_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed subscribers, lines, net revenue and revenue per subscriber per month and service line."""
     return reports.monthly_arpu_by_service_line(spend.net_pay_lines(_clean_bills(spark, data_dir)))

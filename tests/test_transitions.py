@@ -70,3 +70,43 @@ def test_monthly_counts(spark):
            for r in transitions.status_transitions(events).collect()}
     assert got == {("2023-01", None, "正常"): (1, 1), ("2023-02", "正常", "欠费暂停"): (1, 1),
                    ("2023-02", "欠费暂停", "正常"): (2, 2), ("2023-02", None, "欠费暂停"): (1, 1)}
+
+
+def _expected_recoveries(rows: list[dict]) -> Counter:
+    kept = {(r["phone_no"], r["run_name"], r["run_time"]) for r in rows if r["run_name"] in STATUSES}
+    per = defaultdict(list)
+    for phone, status, text in kept:
+        if phone is None or text == "n/a":
+            continue
+        per[phone].append((dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S"), status))
+    out = Counter()
+    for phone, changes in per.items():
+        changes.sort()
+        for i, (at, status) in enumerate(changes):
+            if status == "欠费暂停":
+                later = [t for t, s in changes[i + 1:] if s == "正常"]
+                out[(phone, at, later[0] if later else None)] += 1
+    return out
+
+
+def test_arrears_recovery_rows_equal_a_direct_scan(spark):
+    rows = _changes(seed=11)
+    events = cleaning.clean_status_changes(raw(spark, "status_changes", rows))
+    got = Counter(tuple(r) for r in transitions.arrears_recovery_rows(events).collect())
+    assert got == _expected_recoveries(rows)
+
+
+def test_arrears_recovery_bands(spark):
+    rows = [dict(phone_no="a", run_name="欠费暂停", run_time="2023-01-31 23:00:00"),
+            dict(phone_no="a", run_name="正常", run_time="2023-02-07 01:00:00"),
+            dict(phone_no="a", run_name="欠费暂停", run_time="2023-03-01 00:00:00"),
+            dict(phone_no="a", run_name="主动暂停", run_time="2023-03-02 00:00:00"),
+            dict(phone_no="a", run_name="正常", run_time="2023-06-01 00:00:00"),
+            dict(phone_no="b", run_name="欠费暂停", run_time="2023-01-05 00:00:00"),
+            dict(phone_no="b", run_name="正常", run_time="2023-02-04 00:00:00"),
+            dict(phone_no="c", run_name="欠费暂停", run_time="2023-03-10 00:00:00")]
+    events = cleaning.clean_status_changes(raw(spark, "status_changes", rows))
+    got = {(r["month"], r["recovery_band"]): (r["episodes"], r["subscribers"])
+           for r in transitions.arrears_recovery_days(events).collect()}
+    assert got == {("2023-01", "0-7"): (1, 1), ("2023-01", "8-30"): (1, 1),
+                   ("2023-03", "91+"): (1, 1), ("2023-03", "open"): (1, 1)}
