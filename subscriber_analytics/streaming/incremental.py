@@ -68,6 +68,8 @@ def merge_subscriber_batch(snapshot: SnapshotTable, batch_id: int, versions: Dat
     snapshot.upsert(batch_id, winners)
 
 
+# Most bill months a batch may name for the seen-line scan to read only those partitions.
+MAX_PRUNED_MONTHS = 1000
 VIEW_TOTALS_SCHEMA = StructType([StructField("phone_no", StringType()),
                                  StructField("views", LongType()),
                                  StructField("duration_ms", DoubleType())])
@@ -116,21 +118,38 @@ class ProfileState:
     def _seen_dir(self) -> str:
         return f"{self.root.rstrip('/')}/seen_bill_lines"
 
-    def seen_bill_lines(self, before: int) -> DataFrame:
-        """Distinct clean bill lines first seen in batches below ``before``."""
-        schema = StructType(BILL_LINES.fields + [StructField("batch", LongType())])
+    def seen_bill_lines(self, before: int, months: list[str | None] | None = None) -> DataFrame:
+        """Distinct clean bill lines first seen in batches below ``before``.
+
+        The set is partitioned by ``bill_month``. A repeated delivery has the same month, so
+        given the batch's ``months`` only those partitions are scanned.
+        """
+        names = [f.name for f in BILL_LINES.fields if f.name != "bill_month"]
+        schema = StructType([BILL_LINES[n] for n in names]
+                            + [StructField("batch", LongType()), BILL_LINES["bill_month"]])
         try:
             rows = (self.spark.read.schema(schema).option("basePath", self._seen_dir())
                     .parquet(self._seen_dir()))
         except AnalysisException:  # nothing recorded yet
             return self.spark.createDataFrame([], BILL_LINES)
-        return rows.where(F.col("batch") < before).drop("batch")
+        rows = rows.where(F.col("batch") < before)
+        if months is not None:
+            known = [m for m in months if m is not None]
+            in_months = F.col("bill_month").isin(known)
+            if len(known) < len(months):
+                in_months = in_months | F.col("bill_month").isNull()
+            rows = rows.where(in_months)
+        return rows.select(*BILL_LINES.fieldNames())
 
     def record_bill_lines(self, batch_id: int, lines: DataFrame) -> DataFrame:
         """Write the batch's first-seen lines (a replay overwrites them) and read them back."""
         path = f"{self._seen_dir()}/batch={batch_id}"
-        lines.select(*BILL_LINES.fieldNames()).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(BILL_LINES).parquet(path)
+        (lines.select(*BILL_LINES.fieldNames()).write.mode("overwrite")
+         .partitionBy("bill_month").parquet(path))
+        schema = StructType([f for f in BILL_LINES.fields if f.name != "bill_month"]
+                            + [BILL_LINES["bill_month"]])
+        return (self.spark.read.schema(schema).option("basePath", path).parquet(path)
+                .select(*BILL_LINES.fieldNames()))
 
 
 def _touched_rows(table: SnapshotTable, version: int | None, keys: DataFrame) -> DataFrame:
@@ -162,7 +181,11 @@ def _bill_totals_of(lines: DataFrame, broadband_brand: str) -> DataFrame:
 def _merge_bill_totals(state: ProfileState, batch_id: int, bills: DataFrame,
                        cleaning_rules: CleaningRules, label_rules: LabelRules) -> None:
     lines = cleaning.clean_bill_lines(bills, cleaning_rules)
-    seen = state.seen_bill_lines(before=batch_id)
+    # Bill months span the calendar, so a batch names few of them; past a bound, scan all.
+    months = [r["bill_month"] for r in
+              lines.select("bill_month").distinct().limit(MAX_PRUNED_MONTHS + 1).collect()]
+    seen = state.seen_bill_lines(before=batch_id,
+                                 months=months if len(months) <= MAX_PRUNED_MONTHS else None)
     repeats = matching(seen, lines)
     first_seen = matching(lines, repeats, anti=True)
     first_seen = state.record_bill_lines(batch_id, first_seen)
