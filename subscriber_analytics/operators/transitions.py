@@ -18,7 +18,8 @@ would put that whole history in one task, so the work is split by day:
 
 The hot subscriber is then spread over as many tasks as it has active days, and step 2 sees
 at most one row per subscriber and day. Arrears recovery looks forward the same way: the
-next return to normal within the day, else the first one on a later active day.
+next return to normal within the day, else the first one on a later active day; arrears
+outcomes take the first later change out of arrears the same way.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ NORMAL_STATUS = "正常"
 RECOVERY_BANDS = ((7, "0-7"), (30, "8-30"), (90, "31-90"))
 LONG_RECOVERY = "91+"
 OPEN_EPISODE = "open"
+# Customer pause and customer closure: the outcomes counted as churn after arrears.
+PAUSE_STATUS = "主动暂停"
+CLOSED_STATUS = "主动销户"
 
 
 def _placed(clean_events: DataFrame) -> DataFrame:
@@ -115,3 +119,54 @@ def arrears_recovery_days(clean_events: DataFrame) -> DataFrame:
                         band.alias("recovery_band"))
             .groupBy("month", "recovery_band").agg(
                 F.count(F.lit(1)).alias("episodes"), F.count_distinct("phone_no").alias("subscribers")))
+
+
+def arrears_outcome_rows(clean_events: DataFrame, arrears: str = ARREARS_STATUS) -> DataFrame:
+    """``(phone_no, entry_ts, outcome_ts, outcome)`` for every change into ``arrears``.
+
+    ``outcome`` is the status of the subscriber's first later change to any other status
+    (in the change order above); ``outcome_ts`` and ``outcome`` are NULL while the episode
+    is open. A struct of ``(ts, to_status)`` orders like the window, so its minimum is the
+    first such change.
+    """
+    ev = _placed(clean_events)
+    in_day = _in_day()
+    later_in_day = in_day.rowsBetween(1, Window.unboundedFollowing)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leaving = F.when(F.col("to_status") != arrears, F.struct("ts", "to_status"))
+    ev = (ev.withColumn("next_out_in_day", F.min(leaving).over(later_in_day))
+          .withColumn("first_out_of_day", F.min(leaving).over(whole_day))
+          .withColumn("pos_in_day", F.row_number().over(in_day)))
+    later_days = Window.partitionBy("phone_no").orderBy("day").rowsBetween(
+        1, Window.unboundedFollowing)
+    next_days = ev.where(F.col("pos_in_day") == 1).select(
+        "phone_no", "day", F.min("first_out_of_day").over(later_days).alias("next_out_later"))
+    entries = ev.where(F.col("to_status") == arrears)
+    out = F.coalesce("next_out_in_day", "next_out_later")
+    return entries.join(next_days, ["phone_no", "day"], "left").select(
+        "phone_no", F.col("ts").alias("entry_ts"), out["ts"].alias("outcome_ts"),
+        out["to_status"].alias("outcome"))
+
+
+def churn_after_arrears(clean_events: DataFrame, clean_subscribers: DataFrame) -> DataFrame:
+    """Per month of entering arrears and brand: episodes, how many ended in a return to
+    normal, a customer pause or a customer closure, how many are still open, and the share
+    that ended in a pause or closure (``churn_share``).
+
+    Brand is the subscriber's current one from the clean snapshot, NULL for subscribers the
+    snapshot does not hold. Episodes are counted per subscriber and month before the join,
+    so the join sees at most one row per subscriber and month.
+    """
+    rows = arrears_outcome_rows(clean_events)
+    per_sub = rows.groupBy("phone_no", F.date_format("entry_ts", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count_if(F.col("outcome") == NORMAL_STATUS).alias("recovered"),
+        F.count_if(F.col("outcome") == PAUSE_STATUS).alias("paused"),
+        F.count_if(F.col("outcome") == CLOSED_STATUS).alias("closed"),
+        F.count_if(F.col("outcome").isNull()).alias("still_open"))
+    brands = clean_subscribers.select("phone_no", "sm_name")
+    counts = per_sub.join(brands, "phone_no", "left").groupBy("month", "sm_name").agg(
+        *[F.sum(c).alias(c) for c in ("episodes", "recovered", "paused", "closed", "still_open")],
+        F.count(F.lit(1)).alias("subscribers"))
+    return counts.withColumn(
+        "churn_share", (F.col("paused") + F.col("closed")).cast("double") / F.col("episodes"))

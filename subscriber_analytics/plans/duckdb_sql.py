@@ -406,6 +406,28 @@ SELECT month, recovery_band, CAST(count(*) AS BIGINT) AS episodes,
        CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers
 FROM banded GROUP BY 1, 2
 """)
+CHURN_AFTER_ARREARS = _q(f"""
+, placed AS (
+  SELECT phone_no, run_name AS to_status, {ts('run_time')} AS ts FROM events
+  WHERE phone_no IS NOT NULL AND {ts('run_time')} IS NOT NULL),
+episodes AS (
+  SELECT phone_no, to_status, ts AS entry_ts,
+         min(CASE WHEN to_status <> '欠费暂停' THEN struct_pack(ts := ts, s := to_status) END) OVER (
+           PARTITION BY phone_no ORDER BY ts, to_status
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS outcome
+  FROM placed),
+entered AS (
+  SELECT e.phone_no, strftime(e.entry_ts, '%Y-%m') AS month, e.outcome.s AS outcome, subs.sm_name
+  FROM episodes e LEFT JOIN subs USING (phone_no) WHERE e.to_status = '欠费暂停')
+SELECT month, sm_name, CAST(count(*) AS BIGINT) AS episodes,
+       CAST(count(*) FILTER (WHERE outcome = '正常') AS BIGINT) AS recovered,
+       CAST(count(*) FILTER (WHERE outcome = '主动暂停') AS BIGINT) AS paused,
+       CAST(count(*) FILTER (WHERE outcome = '主动销户') AS BIGINT) AS closed,
+       CAST(count(*) FILTER (WHERE outcome IS NULL) AS BIGINT) AS still_open,
+       CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers,
+       CAST(count(*) FILTER (WHERE outcome IN ('主动暂停', '主动销户')) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS churn_share
+FROM entered GROUP BY 1, 2
+""")
 MONTHLY_ARPU_BY_SERVICE_LINE = _q(f"""
 SELECT bill_month, service, CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers,
        CAST(count(*) AS BIGINT) AS lines, CAST(sum(net_pay) AS DECIMAL(28,4)) AS net_total,
@@ -492,6 +514,7 @@ QUERIES: dict[str, str] = {
     "retain_by_brand": RETAIN_BY_BRAND,
     "status_transitions": STATUS_TRANSITIONS,
     "arrears_recovery_days": ARREARS_RECOVERY_DAYS,
+    "churn_after_arrears": CHURN_AFTER_ARREARS,
     "monthly_arpu_by_service_line": MONTHLY_ARPU_BY_SERVICE_LINE,
     "retention_class_by_tenure_year": RETENTION_CLASS_BY_TENURE_YEAR,
 }

@@ -405,6 +405,13 @@ def arrears_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaning.clean_status_changes(_raw(spark, data_dir).status_changes))
 
 
+def churn_after_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrears episodes per month and brand by outcome, with the share ending in pause or closure."""
+    raw = _raw(spark, data_dir)
+    return transitions.churn_after_arrears(cleaning.clean_status_changes(raw.status_changes),
+                                           cleaning.clean_subscribers(raw.subscriber_versions))
+
+
 def monthly_arpu_by_service_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed subscribers, lines, net revenue and revenue per subscriber per month and service line."""
     return reports.monthly_arpu_by_service_line(spend.net_pay_lines(_clean_bills(spark, data_dir)))

@@ -11,7 +11,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
-from helpers import raw
+from helpers import raw, sub
 from subscriber_analytics.operators import cleaning, transitions
 
 STATUSES = ["正常", "主动暂停", "欠费暂停", "主动销户"]
@@ -110,3 +110,49 @@ def test_arrears_recovery_bands(spark):
            for r in transitions.arrears_recovery_days(events).collect()}
     assert got == {("2023-01", "0-7"): (1, 1), ("2023-01", "8-30"): (1, 1),
                    ("2023-03", "91+"): (1, 1), ("2023-03", "open"): (1, 1)}
+
+
+def _expected_outcomes(rows: list[dict]) -> Counter:
+    kept = {(r["phone_no"], r["run_name"], r["run_time"]) for r in rows if r["run_name"] in STATUSES}
+    per = defaultdict(list)
+    for phone, status, text in kept:
+        if phone is None or text == "n/a":
+            continue
+        per[phone].append((dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S"), status))
+    out = Counter()
+    for phone, changes in per.items():
+        changes.sort()
+        for i, (at, status) in enumerate(changes):
+            if status == "欠费暂停":
+                later = [(t, s) for t, s in changes[i + 1:] if s != "欠费暂停"]
+                first = later[0] if later else (None, None)
+                out[(phone, at) + first] += 1
+    return out
+
+
+def test_arrears_outcome_rows_equal_a_direct_scan(spark):
+    rows = _changes(seed=23)
+    events = cleaning.clean_status_changes(raw(spark, "status_changes", rows))
+    got = Counter(tuple(r) for r in transitions.arrears_outcome_rows(events).collect())
+    assert got == _expected_outcomes(rows)
+
+
+def test_churn_after_arrears_by_brand(spark):
+    rows = [dict(phone_no="a", run_name="欠费暂停", run_time="2023-01-05 00:00:00"),
+            dict(phone_no="a", run_name="欠费暂停", run_time="2023-01-06 00:00:00"),
+            dict(phone_no="a", run_name="正常", run_time="2023-01-20 00:00:00"),
+            dict(phone_no="a", run_name="欠费暂停", run_time="2023-01-25 00:00:00"),
+            dict(phone_no="a", run_name="主动销户", run_time="2023-01-26 00:00:00"),
+            dict(phone_no="b", run_name="欠费暂停", run_time="2023-01-07 00:00:00"),
+            dict(phone_no="b", run_name="主动暂停", run_time="2023-03-01 00:00:00"),
+            dict(phone_no="c", run_name="欠费暂停", run_time="2023-02-01 00:00:00"),
+            dict(phone_no="d", run_name="欠费暂停", run_time="2023-01-09 00:00:00")]
+    events = cleaning.clean_status_changes(raw(spark, "status_changes", rows))
+    subs = cleaning.clean_subscribers(raw(spark, "subscriber_versions", [
+        sub("a"), sub("b"), sub("c", sm_name="珠江宽频")]))
+    got = {(r["month"], r["sm_name"]): tuple(r)[2:] for r in
+           transitions.churn_after_arrears(events, subs).collect()}
+    # "d" is not in the snapshot, so its episode has no brand.
+    assert got == {("2023-01", "数字电视"): (4, 2, 1, 1, 0, 2, 0.5),
+                   ("2023-01", None): (1, 0, 0, 0, 1, 1, 0.0),
+                   ("2023-02", "珠江宽频"): (1, 0, 0, 0, 1, 1, 0.0)}
