@@ -19,7 +19,8 @@ would put that whole history in one task, so the work is split by day:
 The hot subscriber is then spread over as many tasks as it has active days, and step 2 sees
 at most one row per subscriber and day. Arrears recovery looks forward the same way: the
 next return to normal within the day, else the first one on a later active day; arrears
-outcomes take the first later change out of arrears the same way.
+outcomes take the first later change out of arrears the same way, and repeat arrears take
+the first later change into arrears after each return to normal.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ OPEN_EPISODE = "open"
 # Customer pause and customer closure: the outcomes counted as churn after arrears.
 PAUSE_STATUS = "主动暂停"
 CLOSED_STATUS = "主动销户"
+# Calendar days after a recovery within which a new arrears entry counts as a repeat.
+REPEAT_WINDOW_DAYS = 90
 
 
 def _placed(clean_events: DataFrame) -> DataFrame:
@@ -170,3 +173,52 @@ def churn_after_arrears(clean_events: DataFrame, clean_subscribers: DataFrame) -
         F.count(F.lit(1)).alias("subscribers"))
     return counts.withColumn(
         "churn_share", (F.col("paused") + F.col("closed")).cast("double") / F.col("episodes"))
+
+
+def arrears_repeat_rows(clean_events: DataFrame) -> DataFrame:
+    """``(phone_no, recovery_ts, next_arrears_ts)`` for every recovery from arrears.
+
+    A recovery is a change to normal that ends at least one arrears episode (the first
+    return to normal after an arrears entry); ``next_arrears_ts`` is the subscriber's first
+    later change into arrears, NULL if there is none yet.
+
+    Both sides come from the same forward look, once from arrears to normal and once from
+    normal to arrears, and are reduced to one row per ``(phone_no, ts)`` on the keys they
+    are joined by, so the join reuses that partitioning and a hot subscriber is spread by
+    time.
+    """
+    recoveries = (arrears_recovery_rows(clean_events)
+                  .select("phone_no", F.col("recovery_ts").alias("ts"))
+                  .where(F.col("ts").isNotNull()).distinct())
+    next_entry = (arrears_recovery_rows(clean_events, arrears=NORMAL_STATUS, normal=ARREARS_STATUS)
+                  .select("phone_no", F.col("entry_ts").alias("ts"),
+                          F.col("recovery_ts").alias("next_arrears_ts"))
+                  .groupBy("phone_no", "ts").agg(F.min("next_arrears_ts").alias("next_arrears_ts")))
+    return recoveries.join(next_entry, ["phone_no", "ts"]).select(
+        "phone_no", F.col("ts").alias("recovery_ts"), "next_arrears_ts")
+
+
+def arrears_repeat_rate(clean_events: DataFrame, clean_subscribers: DataFrame,
+                        window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per month of recovery and brand: recoveries from arrears, how many were followed by a
+    new arrears entry within ``window_days`` calendar days (``repeats``), subscribers who
+    recovered, subscribers with at least one such repeat, and their share
+    (``repeat_share``).
+
+    Recoveries in the last ``window_days`` of the data have not been watched for the whole
+    window yet, so recent months read low until later changes arrive. Brand is the
+    subscriber's current one from the clean snapshot, NULL for subscribers it does not hold.
+    Counts are taken per subscriber and month before the brand join.
+    """
+    rows = arrears_repeat_rows(clean_events)
+    repeated = (F.col("next_arrears_ts").isNotNull()
+                & (F.datediff(F.to_date("next_arrears_ts"), F.to_date("recovery_ts")) <= window_days))
+    per_sub = rows.groupBy("phone_no", F.date_format("recovery_ts", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("recoveries"), F.count_if(repeated).alias("repeats"))
+    brands = clean_subscribers.select("phone_no", "sm_name")
+    counts = per_sub.join(brands, "phone_no", "left").groupBy("month", "sm_name").agg(
+        F.sum("recoveries").alias("recoveries"), F.sum("repeats").alias("repeats"),
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(F.col("repeats") > 0).alias("repeat_subscribers"))
+    return counts.withColumn(
+        "repeat_share", F.col("repeat_subscribers").cast("double") / F.col("subscribers"))

@@ -428,6 +428,33 @@ SELECT month, sm_name, CAST(count(*) AS BIGINT) AS episodes,
        CAST(count(*) FILTER (WHERE outcome IN ('主动暂停', '主动销户')) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS churn_share
 FROM entered GROUP BY 1, 2
 """)
+ARREARS_REPEAT_RATE = _q(f"""
+, placed AS (
+  SELECT phone_no, run_name AS to_status, {ts('run_time')} AS ts FROM events
+  WHERE phone_no IS NOT NULL AND {ts('run_time')} IS NOT NULL),
+looks AS (
+  SELECT phone_no, to_status, ts,
+         min(CASE WHEN to_status = '正常' THEN ts END) OVER w AS next_normal,
+         min(CASE WHEN to_status = '欠费暂停' THEN ts END) OVER w AS next_arrears
+  FROM placed
+  WINDOW w AS (PARTITION BY phone_no ORDER BY ts, to_status
+               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+recoveries AS (
+  SELECT DISTINCT phone_no, next_normal AS ts FROM looks
+  WHERE to_status = '欠费暂停' AND next_normal IS NOT NULL),
+next_entry AS (
+  SELECT phone_no, ts, min(next_arrears) AS next_arrears FROM looks
+  WHERE to_status = '正常' GROUP BY 1, 2),
+per_sub AS (
+  SELECT r.phone_no, strftime(r.ts, '%Y-%m') AS month, count(*) AS recoveries,
+         count(*) FILTER (WHERE datediff('day', CAST(r.ts AS DATE), CAST(n.next_arrears AS DATE)) <= 90) AS repeats
+  FROM recoveries r JOIN next_entry n USING (phone_no, ts) GROUP BY 1, 2)
+SELECT month, sm_name, CAST(sum(recoveries) AS BIGINT) AS recoveries, CAST(sum(repeats) AS BIGINT) AS repeats,
+       CAST(count(*) AS BIGINT) AS subscribers,
+       CAST(count(*) FILTER (WHERE repeats > 0) AS BIGINT) AS repeat_subscribers,
+       CAST(count(*) FILTER (WHERE repeats > 0) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_share
+FROM per_sub LEFT JOIN subs USING (phone_no) GROUP BY 1, 2
+""")
 MONTHLY_ARPU_BY_SERVICE_LINE = _q(f"""
 SELECT bill_month, service, CAST(count(DISTINCT phone_no) AS BIGINT) AS subscribers,
        CAST(count(*) AS BIGINT) AS lines, CAST(sum(net_pay) AS DECIMAL(28,4)) AS net_total,
@@ -515,6 +542,7 @@ QUERIES: dict[str, str] = {
     "status_transitions": STATUS_TRANSITIONS,
     "arrears_recovery_days": ARREARS_RECOVERY_DAYS,
     "churn_after_arrears": CHURN_AFTER_ARREARS,
+    "arrears_repeat_rate": ARREARS_REPEAT_RATE,
     "monthly_arpu_by_service_line": MONTHLY_ARPU_BY_SERVICE_LINE,
     "retention_class_by_tenure_year": RETENTION_CLASS_BY_TENURE_YEAR,
 }

@@ -412,6 +412,14 @@ def churn_after_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
                                            cleaning.clean_subscribers(raw.subscriber_versions))
 
 
+def arrears_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recoveries from arrears per month and brand, with the share of subscribers back in
+    arrears within 90 days."""
+    raw = _raw(spark, data_dir)
+    return transitions.arrears_repeat_rate(cleaning.clean_status_changes(raw.status_changes),
+                                           cleaning.clean_subscribers(raw.subscriber_versions))
+
+
 def monthly_arpu_by_service_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed subscribers, lines, net revenue and revenue per subscriber per month and service line."""
     return reports.monthly_arpu_by_service_line(spend.net_pay_lines(_clean_bills(spark, data_dir)))

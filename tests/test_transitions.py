@@ -156,3 +156,59 @@ def test_churn_after_arrears_by_brand(spark):
     assert got == {("2023-01", "数字电视"): (4, 2, 1, 1, 0, 2, 0.5),
                    ("2023-01", None): (1, 0, 0, 0, 1, 1, 0.0),
                    ("2023-02", "珠江宽频"): (1, 0, 0, 0, 1, 1, 0.0)}
+
+
+def _expected_repeats(rows: list[dict]) -> Counter:
+    kept = {(r["phone_no"], r["run_name"], r["run_time"]) for r in rows if r["run_name"] in STATUSES}
+    per = defaultdict(list)
+    for phone, status, text in kept:
+        if phone is None or text == "n/a":
+            continue
+        per[phone].append((dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S"), status))
+    out = Counter()
+    for phone, changes in per.items():
+        changes.sort()
+        recovered = set()
+        for i, (_, status) in enumerate(changes):
+            if status == "欠费暂停":
+                ahead = [j for j in range(i + 1, len(changes)) if changes[j][1] == "正常"]
+                if ahead:
+                    recovered.add(ahead[0])
+        for j in recovered:
+            later = [t for t, s in changes[j + 1:] if s == "欠费暂停"]
+            out[(phone, changes[j][0], later[0] if later else None)] += 1
+    return out
+
+
+def test_arrears_repeat_rows_equal_a_direct_scan(spark):
+    rows = _changes(seed=31)
+    events = cleaning.clean_status_changes(raw(spark, "status_changes", rows))
+    got = Counter(tuple(r) for r in transitions.arrears_repeat_rows(events).collect())
+    assert got == _expected_repeats(rows)
+
+
+def test_arrears_repeat_rate_by_brand(spark):
+    rows = [dict(phone_no="a", run_name="欠费暂停", run_time="2023-01-05 00:00:00"),
+            dict(phone_no="a", run_name="正常", run_time="2023-01-20 00:00:00"),
+            dict(phone_no="a", run_name="欠费暂停", run_time="2023-03-01 00:00:00"),
+            dict(phone_no="a", run_name="主动暂停", run_time="2023-03-02 00:00:00"),
+            dict(phone_no="a", run_name="正常", run_time="2023-03-10 00:00:00"),
+            dict(phone_no="a", run_name="正常", run_time="2023-03-11 00:00:00"),
+            dict(phone_no="b", run_name="欠费暂停", run_time="2023-01-07 00:00:00"),
+            dict(phone_no="b", run_name="正常", run_time="2023-01-08 00:00:00"),
+            dict(phone_no="b", run_name="欠费暂停", run_time="2023-06-01 00:00:00"),
+            dict(phone_no="b", run_name="正常", run_time="2023-06-02 09:00:00"),
+            dict(phone_no="b", run_name="欠费暂停", run_time="2023-06-02 10:00:00"),
+            dict(phone_no="c", run_name="欠费暂停", run_time="2023-01-10 00:00:00"),
+            dict(phone_no="c", run_name="正常", run_time="2023-01-15 00:00:00"),
+            dict(phone_no="c", run_name="欠费暂停", run_time="2023-04-15 00:00:00")]
+    events = cleaning.clean_status_changes(raw(spark, "status_changes", rows))
+    subs = cleaning.clean_subscribers(raw(spark, "subscriber_versions", [sub("a"), sub("b")]))
+    got = {(r["month"], r["sm_name"]): tuple(r)[2:] for r in
+           transitions.arrears_repeat_rate(events, subs).collect()}
+    # "b" is back in arrears after 144 days from its January recovery (not a repeat) and
+    # one hour after its June one; "c" after exactly 90 days (a repeat) and has no brand.
+    assert got == {("2023-01", "数字电视"): (2, 1, 2, 1, 0.5),
+                   ("2023-03", "数字电视"): (1, 0, 1, 0, 0.0),
+                   ("2023-06", "数字电视"): (1, 1, 1, 1, 1.0),
+                   ("2023-01", None): (1, 1, 1, 1, 1.0)}
