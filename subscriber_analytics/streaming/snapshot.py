@@ -17,7 +17,6 @@ for time travel; expiring them is an operations task.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,25 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 
-def shared_work_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a folder under the warehouse if none is set.
-
-    On a cluster ``spark.checkpoint.dir`` names storage every executor reaches; it is read
-    from the session and only filled in when the session has none.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder path under the shared work folder for one run of job ``name``."""
-    return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def matching(rows: DataFrame, keys: DataFrame, anti: bool = False) -> DataFrame:
     """Rows of ``rows`` whose columns named in ``keys`` equal (NULL-safely) one row of ``keys``;
     with ``anti``, the rows that match none. ``keys`` is renamed first, so the two frames may

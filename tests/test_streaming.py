@@ -15,7 +15,8 @@ from subscriber_analytics.operators import cleaning, features, reports
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.schemas import RAW_SCHEMAS
 from subscriber_analytics.streaming import dedup, incremental, viewing
-from subscriber_analytics.streaming.snapshot import SnapshotTable, new_run_dir
+from subscriber_analytics.sources.shared import new_run_dir
+from subscriber_analytics.streaming.snapshot import SnapshotTable
 
 
 def _land(spark, table, rows, landing):
