@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -38,8 +40,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back, which cuts its lineage.
 
     A lost executor costs no recomputation of ``df``, and later steps scan only the columns
-    they use.
+    they use. The write's own shuffle files go as soon as it is done.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
