@@ -211,9 +211,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
              .orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_labelled))
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
              .join(F.broadcast(known), F.col("id") == F.col("_id")))
-    rows = (with_text_statistics(texts, "stats").where(~base_failed("stats"))
-            .select(*[ratio("stats", *r[1:]).alias(r[0]) for r in RATIOS], "_label", F.xxhash64("id").alias("_order"))
+    # The base rule is applied after collecting: as a Spark filter it would be moved below the
+    # join and measure every text.
+    rows = (with_text_statistics(texts, "stats")
+            .select(*[ratio("stats", *r[1:]).alias(r[0]) for r in RATIOS], "_label",
+                    base_failed("stats").alias("_failed"), F.xxhash64("id").alias("_order"))
             .orderBy("_order", "_label").limit(max_labelled).toPandas())
+    rows = rows[~rows["_failed"]]
     return learn_decision_list(rows[[r[0] for r in RATIOS]].to_numpy(float), (rows["_label"] == 0).to_numpy())
 
 
