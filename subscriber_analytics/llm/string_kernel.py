@@ -40,6 +40,8 @@ EDGE = ".,;:!?\"'()[]{}<>|*#%&$+=~^`/\\"
 
 
 def _codes(words: list[str], pad: int) -> np.ndarray:
+    """Character codes with a mark at each end, so that beginnings and endings count too."""
+    words = [f"\x02{word}\x03" for word in words]
     width = max(map(len, words), default=0)
     out = np.full((len(words), max(width, 1)), pad, np.int32)
     for row, word in zip(out, words):
@@ -93,11 +95,17 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
     return out
 
 
-def train_svm(rows: np.ndarray, toxic: np.ndarray, cost: float = 10.0, steps: int = 30) -> np.ndarray:
-    """Weights (the last is the intercept) of a squared-hinge linear SVM with balanced classes."""
+def train_svm(rows: np.ndarray, toxic: np.ndarray, uses: np.ndarray, cost: float = 10.0,
+              steps: int = 30) -> np.ndarray:
+    """Weights (the last is the intercept) of a squared-hinge linear SVM.
+
+    The classes weigh the same; within a class, words weigh by the root of their ``uses``.
+    """
     rows = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float64)
     sign = np.where(toxic, 1.0, -1.0)
-    share = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1)) * len(rows)
+    share = np.sqrt(uses)
+    for side in (toxic, ~toxic):
+        share[side] *= len(rows) / 2 / max(share[side].sum(), 1e-9)
     penalty = np.eye(rows.shape[1])
     penalty[-1, -1] = 1e-6
     weights = np.zeros(rows.shape[1])
@@ -240,26 +248,25 @@ def fit_words(counts: list[tuple[str, int, int]], landmarks: int = 24, most_word
             toxic_words.append((-toxic, word))
         elif clean >= 2 and lift(toxic, clean) < 2:
             ordinary.append((-clean, word))
-    telling = [w for _, w in sorted(toxic_words)[:most_words]]
-    ordinary = [w for _, w in sorted(ordinary)]
-    if not telling or not ordinary:
+    toxic_words, ordinary = sorted(toxic_words)[:most_words], sorted(ordinary)[:15 * most_words]
+    if not toxic_words or not ordinary:
         return ToxicWords([], np.zeros(1))
-    marks = choose_landmarks(telling, landmarks)
-    clean = ordinary[:most_words]
-    held_back = ordinary[most_words:most_words * 15]
+    marks = choose_landmarks([w for _, w in toxic_words], landmarks)
     # Nystroem: the inverse root of the landmarks' own kernel turns similarities into features.
     values, vectors = np.linalg.eigh(similarities(marks, marks).astype(np.float64))
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    spare = similarities(held_back, marks) if held_back else np.zeros((0, len(marks)), np.float32)
-    rows, toxic_rows = similarities(clean, marks), similarities(telling, marks)
-    for _ in range(3):
-        together = np.vstack([toxic_rows, rows])
-        weights = train_svm(together @ root, np.arange(len(together)) < len(toxic_rows))
+    words = [w for _, w in toxic_words + ordinary]
+    uses = np.array([-n for n, _ in toxic_words + ordinary], np.float64)
+    rows = similarities(words, marks)
+    is_toxic = np.arange(len(words)) < len(toxic_words)
+    used = np.arange(len(words)) < len(toxic_words) + most_words
+    for _ in range(4):
+        weights = train_svm(rows[used] @ root, is_toxic[used], uses[used])
         model = ToxicWords(marks, np.append(root @ weights[:-1], weights[-1]))
-        wrong = spare @ model.weights[:-1] + model.weights[-1] > -1
+        wrong = ~used & (rows @ model.weights[:-1] + model.weights[-1] > -1)
         if not wrong.any():
             break
-        rows, spare = np.vstack([rows, spare[wrong]]), spare[~wrong]
+        used |= wrong
     return model
 
 
