@@ -1,8 +1,9 @@
-"""Column handling shared by the text operators."""
+"""Column and row selection shared by the text operators, safe for tables with any columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def unused(df: DataFrame, name: str) -> str:
@@ -11,3 +12,15 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def with_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``df`` whose id is in the only column of ``ids``."""
+    key = unused(df, "wanted_id")
+    return df.join(ids.toDF(key), F.col(id_col) == F.col(key), "left_semi")
+
+
+def without_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``df`` whose id is not in the only column of ``ids``; rows without an id stay."""
+    key = unused(df, "unwanted_id")
+    return df.join(ids.toDF(key), F.col(id_col) == F.col(key), "left_anti")

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subscriber_analytics.llm.columns import unused
+from subscriber_analytics.llm.columns import unused, with_ids
 
 ASSIGNED = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
             r"""([A-Za-z0-9+/_.=-]+)""")
@@ -150,9 +150,8 @@ def labelled_samples(scanned: DataFrame, docs: DataFrame, id_col: str = "doc_id"
     """
     secrets = (scanned.select(F.explode("base").alias("s")).where(F.col("s.rank") < 2)
                .select(F.col("s.value").alias("value")).distinct().withColumn("secret", F.lit(True)))
-    picked = (docs.select(F.col(id_col).alias("_picked")).orderBy(F.xxhash64("_picked"), "_picked")
-              .limit(sample_docs))
-    words = (docs.join(picked, F.col(id_col) == F.col("_picked"), "left_semi")
+    picked = docs.select(F.col(id_col).alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample_docs)
+    words = (with_ids(docs, picked, id_col)
              .select(F.explode(F.regexp_extract_all(
                  text_col, F.lit(r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z_]{7,}"), F.lit(0))).alias("value"))
              .distinct().withColumn("secret", F.lit(False)))

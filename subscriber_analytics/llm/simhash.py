@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from subscriber_analytics.llm.columns import with_ids, without_ids
 from subscriber_analytics.llm.components import connected_components
 
 MAX_BITS = 3
@@ -193,13 +194,12 @@ def keep_one_per_group(docs: DataFrame, write: Callable[[DataFrame], DataFrame],
     """``docs`` with only the smallest id of each group of near duplicates, once; rows without an
     id all stay."""
     groups = near_duplicates(docs, write, id_col, text_col)
-    spare = write(groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_spare")))
-    kept = docs.join(spare, F.col(id_col) == F.col("_spare"), "left_anti")
-    repeated = write(kept.groupBy(id_col).count().where((F.col("count") > 1) & F.col(id_col).isNotNull())
-                     .select(F.col(id_col).alias("_repeated")))
+    spare = write(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
+    kept = without_ids(docs, spare, id_col)
+    repeated = write(kept.select(F.col(id_col).alias("id")).groupBy("id").agg(F.count("*").alias("n_rows"))
+                     .where((F.col("n_rows") > 1) & F.col("id").isNotNull()).select("id"))
     if repeated.isEmpty():
         return kept
     # Only ids that occur on several rows pay for picking one of them.
-    once = kept.join(repeated, F.col(id_col) == F.col("_repeated"), "left_anti")
-    return once.unionByName(kept.join(repeated, F.col(id_col) == F.col("_repeated"), "left_semi")
-                            .dropDuplicates([id_col]))
+    return without_ids(kept, repeated, id_col).unionByName(
+        with_ids(kept, repeated, id_col).dropDuplicates([id_col]))

@@ -297,8 +297,9 @@ def fit(docs: DataFrame, labels: DataFrame, write: Callable[[DataFrame], DataFra
         F.col("_toxic").isin(0, 1) & F.col("_id").isNotNull())
     some = lambda label, most: (known.where(F.col("_toxic") == label)
                                 .orderBy(F.xxhash64("_id"), "_id").limit(most))
-    sample = write(docs.join(some(1, max_toxic).unionByName(some(0, max_clean)), F.col(id_col) == F.col("_id"))
-                   .select(F.col(text_col).alias("text"), "_toxic").distinct())
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = write(texts.join(some(1, max_toxic).unionByName(some(0, max_clean)), F.col("id") == F.col("_id"))
+                   .select("text", "_toxic").distinct())
     sizes = dict(sample.groupBy("_toxic").count().collect())
     # Many near copies of one text are one context: without this, all its words would look toxic.
     counts = (sample.select("_toxic", F.explode(contexts("text")).alias("c")).select("_toxic", "c.*").distinct()
