@@ -99,6 +99,15 @@ class MarkovRatio:
         return self.mean_ratio(token) > self.threshold
 
 
+def _log_chances(counts: list[list[int]], prior: float = 10.0) -> list[float]:
+    """Log chance of each next character, row by row. Rare pairs fall back on how common the
+    next character is at all, so a character that a sample hardly has is unlikely everywhere."""
+    size = len(counts)
+    seen = [sum(row[b] for row in counts) + 0.5 for b in range(size)]
+    common = [n / sum(seen) for n in seen]
+    return [math.log((n + prior * common[b]) / (sum(row) + prior)) for row in counts for b, n in enumerate(row)]
+
+
 def fit_markov(samples: DataFrame, value_col: str = "value", secret_col: str = "secret",
                threshold: float = 0.5) -> MarkovRatio:
     """Count character pairs of labelled strings; only the pair table reaches the driver.
@@ -113,16 +122,13 @@ def fit_markov(samples: DataFrame, value_col: str = "value", secret_col: str = "
              .where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=.-]{2}$"))
              .groupBy("secret", "pair").count().collect())
     size = len(ALPHABET)
-    counts = {kind: [[0.5] * size for _ in range(size)] for kind in (True, False)}
+    counts = {kind: [[0] * size for _ in range(size)] for kind in (True, False)}
     for row in pairs:
         if row["secret"] is not None:
             a, b = (ALPHABET.index(c) for c in row["pair"])
             counts[row["secret"]][a][b] += row["count"]
-    ratios = []
-    for a in range(size):
-        random_total, ordinary_total = sum(counts[True][a]), sum(counts[False][a])
-        ratios += [math.log(counts[True][a][b] / random_total)
-                   - math.log(counts[False][a][b] / ordinary_total) for b in range(size)]
+    logs = {kind: _log_chances(table) for kind, table in counts.items()}
+    ratios = [x - y for x, y in zip(logs[True], logs[False])]
     return MarkovRatio(tuple(ratios), threshold)
 
 
