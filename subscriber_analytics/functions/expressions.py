@@ -52,8 +52,9 @@ def removed_percent(raw_rows: Column, clean_rows: Column) -> Column:
     Hundredths of a percent are rounded half up in integer arithmetic:
     ``floor((20000 * (raw - clean) + raw) / (2 * raw))``.
     """
-    h = F.floor((F.lit(20000) * (raw_rows - clean_rows) + raw_rows) / (F.lit(2) * raw_rows))
-    text = F.concat((h / 100).cast("bigint").cast("string"), F.lit("."),
+    whole = lambda a, b: F.call_function("div", a, b)
+    h = whole(F.lit(20000) * (raw_rows - clean_rows) + raw_rows, F.nullif(F.lit(2) * raw_rows, F.lit(0)))
+    text = F.concat(whole(h, F.lit(100)).cast("string"), F.lit("."),
                     F.lpad((h % 100).cast("string"), 2, "0"), F.lit("%"))
     return F.when(raw_rows > 0, text)
 

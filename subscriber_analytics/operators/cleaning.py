@@ -103,6 +103,24 @@ def clean_view_records(raw: DataFrame, subscribers: DataFrame,
     return raw.filter(view_row_filter(rules)).join(keys, "phone_no", "left_semi")
 
 
+def view_totals(views: DataFrame, *by: Column) -> DataFrame:
+    """Sessions (``views``) and ``duration_ms`` per ``phone_no`` and the named columns ``by``."""
+    return views.groupBy("phone_no", *by).agg(
+        F.count(F.lit(1)).alias("views"), F.sum(parse_number("duration")).alias("duration_ms"))
+
+
+def clean_view_totals(raw: DataFrame, subscribers: DataFrame, *by: Column,
+                      rules: CleaningRules = RULES) -> DataFrame:
+    """:func:`view_totals` of the clean viewing records, straight from the raw ones.
+
+    Totals are taken before the known-subscriber join. An account with a large share of all
+    records then sends one row per task and group, where joining records first would bring
+    them all into one task.
+    """
+    keys = subscribers.select("phone_no").where(F.col("phone_no").isNotNull())
+    return view_totals(raw.filter(view_row_filter(rules)), *by).join(keys, "phone_no", "left_semi")
+
+
 AUDIT_NAMES = (
     ("usermsg", "subscriber_versions"),
     ("userevent", "status_changes"),

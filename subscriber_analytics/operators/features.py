@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.expressions import service_line, tenure_days
-from subscriber_analytics.functions.parsing import parse_number, parse_timestamp
+from subscriber_analytics.functions.parsing import parse_timestamp
+from subscriber_analytics.operators.cleaning import view_totals
 from subscriber_analytics.operators.spend import spend_summary
 from subscriber_analytics.rules import BROADBAND_BRAND, DEFAULT_AS_OF, ModelRules
 
@@ -32,10 +33,13 @@ def avg_daily_hours(clean_views: DataFrame) -> DataFrame:
     Total parsed duration (repeats counted) / 3,600,000 / 365.25, whatever period the data
     covers. Partial sums per task keep the hot demo account from skewing the shuffle.
     """
-    return clean_views.groupBy("phone_no").agg(
-        F.count(F.lit(1)).alias("views"),
-        (F.sum(parse_number("duration")) / F.lit(MS_PER_HOUR) / F.lit(DAYS_PER_YEAR))
-        .alias("avg_daily_hours"))
+    return daily_hours_of(view_totals(clean_views))
+
+
+def daily_hours_of(totals: DataFrame) -> DataFrame:
+    """:func:`avg_daily_hours` from viewing totals per subscriber."""
+    return totals.select("phone_no", "views", (F.col("duration_ms") / F.lit(MS_PER_HOUR) / F.lit(DAYS_PER_YEAR))
+                         .alias("avg_daily_hours"))
 
 
 def subscriber_features(clean_subscribers: DataFrame, clean_bills: DataFrame,

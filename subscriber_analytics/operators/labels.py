@@ -121,7 +121,7 @@ def valid_main_orders(clean_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
 
     A NULL or unparseable validity bound fails; an order ending exactly at midnight passes.
     """
-    at = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")
+    at = F.lit(as_of).cast("timestamp_ntz")
     parsed = clean_orders.select(
         "*", parse_number("cost").alias("cost_value"),
         parse_timestamp("effdate").alias("effdate_ts"), parse_timestamp("expdate").alias("expdate_ts"),

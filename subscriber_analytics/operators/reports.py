@@ -23,12 +23,21 @@ def _hours() -> Column:
     return F.sum(parse_number("duration")) / F.lit(MS_PER_HOUR)
 
 
-def viewing_by_res_type(clean_views: DataFrame) -> DataFrame:
-    """Monthly sessions, distinct viewers and hours per resource type."""
-    return (clean_views.withColumn("month", F.substring("origin_time", 1, 7))
-            .groupBy("month", "res_type").agg(
-                F.count(F.lit(1)).alias("views"), F.count_distinct("phone_no").alias("viewers"),
-                _hours().alias("hours")))
+def view_month(c: str = "origin_time") -> Column:
+    return F.substring(c, 1, 7)
+
+
+def _viewing_by(totals: DataFrame, *by: str) -> DataFrame:
+    """Sessions, viewers and hours per ``by``, from totals per subscriber and ``by``."""
+    return totals.groupBy(*by).agg(
+        F.sum("views").alias("views"), F.count("phone_no").alias("viewers"),
+        (F.sum("duration_ms") / F.lit(MS_PER_HOUR)).alias("hours"))
+
+
+def viewing_by_res_type(totals: DataFrame) -> DataFrame:
+    """Monthly sessions, distinct viewers and hours per resource type, from viewing totals per
+    subscriber, ``month`` and ``res_type``."""
+    return _viewing_by(totals, "month", "res_type")
 
 
 def viewing_hour_of_day(clean_views: DataFrame) -> DataFrame:
@@ -41,12 +50,10 @@ def view_date(c: str = "origin_time") -> Column:
     return F.to_date(parse_timestamp(c))
 
 
-def daily_viewing_hours(clean_views: DataFrame) -> DataFrame:
-    """Sessions, distinct viewers and hours per calendar day of session start."""
-    return (clean_views.withColumn("view_date", view_date())
-            .groupBy("view_date").agg(
-                F.count(F.lit(1)).alias("views"), F.count_distinct("phone_no").alias("viewers"),
-                _hours().alias("hours")))
+def daily_viewing_hours(totals: DataFrame) -> DataFrame:
+    """Sessions, distinct viewers and hours per calendar day of session start, from viewing
+    totals per subscriber and ``view_date``."""
+    return _viewing_by(totals, "view_date")
 
 
 def approx_daily_viewers(clean_views: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -68,6 +68,23 @@ def _svm(rules: ModelRules) -> LinearSVC:
                      regParam=rules.reg_param, tol=rules.tol)
 
 
+def _fit_svm(train: DataFrame, rules: ModelRules) -> LinearSVCModel:
+    """Fit the SVM and return its best step.
+
+    The solver returns its last step, which may be far worse than an earlier one. It takes the
+    same steps again when refitted, so stopping at the best one gives that solution.
+    """
+    svm = _svm(rules)
+    model = svm.fit(train)
+    for _ in range(3):
+        values = list(model.summary().objectiveHistory)
+        best = min(range(len(values)), key=values.__getitem__)
+        if values[-1] <= values[best] * (1 + 1e-6):
+            break
+        model = svm.copy({svm.maxIter: best}).fit(train)
+    return model
+
+
 def check_classes(train: DataFrame) -> None:
     """Raise ``DegenerateTrainingSet`` unless the training rows hold both classes."""
     row = train.agg(F.count_if(F.col("label") == 1.0).alias("pos"),
@@ -87,11 +104,15 @@ def standardize_features(split: DataFrame, rules: ModelRules = RULES) -> DataFra
 
 
 def train_svm(z_rows: DataFrame, rules: ModelRules = RULES) -> LinearSVCModel:
-    """Fit the linear SVM on the training rows of ``standardize_features`` output."""
+    """Fit the linear SVM on the training rows of ``standardize_features`` output.
+
+    Where the features tell the classes apart badly, the best weights are near 0 and rank
+    subscribers by little more than solver noise.
+    """
     train = z_rows.where(F.col("split") == "train")
     check_classes(train)
     from pyspark.ml.functions import array_to_vector
-    return _svm(rules).fit(train.select("label", array_to_vector("z").alias("features")))
+    return _fit_svm(train.select("label", array_to_vector("z").alias("features")), rules)
 
 
 def svm_weights(spark: SparkSession, model: LinearSVCModel, rules: ModelRules = RULES) -> DataFrame:
@@ -104,7 +125,8 @@ def fit_retention_model(split: DataFrame, rules: ModelRules = RULES) -> Pipeline
     """Fit assembler, scaler and SVM in order on the training rows only."""
     train = split.where(F.col("split") == "train")
     check_classes(train)
-    return Pipeline(stages=[_assembler(rules), _scaler(), _svm(rules)]).fit(train)
+    prepared = Pipeline(stages=[_assembler(rules), _scaler()]).fit(train)
+    return PipelineModel([*prepared.stages, _fit_svm(prepared.transform(train), rules)])
 
 
 def model_parameters(spark: SparkSession, model: PipelineModel, rules: ModelRules = RULES) -> DataFrame:
@@ -185,5 +207,10 @@ class HoldoutReport:
 
 
 def holdout_report(scored_test: DataFrame) -> HoldoutReport:
-    acc = accuracy(scored_test).first()["accuracy"]
-    return HoldoutReport(acc, _area(scored_test, "areaUnderROC"), _area(scored_test, "areaUnderPR"))
+    """All three measures; the scored rows are kept until the last one is taken."""
+    kept = scored_test.select("label", "margin", "prediction").persist()
+    try:
+        return HoldoutReport(accuracy(kept).first()["accuracy"], _area(kept, "areaUnderROC"),
+                             _area(kept, "areaUnderPR"))
+    finally:
+        kept.unpersist()

@@ -25,10 +25,13 @@ the first later change into arrears after each return to normal.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.parsing import parse_timestamp
+from subscriber_analytics.rules import DEFAULT_AS_OF
 
 
 # Suspended for arrears, and active: the statuses an arrears episode starts and ends with.
@@ -57,6 +60,13 @@ def _in_day() -> Window:
     return Window.partitionBy("phone_no", "day").orderBy("ts", "to_status")
 
 
+def _later(*keys: str, order: tuple[str, ...]) -> Window:
+    """All rows after the current one. Taken in descending order, each row's result extends the
+    one before; an ascending frame would go over the rest of the partition for every row."""
+    return (Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+            .rowsBetween(Window.unboundedPreceding, -1))
+
+
 def status_transition_rows(clean_events: DataFrame) -> DataFrame:
     """``(phone_no, ts, month, from_status, to_status)`` for every placeable clean change.
 
@@ -93,14 +103,13 @@ def arrears_recovery_rows(clean_events: DataFrame, arrears: str = ARREARS_STATUS
     """
     ev = _placed(clean_events)
     in_day = _in_day()
-    later_in_day = in_day.rowsBetween(1, Window.unboundedFollowing)
+    later_in_day = _later("phone_no", "day", order=("ts", "to_status"))
     whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     normal_ts = F.when(F.col("to_status") == normal, F.col("ts"))
     ev = (ev.withColumn("next_normal_in_day", F.min(normal_ts).over(later_in_day))
           .withColumn("first_normal_of_day", F.min(normal_ts).over(whole_day))
           .withColumn("pos_in_day", F.row_number().over(in_day)))
-    later_days = Window.partitionBy("phone_no").orderBy("day").rowsBetween(
-        1, Window.unboundedFollowing)
+    later_days = _later("phone_no", order=("day",))
     next_days = ev.where(F.col("pos_in_day") == 1).select(
         "phone_no", "day", F.min("first_normal_of_day").over(later_days).alias("next_normal_later"))
     entries = ev.where(F.col("to_status") == arrears)
@@ -134,14 +143,13 @@ def arrears_outcome_rows(clean_events: DataFrame, arrears: str = ARREARS_STATUS)
     """
     ev = _placed(clean_events)
     in_day = _in_day()
-    later_in_day = in_day.rowsBetween(1, Window.unboundedFollowing)
+    later_in_day = _later("phone_no", "day", order=("ts", "to_status"))
     whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leaving = F.when(F.col("to_status") != arrears, F.struct("ts", "to_status"))
     ev = (ev.withColumn("next_out_in_day", F.min(leaving).over(later_in_day))
           .withColumn("first_out_of_day", F.min(leaving).over(whole_day))
           .withColumn("pos_in_day", F.row_number().over(in_day)))
-    later_days = Window.partitionBy("phone_no").orderBy("day").rowsBetween(
-        1, Window.unboundedFollowing)
+    later_days = _later("phone_no", order=("day",))
     next_days = ev.where(F.col("pos_in_day") == 1).select(
         "phone_no", "day", F.min("first_out_of_day").over(later_days).alias("next_out_later"))
     entries = ev.where(F.col("to_status") == arrears)
@@ -222,3 +230,32 @@ def arrears_repeat_rate(clean_events: DataFrame, clean_subscribers: DataFrame,
         F.count_if(F.col("repeats") > 0).alias("repeat_subscribers"))
     return counts.withColumn(
         "repeat_share", F.col("repeat_subscribers").cast("double") / F.col("subscribers"))
+
+
+def arrears_repeat_rate_observed(clean_events: DataFrame, clean_subscribers: DataFrame,
+                                 as_of: dt.date = DEFAULT_AS_OF,
+                                 window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per month of recovery and current brand: recoveries from arrears, those followed by
+    arrears within ``window_days``, the subscribers behind both, and their share.
+
+    Only recoveries whose whole window lies before ``as_of`` count, so recent months are not
+    biased low; later changes alter nothing. Changes are taken once per subscriber, day and
+    status. A recovery is a return to normal whose previous change was into arrears. After
+    that reduction a subscriber has at most a few rows per day, however many were delivered.
+    """
+    changes = (_placed(clean_events).where(F.col("day") < F.lit(as_of))
+               .select("phone_no", "day", "to_status", F.datediff("day", F.lit(dt.date(1970, 1, 1))).alias("number"))
+               .distinct())
+    ordered = Window.partitionBy("phone_no").orderBy("day", "to_status")
+    soon = Window.partitionBy("phone_no").orderBy("number").rangeBetween(1, window_days)
+    recoveries = (changes.withColumn("before", F.lag("to_status").over(ordered))
+                  .withColumn("arrears_soon", F.count_if(F.col("to_status") == ARREARS_STATUS).over(soon))
+                  .where((F.col("to_status") == NORMAL_STATUS) & (F.col("before") == ARREARS_STATUS)
+                         & (F.date_add("day", window_days) < F.lit(as_of))))
+    per_sub = recoveries.groupBy("phone_no", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("recoveries"), F.count_if(F.col("arrears_soon") > 0).alias("repeated"))
+    brands = clean_subscribers.select("phone_no", F.col("sm_name").alias("brand"))
+    counts = per_sub.join(brands, "phone_no", "left").groupBy("month", "brand").agg(
+        F.sum("recoveries").alias("recoveries"), F.sum("repeated").alias("repeated"),
+        F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("repeated") > 0).alias("repeat_subscribers"))
+    return counts.withColumn("repeat_share", F.col("repeat_subscribers").cast("double") / F.col("subscribers"))

@@ -17,6 +17,7 @@ from subscriber_analytics.operators import (cleaning, features, labels, reports,
                                             transitions)
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.rules import DEFAULT_AS_OF
+from subscriber_analytics.sources.shared import written
 from subscriber_analytics.sources.tables import RawTables, TableStore
 
 NAMES = profile_plan.TableNames()
@@ -47,11 +48,18 @@ def _clean_views(spark, data_dir) -> DataFrame:
     return cleaning.clean_view_records(raw.view_records, cleaning.clean_subscribers(raw.subscriber_versions))
 
 
+def _view_totals(spark, data_dir, *by) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return cleaning.clean_view_totals(raw.view_records, cleaning.clean_subscribers(raw.subscriber_versions), *by)
+
+
 def _features(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     raw = _raw(spark, data_dir)
     subs = cleaning.clean_subscribers(raw.subscriber_versions)
-    views = cleaning.clean_view_records(raw.view_records, subs)
-    return features.subscriber_features(subs, cleaning.clean_bill_lines(raw.bill_lines), views, as_of)
+    hours = features.daily_hours_of(cleaning.clean_view_totals(raw.view_records, subs))
+    bills = spend.spend_summary(cleaning.clean_bill_lines(raw.bill_lines))
+    return features.combine_features(subs, bills.select("phone_no", "avg_spend"),
+                                     hours.select("phone_no", "avg_daily_hours"), as_of)
 
 
 def _split(spark, data_dir) -> DataFrame:
@@ -59,14 +67,16 @@ def _split(spark, data_dir) -> DataFrame:
 
 
 def _profile(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The wide profile. Subscribers are ranked and bills totalled once, and stored, because
+    both the features and the labels read them."""
     raw = _raw(spark, data_dir)
-    subs = cleaning.clean_subscribers(raw.subscriber_versions)
-    bills = cleaning.clean_bill_lines(raw.bill_lines)
-    views = cleaning.clean_view_records(raw.view_records, subs)
-    feats = features.subscriber_features(subs, bills, views, as_of)
-    preds = profile_plan.fixed_predictions(feats)
-    return profile_plan.build_profile(subs, bills, cleaning.clean_product_orders(raw.product_orders),
-                                      preds, as_of)
+    subs = written(cleaning.clean_subscribers(raw.subscriber_versions), "profile-subscribers")
+    bills = written(profile_plan.bill_summary(cleaning.clean_bill_lines(raw.bill_lines)), "profile-bills")
+    hours = features.daily_hours_of(cleaning.clean_view_totals(raw.view_records, subs))
+    feats = features.combine_features(subs, bills.select("phone_no", "avg_spend"),
+                                      hours.select("phone_no", "avg_daily_hours"), as_of)
+    orders = labels.latest_valid_order(cleaning.clean_product_orders(raw.product_orders), as_of)
+    return profile_plan.assemble_profile(subs, bills, profile_plan.fixed_predictions(feats), orders, as_of)
 
 
 # Cleaning -------------------------------------------------------------------------------------
@@ -172,7 +182,7 @@ def lowest_fee_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and average daily viewing hours (total duration over 365.25 days) per subscriber."""
-    return features.avg_daily_hours(_clean_views(spark, data_dir))
+    return features.daily_hours_of(_view_totals(spark, data_dir))
 
 
 def subscriber_tenure(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -335,7 +345,8 @@ def run_profile_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
 
 def viewing_by_res_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly viewing sessions, viewers and hours per resource type."""
-    return reports.viewing_by_res_type(_clean_views(spark, data_dir))
+    return reports.viewing_by_res_type(
+        _view_totals(spark, data_dir, reports.view_month().alias("month"), F.col("res_type")))
 
 
 def viewing_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +356,8 @@ def viewing_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_viewing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewing sessions, distinct viewers and hours per day of session start."""
-    return reports.daily_viewing_hours(_clean_views(spark, data_dir))
+    return reports.daily_viewing_hours(
+        _view_totals(spark, data_dir, reports.view_date().alias("view_date")))
 
 
 def approx_daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,6 +432,14 @@ def arrears_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                            cleaning.clean_subscribers(raw.subscriber_versions))
 
 
+def arrears_repeat_rate_observed(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Recoveries from arrears that have 90 full days of later data, per month and brand, with
+    the share of subscribers back in arrears within those days."""
+    raw = _raw(spark, data_dir)
+    return transitions.arrears_repeat_rate_observed(cleaning.clean_status_changes(raw.status_changes),
+                                                    cleaning.clean_subscribers(raw.subscriber_versions), as_of)
+
+
 def monthly_arpu_by_service_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed subscribers, lines, net revenue and revenue per subscriber per month and service line."""
     return reports.monthly_arpu_by_service_line(spend.net_pay_lines(_clean_bills(spark, data_dir)))
@@ -437,12 +457,14 @@ def profile_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenure_band_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile rows per brand label and the two tenure labels."""
-    return reports.tenure_band_by_brand(_profile(spark, data_dir))
+    return reports.tenure_band_by_brand(
+        profile_plan.subscriber_profile_labels(_clean_subs(spark, data_dir)))
 
 
 def content_spend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile rows per content label and both spend labels."""
-    return reports.content_spend_crosstab(_profile(spark, data_dir))
+    return reports.content_spend_crosstab(profile_plan.bill_profile_labels(
+        _clean_subs(spark, data_dir), profile_plan.bill_summary(_clean_bills(spark, data_dir))))
 
 
 def retain_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:

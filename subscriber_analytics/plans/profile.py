@@ -75,17 +75,39 @@ def assemble_profile(clean_subscribers: DataFrame, bills: DataFrame, predictions
                      rules: LabelRules = LabelRules()) -> DataFrame:
     """The wide profile from per-subscriber parts: ``bills`` rows of :func:`bill_summary`,
     ``(phone_no, label)`` predictions and each subscriber's latest valid main order."""
-    own = subscriber_labels(clean_subscribers, as_of, rules)
-    own = own.select("phone_no", *[
-        F.when(F.col("phone_no").isNotNull(), F.col(c)).alias(c)
-        for c in ("brand_label", "tv_tenure_label", "bb_tenure_label")])
-    bills = bill_labels_of(bills, rules).where(F.col("phone_no").isNotNull())
     retain = labels.retain_label(predictions.where(F.col("phone_no").isNotNull()), rules)
     product = labels.product_label(best_orders)
-    wide = (own.join(bills, "phone_no", "left").join(retain, "phone_no", "left")
-            .join(product, "phone_no", "left"))
-    return wide.select("phone_no", *[F.coalesce(F.col(c), F.lit(rules.defaults[c])).alias(c)
-                                     for c in PROFILE_LABELS])
+    wide = (_own_labels(clean_subscribers, as_of, rules).join(_keyed_bill_labels(bills, rules), "phone_no", "left")
+            .join(retain, "phone_no", "left").join(product, "phone_no", "left"))
+    return _filled(wide, PROFILE_LABELS, rules)
+
+
+def _own_labels(clean_subscribers: DataFrame, as_of: dt.date, rules: LabelRules) -> DataFrame:
+    own = subscriber_labels(clean_subscribers, as_of, rules)
+    return own.select("phone_no", *[F.when(F.col("phone_no").isNotNull(), F.col(c)).alias(c)
+                                    for c in own.columns if c != "phone_no"])
+
+
+def _keyed_bill_labels(bills: DataFrame, rules: LabelRules) -> DataFrame:
+    return bill_labels_of(bills, rules).where(F.col("phone_no").isNotNull())
+
+
+def _filled(wide: DataFrame, columns, rules: LabelRules) -> DataFrame:
+    return wide.select("phone_no", *[F.coalesce(F.col(c), F.lit(rules.defaults[c])).alias(c) for c in columns])
+
+
+def subscriber_profile_labels(clean_subscribers: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                              rules: LabelRules = LabelRules()) -> DataFrame:
+    """The profile's brand and tenure labels alone, which need no other table."""
+    own = _own_labels(clean_subscribers, as_of, rules)
+    return _filled(own, own.columns[1:], rules)
+
+
+def bill_profile_labels(clean_subscribers: DataFrame, bills: DataFrame,
+                        rules: LabelRules = LabelRules()) -> DataFrame:
+    """The profile's content and spend labels alone, from rows of :func:`bill_summary`."""
+    found = _keyed_bill_labels(bills, rules)
+    return _filled(clean_subscribers.select("phone_no").join(found, "phone_no", "left"), found.columns[1:], rules)
 
 
 def fixed_predictions(feature_rows: DataFrame, model_rules: ModelRules = ModelRules()) -> DataFrame:

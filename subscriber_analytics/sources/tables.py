@@ -1,18 +1,23 @@
 """Scans of the raw tables and replacement of the result tables.
 
 Raw tables are Parquet datasets named ``<table>.parquet`` under one folder. Result tables are
-external Parquet tables under a store root on shared storage; replacing one drops the catalog
-entry and rewrites its folder in one overwrite, so a rerun replaces and never appends.
+external Parquet tables on shared storage. Replacing one writes a fresh folder and then points
+the catalog entry at it, so a rerun replaces and never appends, and whoever still reads the
+earlier result keeps its files.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from subscriber_analytics.schemas import RAW_SCHEMAS
+from subscriber_analytics.sources.shared import shared_work_dir
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,9 +66,8 @@ class TableStore:
 
     @classmethod
     def for_session(cls, spark: SparkSession, database: str | None = None) -> "TableStore":
-        """Store under the session's warehouse folder, in a ``subscriber_analytics`` subfolder."""
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        return cls(spark, f"{warehouse.rstrip('/')}/subscriber_analytics", database)
+        """Store under the session's shared work folder, in a ``tables`` subfolder."""
+        return cls(spark, f"{shared_work_dir(spark)}/tables", database)
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`" if self.database else f"`{name}`"
@@ -72,16 +76,33 @@ class TableStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Drop table ``name`` if present, rewrite it from ``df`` and return it read back.
+        """Write ``df`` to a fresh folder, make it table ``name`` and return it read back.
 
-        The returned frame scans the written files, so later steps do not recompute ``df``.
+        The returned frame scans the files of this write, whatever the table name points at
+        later, so later steps neither recompute ``df`` nor see another run's rows.
         """
+        path = f"{self.path(name)}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        self._point(name, path, written.schema)
+        return written
+
+    def _point(self, name: str, path: str, schema: StructType, attempts: int = 5) -> None:
+        """Make the catalog entry ``name`` read ``path``; other runs may do the same meanwhile."""
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        (df.write.mode("overwrite").format("parquet")
-           .option("path", self.path(name)).saveAsTable(self.qualified(name)))
-        return self.spark.table(self.qualified(name))
+        for attempt in range(attempts):
+            try:
+                if self.exists(name) and self.read(name).schema == schema:
+                    self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+                else:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+                    self.spark.catalog.createTable(self.qualified(name), path, "parquet", schema)
+                return
+            except AnalysisException as error:
+                raced = error.getCondition() in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND")
+                if not raced or attempt == attempts - 1:
+                    raise
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))

@@ -26,7 +26,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, LongType, StringType,
@@ -37,7 +36,7 @@ from subscriber_analytics.operators import cleaning, features, labels, spend
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.rules import DEFAULT_AS_OF, CleaningRules, LabelRules, ModelRules, PROFILE_LABELS
 from subscriber_analytics.schemas import BILL_LINES, RAW_SCHEMAS, SUBSCRIBER_VERSIONS
-from subscriber_analytics.streaming.snapshot import SnapshotTable, matching
+from subscriber_analytics.streaming.snapshot import SnapshotTable, matching, read_if_written
 
 PROFILE_SCHEMA = StructType([StructField("phone_no", StringType())]
                             + [StructField(c, StringType()) for c in PROFILE_LABELS])
@@ -68,8 +67,6 @@ def merge_subscriber_batch(snapshot: SnapshotTable, batch_id: int, versions: Dat
     snapshot.upsert(batch_id, winners)
 
 
-# Most bill months a batch may name for the seen-line scan to read only those partitions.
-MAX_PRUNED_MONTHS = 1000
 VIEW_TOTALS_SCHEMA = StructType([StructField("phone_no", StringType()),
                                  StructField("views", LongType()),
                                  StructField("duration_ms", DoubleType())])
@@ -118,28 +115,25 @@ class ProfileState:
     def _seen_dir(self) -> str:
         return f"{self.root.rstrip('/')}/seen_bill_lines"
 
-    def seen_bill_lines(self, before: int, months: list[str | None] | None = None) -> DataFrame:
-        """Distinct clean bill lines first seen in batches below ``before``.
+    def seen_bill_lines(self, before: int, months: DataFrame) -> DataFrame:
+        """Distinct clean bill lines first seen in batches below ``before``, in the bill months
+        of ``months`` (one column ``bill_month``).
 
-        The set is partitioned by ``bill_month``. A repeated delivery has the same month, so
-        given the batch's ``months`` only those partitions are scanned.
+        The set is partitioned by ``bill_month`` and a repeated delivery has the same month, so
+        the join on it lets Spark skip the other partitions. Lines without a month are few and
+        always read.
         """
         names = [f.name for f in BILL_LINES.fields if f.name != "bill_month"]
         schema = StructType([BILL_LINES[n] for n in names]
                             + [StructField("batch", LongType()), BILL_LINES["bill_month"]])
-        try:
-            rows = (self.spark.read.schema(schema).option("basePath", self._seen_dir())
-                    .parquet(self._seen_dir()))
-        except AnalysisException:  # nothing recorded yet
+        rows = read_if_written(self.spark.read.schema(schema).option("basePath", self._seen_dir()).parquet,
+                               self._seen_dir())
+        if rows is None:
             return self.spark.createDataFrame([], BILL_LINES)
-        rows = rows.where(F.col("batch") < before)
-        if months is not None:
-            known = [m for m in months if m is not None]
-            in_months = F.col("bill_month").isin(known)
-            if len(known) < len(months):
-                in_months = in_months | F.col("bill_month").isNull()
-            rows = rows.where(in_months)
-        return rows.select(*BILL_LINES.fieldNames())
+        rows = rows.where(F.col("batch") < before).select(*BILL_LINES.fieldNames())
+        wanted = months.select("bill_month").where(F.col("bill_month").isNotNull()).distinct()
+        return (rows.join(wanted, "bill_month", "left_semi").select(*BILL_LINES.fieldNames())
+                .unionByName(rows.where(F.col("bill_month").isNull())))
 
     def record_bill_lines(self, batch_id: int, lines: DataFrame) -> DataFrame:
         """Write the batch's first-seen lines (a replay overwrites them) and read them back."""
@@ -181,11 +175,7 @@ def _bill_totals_of(lines: DataFrame, broadband_brand: str) -> DataFrame:
 def _merge_bill_totals(state: ProfileState, batch_id: int, bills: DataFrame,
                        cleaning_rules: CleaningRules, label_rules: LabelRules) -> None:
     lines = cleaning.clean_bill_lines(bills, cleaning_rules)
-    # Bill months span the calendar, so a batch names few of them; past a bound, scan all.
-    months = [r["bill_month"] for r in
-              lines.select("bill_month").distinct().limit(MAX_PRUNED_MONTHS + 1).collect()]
-    seen = state.seen_bill_lines(before=batch_id,
-                                 months=months if len(months) <= MAX_PRUNED_MONTHS else None)
+    seen = state.seen_bill_lines(before=batch_id, months=lines)
     repeats = matching(seen, lines)
     first_seen = matching(lines, repeats, anti=True)
     first_seen = state.record_bill_lines(batch_id, first_seen)

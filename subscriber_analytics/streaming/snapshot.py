@@ -17,6 +17,7 @@ for time travel; expiring them is an operations task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,6 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 
+def read_if_written(read: Callable[[str], DataFrame], path: str) -> DataFrame | None:
+    """``read(path)``, or None if nothing is there yet; any other failure is raised."""
+    try:
+        return read(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def matching(rows: DataFrame, keys: DataFrame, anti: bool = False) -> DataFrame:
     """Rows of ``rows`` whose columns named in ``keys`` equal (NULL-safely) one row of ``keys``;
     with ``anti``, the rows that match none. ``keys`` is renamed first, so the two frames may
@@ -61,10 +72,7 @@ class SnapshotTable:
         return f"{self.root}/_commits"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version BIGINT, base BIGINT").json(self._commits())
-        except AnalysisException:  # no commit folder yet
-            return None
+        return read_if_written(self.spark.read.schema("version BIGINT, base BIGINT").json, self._commits())
 
     def committed_version(self, before: int | None = None) -> int | None:
         """Newest committed version (below ``before`` if given), or None."""

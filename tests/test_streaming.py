@@ -15,6 +15,7 @@ from subscriber_analytics.operators import cleaning, features, reports
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.schemas import RAW_SCHEMAS
 from subscriber_analytics.streaming import dedup, incremental, viewing
+from subscriber_analytics.operators.cleaning import view_totals
 from subscriber_analytics.sources.shared import new_run_dir
 from subscriber_analytics.streaming.snapshot import SnapshotTable
 
@@ -111,7 +112,8 @@ def test_viewing_totals_and_late_days_match_batch(spark):
         viewing.start_daily_viewers(spark, landing, subs, pairs, daily, ck_daily).awaitTermination()
     views = cleaning.clean_view_records(raw(spark, "view_records", early + late), subs)
     assert _bag(hours.read()) == _bag(features.avg_daily_hours(views))
-    assert _bag(daily.read()) == _bag(reports.daily_viewing_hours(views))
+    assert _bag(daily.read()) == _bag(reports.daily_viewing_hours(
+        view_totals(views, reports.view_date().alias("view_date"))))
 
 
 def test_incremental_snapshot_is_independent_of_batch_order(spark):
