@@ -36,7 +36,8 @@ from subscriber_analytics.operators import cleaning, features, labels, spend
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.rules import DEFAULT_AS_OF, CleaningRules, LabelRules, ModelRules, PROFILE_LABELS
 from subscriber_analytics.schemas import BILL_LINES, RAW_SCHEMAS, SUBSCRIBER_VERSIONS
-from subscriber_analytics.streaming.snapshot import SnapshotTable, matching, read_if_written
+from subscriber_analytics.streaming.seen import SeenRows
+from subscriber_analytics.streaming.snapshot import SnapshotTable
 
 PROFILE_SCHEMA = StructType([StructField("phone_no", StringType())]
                             + [StructField(c, StringType()) for c in PROFILE_LABELS])
@@ -112,38 +113,15 @@ class ProfileState:
     def profiles(self) -> SnapshotTable:
         return self._table("profiles", ("phone_no",), PROFILE_SCHEMA)
 
-    def _seen_dir(self) -> str:
-        return f"{self.root.rstrip('/')}/seen_bill_lines"
-
-    def seen_bill_lines(self, before: int, months: DataFrame) -> DataFrame:
-        """Distinct clean bill lines first seen in batches below ``before``, in the bill months
-        of ``months`` (one column ``bill_month``).
-
-        The set is partitioned by ``bill_month`` and a repeated delivery has the same month, so
-        the join on it lets Spark skip the other partitions. Lines without a month are few and
-        always read.
-        """
-        names = [f.name for f in BILL_LINES.fields if f.name != "bill_month"]
-        schema = StructType([BILL_LINES[n] for n in names]
-                            + [StructField("batch", LongType()), BILL_LINES["bill_month"]])
-        rows = read_if_written(self.spark.read.schema(schema).option("basePath", self._seen_dir()).parquet,
-                               self._seen_dir())
-        if rows is None:
-            return self.spark.createDataFrame([], BILL_LINES)
-        rows = rows.where(F.col("batch") < before).select(*BILL_LINES.fieldNames())
-        wanted = months.select("bill_month").where(F.col("bill_month").isNotNull()).distinct()
-        return (rows.join(wanted, "bill_month", "left_semi").select(*BILL_LINES.fieldNames())
-                .unionByName(rows.where(F.col("bill_month").isNull())))
-
-    def record_bill_lines(self, batch_id: int, lines: DataFrame) -> DataFrame:
-        """Write the batch's first-seen lines (a replay overwrites them) and read them back."""
-        path = f"{self._seen_dir()}/batch={batch_id}"
-        (lines.select(*BILL_LINES.fieldNames()).write.mode("overwrite")
-         .partitionBy("bill_month").parquet(path))
-        schema = StructType([f for f in BILL_LINES.fields if f.name != "bill_month"]
-                            + [BILL_LINES["bill_month"]])
-        return (self.spark.read.schema(schema).option("basePath", path).parquet(path)
-                .select(*BILL_LINES.fieldNames()))
+    @property
+    def bill_lines(self) -> SeenRows:
+        """Distinct clean bill lines, which tell first deliveries from repeats."""
+        return SeenRows(self.spark, f"{self.root.rstrip('/')}/seen_bill_lines", BILL_LINES, "bill_month")
+
+    def next_batch(self) -> int:
+        """Number of the first batch that is not finished; a refresh ends with its profile commit."""
+        last = self.profiles.committed_version()
+        return 0 if last is None else last + 1
 
 
 def _touched_rows(table: SnapshotTable, version: int | None, keys: DataFrame) -> DataFrame:
@@ -175,10 +153,7 @@ def _bill_totals_of(lines: DataFrame, broadband_brand: str) -> DataFrame:
 def _merge_bill_totals(state: ProfileState, batch_id: int, bills: DataFrame,
                        cleaning_rules: CleaningRules, label_rules: LabelRules) -> None:
     lines = cleaning.clean_bill_lines(bills, cleaning_rules)
-    seen = state.seen_bill_lines(before=batch_id, months=lines)
-    repeats = matching(seen, lines)
-    first_seen = matching(lines, repeats, anti=True)
-    first_seen = state.record_bill_lines(batch_id, first_seen)
+    first_seen = state.bill_lines.add(batch_id, lines)
     new = _bill_totals_of(first_seen, label_rules.broadband_brand)
     table = state.bill_totals
     old = _touched_rows(table, table.committed_version(before=batch_id), new.select("phone_no"))

@@ -109,7 +109,7 @@ class SnapshotTable:
             change_schema = StructType(self.schema.fields + [StructField("_deleted", BooleanType()),
                                                              StructField("batch", LongType())])
             changes = (self.spark.read.schema(change_schema).option("basePath", self._changes_dir())
-                       .parquet(self._changes_dir()).where(F.col("batch").isin(batches)))
+                       .parquet(*[f"{self._changes_dir()}/batch={b}" for b in batches]))
             parts.append(changes.select(*names, "_deleted", F.col("batch").alias("_batch")))
         if not parts:
             return self.spark.createDataFrame([], self.schema)

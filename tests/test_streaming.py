@@ -79,7 +79,7 @@ def test_status_dedup_spans_restarts(spark):
     dedup.start_status_dedup(spark, landing, out, ck).awaitTermination()
     _land(spark, "status_changes", second, landing)
     dedup.start_status_dedup(spark, landing, out, ck).awaitTermination()
-    got = spark.read.schema(RAW_SCHEMAS["status_changes"]).parquet(out)
+    got = dedup.passed_status_changes(spark, out).read()
     expect = cleaning.clean_status_changes(raw(spark, "status_changes", first + second))
     assert _bag(got) == _bag(expect)
 
@@ -92,7 +92,7 @@ def test_bill_dedup_keeps_equal_charges_of_other_months(spark):
     dedup.start_bill_dedup(spark, landing, out, ck).awaitTermination()
     _land(spark, "bill_lines", rows[1:], landing)
     dedup.start_bill_dedup(spark, landing, out, ck).awaitTermination()
-    got = spark.read.schema(RAW_SCHEMAS["bill_lines"]).parquet(out)
+    got = dedup.passed_bill_lines(spark, out).read()
     assert _bag(got) == _bag(cleaning.clean_bill_lines(raw(spark, "bill_lines", rows)))
 
 
