@@ -115,13 +115,8 @@ def retain_label(predictions: DataFrame, rules: LabelRules = RULES) -> DataFrame
     return predictions.select("phone_no", retain_label_of(F.col("label"), rules).alias("retain_label"))
 
 
-def valid_main_orders(clean_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                      rules: LabelRules = RULES) -> DataFrame:
-    """Clean orders that are paid, named, valid at midnight of ``as_of`` and main offers.
-
-    A NULL or unparseable validity bound fails; an order ending exactly at midnight passes.
-    """
-    at = F.lit(as_of).cast("timestamp_ntz")
+def paid_main_orders(clean_orders: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
+    """Clean orders that are paid, named and main offers, with parsed cost and dates."""
     parsed = clean_orders.select(
         "*", parse_number("cost").alias("cost_value"),
         parse_timestamp("effdate").alias("effdate_ts"), parse_timestamp("expdate").alias("expdate_ts"),
@@ -129,12 +124,21 @@ def valid_main_orders(clean_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     return parsed.where(
         (F.col("cost_value") > 0)
         & F.col("offername").isNotNull() & (F.col("offername") != rules.empty_package)
-        & (F.col("effdate_ts") <= at) & (F.col("expdate_ts") >= at)
         & (F.col("mode_time") == rules.main_mode_time)
         & (F.col("offertype") == rules.main_offertype)
         & (F.col("prodstatus") == rules.main_prodstatus))
 
 
+def valid_main_orders(clean_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                      rules: LabelRules = RULES) -> DataFrame:
+    """Clean orders that are paid, named, valid at midnight of ``as_of`` and main offers.
+
+    A NULL or unparseable validity bound fails; an order ending exactly at midnight passes.
+    """
+    at = F.lit(as_of).cast("timestamp_ntz")
+    return paid_main_orders(clean_orders, rules).where((F.col("effdate_ts") <= at) & (F.col("expdate_ts") >= at))
+
+
 def latest_valid_order(clean_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                        rules: LabelRules = RULES) -> DataFrame:
     """Each subscriber's valid main order with the latest parsed ``optdate`` (NULL last);

@@ -485,7 +485,77 @@ SELECT brand_label, retain_label, CAST(count(*) AS BIGINT) AS subscribers,
 FROM profile GROUP BY 1, 2
 """)
 
+VIEWING_HABITS = _q(f"""
+SELECT t.phone_no, count(DISTINCT CAST(t.t AS DATE)) AS active_days, max(CAST(t.t AS DATE)) AS last_view,
+       any_value(f.h) AS favourite_hour,
+       coalesce(sum(ms) FILTER (WHERE res_type = '0'), 0) / sum(ms) AS live_share,
+       coalesce(sum(ms) FILTER (WHERE isodow(t.t) >= 6), 0) / sum(ms) AS weekend_share
+FROM (SELECT phone_no, res_type, {ts('origin_time')} AS t, {num('duration')} AS ms FROM views) t
+JOIN (SELECT phone_no, CAST(h AS INTEGER) AS h, row_number() OVER (PARTITION BY phone_no ORDER BY ms DESC, h) AS rn
+      FROM (SELECT phone_no, hour({ts('origin_time')}) AS h, sum({num('duration')}) AS ms
+            FROM views WHERE {ts('origin_time')} IS NOT NULL GROUP BY ALL)) f
+  ON f.phone_no = t.phone_no AND f.rn = 1
+WHERE t.t IS NOT NULL GROUP BY t.phone_no
+""")
+# The number running can only peak where a session starts or a day begins.
+PEAK_CONCURRENT_VIEWS = _q(f"""
+SELECT view_date, res_type, n AS peak_views, moment AS peak_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY view_date, res_type ORDER BY n DESC, moment) AS rn FROM (
+    SELECT CAST(c.moment AS DATE) AS view_date, c.res_type, c.moment,
+           (SELECT count(*) FROM (SELECT res_type, {ts('origin_time')} AS a, {ts('origin_time')}
+                                  + to_microseconds(CAST({num('duration')} * 1000 AS BIGINT)) AS b FROM views) s
+            WHERE s.res_type IS NOT DISTINCT FROM c.res_type AND s.a <= c.moment AND s.b > c.moment) AS n
+    FROM (SELECT DISTINCT res_type, unnest([a, date_trunc('day', b)]) AS moment
+          FROM (SELECT res_type, {ts('origin_time')} AS a, {ts('origin_time')}
+                       + to_microseconds(CAST({num('duration')} * 1000 AS BIGINT)) AS b FROM views)
+          WHERE a IS NOT NULL) c) WHERE n > 0) WHERE rn = 1
+""")
+REVENUE_BRIDGE = _q("""
+SELECT strftime(m, '%Y-%m') AS bill_month,
+       CAST(coalesce(sum(old), 0) AS DECIMAL(28,4)) AS opening,
+       CAST(coalesce(sum(now) FILTER (WHERE old IS NULL AND first = m), 0) AS DECIMAL(28,4)) AS new_net,
+       CAST(coalesce(sum(now) FILTER (WHERE old IS NULL AND first < m), 0) AS DECIMAL(28,4)) AS returned_net,
+       CAST(coalesce(sum(now - old) FILTER (WHERE now > old), 0) AS DECIMAL(28,4)) AS expansion,
+       CAST(coalesce(sum(now - old) FILTER (WHERE now < old), 0) AS DECIMAL(28,4)) AS contraction,
+       CAST(coalesce(sum(-old) FILTER (WHERE now IS NULL), 0) AS DECIMAL(28,4)) AS lost_net,
+       CAST(coalesce(sum(now), 0) AS DECIMAL(28,4)) AS closing,
+       count(now) FILTER (WHERE old IS NULL AND first = m) AS new_subscribers,
+       count(now) FILTER (WHERE old IS NULL AND first < m) AS returned_subscribers,
+       count(old) FILTER (WHERE now IS NULL) AS lost_subscribers
+FROM (
+  SELECT g.m, p.first, a.amount AS now, b.amount AS old
+  FROM (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m
+        FROM (SELECT CAST(bill_month || '-01' AS TIMESTAMP) AS m FROM lines WHERE net_pay IS NOT NULL)) g
+  CROSS JOIN (SELECT phone_no, min(CAST(bill_month || '-01' AS TIMESTAMP)) AS first
+              FROM lines WHERE net_pay IS NOT NULL GROUP BY 1) p
+  LEFT JOIN (SELECT phone_no, CAST(bill_month || '-01' AS TIMESTAMP) AS m, sum(net_pay) AS amount
+             FROM lines WHERE net_pay IS NOT NULL GROUP BY 1, 2) a ON a.phone_no = p.phone_no AND a.m = g.m
+  LEFT JOIN (SELECT phone_no, CAST(bill_month || '-01' AS TIMESTAMP) AS m, sum(net_pay) AS amount
+             FROM lines WHERE net_pay IS NOT NULL GROUP BY 1, 2) b
+    ON b.phone_no = p.phone_no AND b.m + INTERVAL 1 MONTH = g.m)
+GROUP BY m
+""")
+BILLING_GAPS = _q(f"""
+SELECT phone_no, strftime(min(m), '%Y-%m') AS first_month, strftime(max(m), '%Y-%m') AS last_month,
+       count(DISTINCT m) AS months, count(DISTINCT record_id) AS orders
+FROM (
+  SELECT *, datediff('month', DATE '2000-01-01', m) - dense_rank() OVER (PARTITION BY phone_no ORDER BY m) AS run
+  FROM (
+    SELECT o.phone_no, o.record_id, CAST(g.m AS DATE) AS m
+    FROM orders o, (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2024-01-01', INTERVAL 1 MONTH)) AS m) g
+    WHERE {num('o.cost')} > 0 AND o.offername <> '空包' AND o.mode_time = 'Y' AND o.offertype = '0'
+      AND o.prodstatus = 'YY' AND {ts('o.effdate')} <= g.m
+      AND {ts('o.expdate')} >= g.m + INTERVAL 1 MONTH - INTERVAL 1 DAY
+      AND NOT EXISTS (SELECT 1 FROM bill_lines b
+                      WHERE b.phone_no = o.phone_no AND b.bill_month = strftime(g.m, '%Y-%m'))))
+GROUP BY phone_no, run
+""")
+
 QUERIES: dict[str, str] = {
+    "viewing_habits": VIEWING_HABITS,
+    "peak_concurrent_views": PEAK_CONCURRENT_VIEWS,
+    "revenue_bridge": REVENUE_BRIDGE,
+    "billing_gaps": BILLING_GAPS,
     "avg_spend": AVG_SPEND,
     "avg_tv_spend": AVG_TV_SPEND,
     "avg_bb_spend": AVG_BB_SPEND,

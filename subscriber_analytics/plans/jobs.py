@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.operators import (cleaning, features, labels, reports, retention, spend,
-                                            transitions)
+from subscriber_analytics.operators import (billing, cleaning, features, history, labels, reports,
+                                            retention, spend, transitions, viewing)
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.rules import DEFAULT_AS_OF
 from subscriber_analytics.sources.shared import written
@@ -475,3 +475,36 @@ def retain_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty offers that are the latest valid main product of the most subscribers."""
     return reports.top_products(product_label(spark, data_dir))
+
+
+def viewing_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how each subscriber watches: active days, favourite hour, live and weekend share."""
+    return viewing.viewing_habits(_view_totals(spark, data_dir, *viewing.habit_groups()))
+
+
+def peak_concurrent_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most viewing sessions running at once per day and resource type, for capacity planning."""
+    return viewing.peak_concurrent_views(_clean_views(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in net revenue by new, returning, growing, shrinking and lost subscribers."""
+    return billing.revenue_bridge(spend.net_pay_lines(_clean_bills(spark, data_dir)))
+
+
+def billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers with a paid main product in force for whole months without any bill."""
+    return billing.billing_gaps(_clean_orders(spark, data_dir), _raw(spark, data_dir).bill_lines)
+
+
+def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated history of subscriber records; replaces the history table and that of undatable versions."""
+    versions = _raw(spark, data_dir).subscriber_versions
+    _store(spark).replace(history.undated_versions(versions), "undated_subscriber_versions")
+    return _store(spark).replace(history.subscriber_history(versions), "subscriber_history")
+
+
+def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of subscribers active at a past date, and whether they left in the 90 days after."""
+    raw = _raw(spark, data_dir)
+    return history.churn_training_set(raw.subscriber_versions, raw.status_changes, raw.bill_lines, raw.view_records)
