@@ -210,15 +210,18 @@ def repeated_runs(docs: DataFrame, write: Callable[[DataFrame], DataFrame]) -> D
     ``docs`` has columns ``doc``, ``text_key`` (a hash of the text) and ``text``.
     """
     found = write(docs.select("doc", "text_key", "text").mapInArrow(_find_passages, PASSAGES))
-    contents = found.groupBy("gram", "content").agg(
-        F.count("*").alias("copies"), F.sum("uses").alias("uses"), F.min(F.struct("doc", "text_key", "start", "windows")).alias("at"))
-    contents = write(contents)
-    grams = (contents.groupBy("gram").agg(F.sum("uses").alias("_uses"), F.count("*").alias("kinds"))
-             .where(F.col("_uses") > 1).select(F.col("gram").alias("_gram"), "kinds"))
-    wanted = (contents.join(grams, F.col("gram") == F.col("_gram"))
+    # Most grams occur once in the whole corpus: their passages cannot repeat and go no further.
+    repeated = (found.groupBy("gram").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
+                .select(F.col("gram").alias("_gram")))
+    contents = write(found.groupBy("gram", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "text_key", "start", "windows")).alias("at"))
+        .join(repeated, F.col("gram") == F.col("_gram"), "left_semi"))
+    crowded = (contents.groupBy("gram").agg(F.count("*").alias("kinds")).where(F.col("kinds") > CROWDED)
+               .select(F.col("gram").alias("_gram")))
+    wanted = (contents.join(crowded, F.col("gram") == F.col("_gram"), "left")
               .groupBy(F.col("at.doc").alias("_doc"), F.col("at.text_key").alias("_key"))
               .agg(F.collect_list(F.struct("at.start", "at.windows", "gram", "content", "copies",
-                                           (F.col("kinds") > CROWDED).alias("crowded"))).alias("wanted")))
+                                           F.col("_gram").isNotNull().alias("crowded"))).alias("wanted")))
     entries = (docs.join(wanted, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
                .select("text", "wanted").mapInArrow(_cut_entries, ENTRIES))
     runs = write(entries.repartition("key").sortWithinPartitions("key").mapInArrow(_search_shards, FOUND))
