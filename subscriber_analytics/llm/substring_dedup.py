@@ -195,10 +195,6 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if words >= SHARD_WORDS and row[0] != shard[-1][0]:
                 yield from searched()
                 shard, words = [], 0
-            elif words >= 4 * SHARD_WORDS and row[0] != row[1]:
-                # All entries of this key are one and the same window: one witness carries over.
-                yield from searched()
-                shard, words = shard[-1:], 0
             shard.append(row)
             words += len(row[5]) // 8
     yield from searched()
@@ -224,7 +220,19 @@ def repeated_runs(docs: DataFrame, write: Callable[[DataFrame], DataFrame]) -> D
                                            F.col("_gram").isNotNull().alias("crowded"))).alias("wanted")))
     entries = (docs.join(wanted, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
                .select("text", "wanted").mapInArrow(_cut_entries, ENTRIES))
-    runs = write(entries.repartition("key").sortWithinPartitions("key").mapInArrow(_search_shards, FOUND))
+    entries = write(entries)
+    # A crowded gram's windows may be one common passage over and over: each distinct window is
+    # searched once, with all its copies, and the answer is joined back to where it stands.
+    windows = entries.where(F.col("key") != F.col("gram"))
+    merged = windows.groupBy("key").agg(F.sum("copies").alias("copies"), F.min("words").alias("words")).select(
+        "key", F.col("key").alias("gram"), F.col("key").alias("content"), F.lit(0).cast("long").alias("first"),
+        "copies", "words")
+    runs = write(entries.where(F.col("key") == F.col("gram")).unionByName(merged)
+                 .repartition("key").sortWithinPartitions("key").mapInArrow(_search_shards, FOUND))
+    single = runs.where(F.col("gram") == F.col("content")).select(F.col("gram").alias("_key"))
+    runs = runs.where(F.col("gram") != F.col("content")).unionByName(
+        windows.join(single, F.col("key") == F.col("_key"), "left_semi")
+        .select("gram", "content", "first", (F.col("first") + WINDOW - 1).alias("last")))
     runs = runs.select(F.col("gram").alias("_gram"), F.col("content").alias("_content"), "first", "last")
     return (found.join(runs, (F.col("gram") == F.col("_gram")) & (F.col("content") == F.col("_content")))
             .select("doc", "text_key", (F.col("start") + F.col("first")).alias("first"),
