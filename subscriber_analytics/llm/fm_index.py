@@ -74,13 +74,13 @@ class FmIndex:
         owner = np.repeat(np.arange(len(passages)), sizes + 1)
         self.weight = np.concatenate([[0], np.cumsum(np.asarray(weights, np.int64)[owner[suffixes]])])
 
-    def repeated_lengths(self, ends: np.ndarray) -> np.ndarray:
+    def repeated_lengths(self, ends: np.ndarray, most: int | None = None) -> np.ndarray:
         """Matching statistics: for each text position, the longest run of words that ends there
-        and occurs at least twice, counted up to ``depth``."""
+        and occurs at least twice, counted up to ``most`` (default: ``depth``)."""
         low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self.text), np.int64)
         lengths = np.zeros(len(ends), np.int64)
         alive = np.arange(len(ends))
-        for step in range(self.depth):
+        for step in range(most or self.depth):
             at = ends[alive] - step
             words = np.where(at >= 0, self.text[at], 0)
             alive, words = alive[words > 0], words[words > 0]

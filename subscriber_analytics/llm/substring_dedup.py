@@ -32,6 +32,8 @@ WINDOW, GRAM = 35, 8
 MAX_WINDOWS = 64
 #: Distinct passages of one gram beyond which its windows are dealt out one by one.
 CROWDED = 2_000
+#: Words of the tiles that rule windows out early.
+TILE = 12
 #: Words after which a shard is indexed.
 SHARD_WORDS = 400_000
 
@@ -166,6 +168,14 @@ def search_shard(entries: list[tuple]) -> list[tuple]:
     index = FmIndex(texts, np.array([min(e[4], 2) for e in entries]), WINDOW)
     owners = np.repeat(alone, [len(texts[i]) - WINDOW + 1 for i in alone])
     ends = np.concatenate([index.starts[i] + np.arange(WINDOW - 1, len(texts[i])) for i in alone])
+    # A window with a unique tile inside cannot repeat. Tiles are far fewer and shorter than
+    # windows, so they are searched first.
+    tiles = np.concatenate([index.starts[i] + np.arange(TILE - 1, len(texts[i]), TILE) for i in alone])
+    unique = np.zeros(len(index.text) + 1, np.int64)
+    unique[tiles + 1] = index.repeated_lengths(tiles, TILE) < TILE
+    unique = np.cumsum(unique)
+    open_ = unique[ends + 1] == unique[ends - WINDOW + TILE]
+    owners, ends = owners[open_], ends[open_]
     hit = index.repeated_lengths(ends) >= WINDOW
     owners, ends = owners[hit], ends[hit]
     if not len(ends):
