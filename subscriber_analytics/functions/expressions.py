@@ -25,7 +25,7 @@ def service_line(sm_name: Column | str, broadband_brand: str) -> Column:
         ~c.contains(broadband_brand), F.lit("tv"))
 
 
-def tenure_days(open_time: Column | str, as_of: dt.date) -> Column:
+def tenure_days(open_time: Column | str, as_of: dt.date | Column) -> Column:
     """Calendar days from the opening date to ``as_of``, ignoring the time of day.
 
     Negative for openings in the future; NULL when the opening time does not parse.

@@ -48,7 +48,7 @@ def not_whole_minute_live(rules: CleaningRules = RULES) -> Column:
              & (seconds_field("end_time") == F.lit("00")))
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per ``key`` under ``order``; all NULL keys form one group.
 
     ``row_number() == 1`` lets Spark insert a partial top-1 (WindowGroupLimit) before the
@@ -58,14 +58,14 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
-def clean_subscribers(raw: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
-    """Latest valid version of each subscriber.
+def clean_subscribers(raw: DataFrame, rules: CleaningRules = RULES, by: tuple[str, ...] = ()) -> DataFrame:
+    """Latest valid version of each subscriber (and value of the columns ``by``).
 
     Valid: an ordinary account, a kept brand and a kept status. Latest: greatest ``run_time``
     compared as text, NULL last; equal times go to the greater ``record_id``.
     """
     valid = raw.filter(not_special_account(rules) & kept_brand(rules) & kept_status(rules))
-    return latest_per_key(valid, "phone_no",
+    return latest_per_key(valid, [*by, "phone_no"],
                           [F.col("run_time").desc_nulls_last(), F.col("record_id").desc_nulls_last()])
 
 

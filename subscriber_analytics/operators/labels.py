@@ -38,7 +38,7 @@ def bb_spend_label_of(avg_bb: Column, rules: LabelRules = RULES) -> Column:
     return band_right_closed(avg_bb, rules.bb_spend_edges, rules.bb_spend_names, rules.bb_spend_null)
 
 
-def tenure_years(open_time: Column | str, as_of: dt.date) -> Column:
+def tenure_years(open_time: Column | str, as_of: dt.date | Column) -> Column:
     return tenure_days(open_time, as_of) / F.lit(DAYS_PER_YEAR)
 
 
@@ -56,12 +56,12 @@ def brand_label_of(sm_name: Column, rules: LabelRules = RULES) -> Column:
     return map_codes(sm_name, [((b,), b) for b in rules.brand_names], rules.brand_other)
 
 
-def tv_tenure_label_of(open_time: Column | str, as_of: dt.date, rules: LabelRules = RULES) -> Column:
+def tv_tenure_label_of(open_time: Column | str, as_of: dt.date | Column, rules: LabelRules = RULES) -> Column:
     return band_right_closed(tenure_years(open_time, as_of), rules.tv_tenure_edges,
                              rules.tenure_names, rules.tenure_null)
 
 
-def bb_tenure_label_of(open_time: Column | str, as_of: dt.date, rules: LabelRules = RULES) -> Column:
+def bb_tenure_label_of(open_time: Column | str, as_of: dt.date | Column, rules: LabelRules = RULES) -> Column:
     return band_right_closed(tenure_years(open_time, as_of), rules.bb_tenure_edges,
                              rules.tenure_names, rules.tenure_null)
 
@@ -129,7 +129,7 @@ def paid_main_orders(clean_orders: DataFrame, rules: LabelRules = LabelRules())
         & (F.col("prodstatus") == rules.main_prodstatus))
 
 
-def valid_main_orders(clean_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+def valid_main_orders(clean_orders: DataFrame, as_of: dt.date | Column = DEFAULT_AS_OF,
                       rules: LabelRules = RULES) -> DataFrame:
     """Clean orders that are paid, named, valid at midnight of ``as_of`` and main offers.
 
@@ -139,14 +139,14 @@ def valid_main_orders(clean_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     return paid_main_orders(clean_orders, rules).where((F.col("effdate_ts") <= at) & (F.col("expdate_ts") >= at))
 
 
-def latest_valid_order(clean_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                       rules: LabelRules = RULES) -> DataFrame:
-    """Each subscriber's valid main order with the latest parsed ``optdate`` (NULL last);
-    equal times go to the greater ``record_id``."""
+def latest_valid_order(clean_orders: DataFrame, as_of: dt.date | Column = DEFAULT_AS_OF,
+                       rules: LabelRules = RULES, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each subscriber's valid main order with the latest parsed ``optdate`` (NULL last), also per
+    value of the columns ``by``; equal times go to the greater ``record_id``."""
     valid = valid_main_orders(clean_orders, as_of, rules).where(F.col("phone_no").isNotNull())
-    best = latest_per_key(valid, "phone_no", [F.col("optdate_ts").desc_nulls_last(),
-                                              F.col("record_id").desc_nulls_last()])
-    return best.select("phone_no", "record_id", "offername", "optdate")
+    best = latest_per_key(valid, [*by, "phone_no"], [F.col("optdate_ts").desc_nulls_last(),
+                                                       F.col("record_id").desc_nulls_last()])
+    return best.select(*by, "phone_no", "record_id", "offername", "optdate")
 
 
 def product_label(best_orders: DataFrame) -> DataFrame:

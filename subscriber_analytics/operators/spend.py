@@ -44,8 +44,9 @@ def _line_measures(prefix: str, in_line: Column | None) -> list[Column]:
             F.sum(net).alias(f"{prefix}total_net")]
 
 
-def spend_summary(clean_bills: DataFrame, broadband_brand: str = BROADBAND_BRAND) -> DataFrame:
-    """Per non-NULL ``phone_no``: line counts, paid line counts and exact net totals, overall and
+def spend_summary(clean_bills: DataFrame, broadband_brand: str = BROADBAND_BRAND,
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """Per non-NULL ``phone_no`` (and the columns ``by``): line counts, paid line counts and exact net totals, overall and
     per service line, plus the three exact means ``avg_spend``, ``avg_tv_spend`` and
     ``avg_bb_spend`` (NULL where no line of that kind has a net pay).
 
@@ -55,7 +56,7 @@ def spend_summary(clean_bills: DataFrame, broadband_brand: str = BROADBAND_BRAND
     lines = with_net_pay(clean_bills, broadband_brand).where(F.col("phone_no").isNotNull())
     is_tv = F.col("service") == "tv"
     is_bb = F.col("service") == "broadband"
-    agg = lines.groupBy("phone_no").agg(
+    agg = lines.groupBy(*by, "phone_no").agg(
         *_line_measures("", None), *_line_measures("tv_", is_tv), *_line_measures("bb_", is_bb))
     return with_spend_means(agg)
 

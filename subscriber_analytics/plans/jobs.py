@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.operators import (billing, cleaning, features, history, labels, reports,
-                                            retention, spend, transitions, viewing)
+from subscriber_analytics.operators import (billing, cleaning, features, forecast, history, labels, offers, reports,
+                                            retention, segments, spend, transitions, viewing)
 from subscriber_analytics.plans import profile as profile_plan
+from subscriber_analytics.plans import profile_history as monthly_profiles
 from subscriber_analytics.rules import DEFAULT_AS_OF
 from subscriber_analytics.sources.shared import written
 from subscriber_analytics.sources.tables import RawTables, TableStore
@@ -508,3 +509,41 @@ def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of subscribers active at a past date, and whether they left in the 90 days after."""
     raw = _raw(spark, data_dir)
     return history.churn_training_set(raw.subscriber_versions, raw.status_changes, raw.bill_lines, raw.view_records)
+
+
+def churn_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Probability of leaving within 90 days for every subscriber active at ``as_of``, learned from
+    an earlier date; replaces the forecast table and that of its hold-out measures."""
+    raw, store = _raw(spark, data_dir), _store(spark)
+    tables = raw.subscriber_versions, raw.status_changes, raw.bill_lines, raw.view_records
+    past = written(retention.split_train_test(history.churn_training_set(*tables)), "churn-training")
+    model = forecast.fit_leaving(past.where(F.col("split") == "train"))
+    test = forecast.leave_probability(model, past.where(F.col("split") == "test"))
+    store.replace(forecast.forecast_report(spark, test), "churn_forecast_metrics")
+    active = history.churn_training_set(*tables, cutoff=as_of).drop("label")
+    return store.replace(forecast.leave_probability(model, active).select("phone_no", "leave_probability"),
+                         "churn_forecast")
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide profile as it stood at the start of each month; replaces the profile history table."""
+    return _store(spark).replace(monthly_profiles.profile_history(_raw(spark, data_dir)), "profile_history")
+
+
+def profile_label_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers who moved from one label value to another between neighbouring months."""
+    return monthly_profiles.label_moves(
+        written(monthly_profiles.profile_history(_raw(spark, data_dir)), "profile-history"))
+
+
+def next_best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five offers per subscriber that people who share an offer with them ordered most."""
+    return offers.next_best_offers(written(offers.offer_baskets(_clean_orders(spark, data_dir)), "offer-baskets"))
+
+
+def subscriber_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Segments of similar spend, tenure and viewing; replaces the table with their sizes and means."""
+    feats = written(_features(spark, data_dir), "segment-features")
+    found = written(segments.subscriber_segments(feats, lambda df: written(df, "standings"), k), "segments")
+    _store(spark).replace(segments.segment_report(found, feats), "subscriber_segment_report")
+    return found

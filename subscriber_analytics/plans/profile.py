@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators import cleaning, features, labels, retention, spend
@@ -35,10 +35,10 @@ def bill_summary(clean_bills: DataFrame, rules: LabelRules = LabelRules()) -> Da
     return summary.join(lowest, "phone_no", "inner")
 
 
-def bill_labels_of(summary: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
+def bill_labels_of(summary: DataFrame, rules: LabelRules = LabelRules(), by: tuple[str, ...] = ()) -> DataFrame:
     """The three bill labels from rows of :func:`bill_summary`."""
     return summary.select(
-        "phone_no",
+        *by, "phone_no",
         labels.content_label_of(F.col("fee_code"), rules).alias("content_label"),
         F.when(F.col("tv_lines") > 0, labels.tv_spend_label_of(F.col("avg_tv_spend"), rules))
         .alias("tv_spend_label"),
@@ -46,11 +46,11 @@ def bill_labels_of(summary: DataFrame, rules: LabelRules = LabelRules()) -> Data
         .alias("bb_spend_label"))
 
 
-def subscriber_labels(clean_subscribers: DataFrame, as_of: dt.date,
-                      rules: LabelRules = LabelRules()) -> DataFrame:
+def subscriber_labels(clean_subscribers: DataFrame, as_of: dt.date | Column,
+                      rules: LabelRules = LabelRules(), by: tuple[str, ...] = ()) -> DataFrame:
     """Brand and tenure labels computed on each clean subscriber row (NULL where no row)."""
     return clean_subscribers.select(
-        "phone_no",
+        *by, "phone_no",
         F.when(~F.col("sm_name").isin(list(rules.excluded_brands)),
                labels.brand_label_of(F.col("sm_name"), rules)).alias("brand_label"),
         F.when(labels.is_tv(rules), labels.tv_tenure_label_of("open_time", as_of, rules))
