@@ -6,6 +6,10 @@ of its nearest decided neighbours, so one-word paragraphs of an article stay and
 in a menu go. Undecided ties, and pages without any decided block, follow the elements around
 the block.
 
+Names such as "widget" or "sidebar" also occur on wrappers of whole articles. They decide only
+what the text leaves open, and not for an article inside. Reader comments are prose like the
+article, so there the name decides, unless the page has no other main text.
+
 A NULL or empty page gives an empty text. Unclosed elements and pages cut off in the middle
 are read as far as they go.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -57,22 +62,38 @@ MIN_LENGTH = 70
 MIN_STOP_DENSITY = 0.2
 
 
-def _region(tag: str, attrs: str, around: str) -> str:
-    """``article``, ``boilerplate`` or ``page`` for what lies inside an opened element."""
-    if around == "boilerplate" or tag in BOILERPLATE_TAGS or (tag == "header" and around != "article"):
-        return "boilerplate"
+class Region(NamedTuple):
+    """What the elements around a block say about it."""
+
+    kind: str = "page"  #: ``article``, ``main``, ``boilerplate`` or ``page``
+    named: int = 0  #: where the outermost element with a boilerplate name starts, 0 outside any
+    comments: bool = False
+
+    @property
+    def inside(self) -> bool:
+        return self.kind in ("article", "main")
+
+
+def _region(tag: str, attrs: str, around: Region, at: int) -> Region:
+    """What lies inside the element whose opening tag ends at ``at``."""
+    if around.kind == "boilerplate" or tag in BOILERPLATE_TAGS or (tag == "header" and not around.inside):
+        return Region("boilerplate")
+    if tag == "main":
+        return Region("main")
     names = [part.lower() for m in ATTRIBUTE.finditer(attrs)
              for part in NAME_PARTS.findall(m[2] or m[3] or m[4] or "")]
-    # Articles often carry layout classes such as "no-sidebar"; only reader comments disqualify them.
-    if not (COMMENT_NAMES if tag in ("article", "main") else BOILERPLATE_NAMES).isdisjoint(names):
-        return "boilerplate"
-    return "article" if tag in ("article", "main") else around
+    comments = around.comments or not COMMENT_NAMES.isdisjoint(names)
+    if tag == "article":
+        # An article inside another one is a teaser or a reply, which the names around it may tell.
+        return Region("article", around.named if around.kind == "article" else 0, comments)
+    named = around.named or (0 if BOILERPLATE_NAMES.isdisjoint(names) else at)
+    return Region(around.kind, named, comments)
 
 
-def blocks(page: str) -> list[tuple[str, float, str]]:
+def blocks(page: str) -> list[tuple[str, float, Region]]:
     """(text, share of its characters in links, region) of each non-empty block, in page order."""
-    found: list[tuple[str, float, str]] = []
-    around = [("", "page")]
+    found: list[tuple[str, float, Region]] = []
+    around = [("", Region())]
     pieces: list[str] = []
     linked = 0
     in_link = False
@@ -105,7 +126,7 @@ def blocks(page: str) -> list[tuple[str, float, str]]:
             end_block()
             in_link = False
             if tag in CONTAINER and not m["close"]:
-                around.append((tag, _region(tag, m["attrs"], around[-1][1])))
+                around.append((tag, _region(tag, m["attrs"], around[-1][1], at)))
             elif tag in CONTAINER:
                 depth = next((i for i in range(len(around) - 1, 0, -1) if around[i][0] == tag), None)
                 if depth:
@@ -118,13 +139,13 @@ def blocks(page: str) -> list[tuple[str, float, str]]:
     return found
 
 
-def decide(text: str, link_density: float, region: str) -> bool | None:
+def decide(text: str, link_density: float, region: Region) -> bool | None:
     """Pass one: True for main text, False for boilerplate, None if the block leaves it open."""
-    if region == "boilerplate" or link_density > MAX_LINK_DENSITY:
+    if region.kind == "boilerplate" or link_density > MAX_LINK_DENSITY:
         return False
     if len(text) < MIN_LENGTH:
         return None
-    if region == "article":
+    if region.inside and not region.named:
         return True
     words = text.lower().split()
     stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
@@ -134,9 +155,12 @@ def decide(text: str, link_density: float, region: str) -> bool | None:
 def main_text(page: str | None) -> str:
     """The main text's blocks, joined by blank lines."""
     found = blocks(page or "")
-    if any(region == "article" for _, _, region in found):
+    without = [(text, links, Region("boilerplate") if region.comments else region) for text, links, region in found]
+    if any(decide(*b) for b in without) or not any(decide(*b) for b in found):
+        found = without
+    if any(region.inside for _, _, region in found):
         # The page says where its article is: what lies outside is not main text.
-        found = [b if b[2] == "article" else (b[0], b[1], "boilerplate") for b in found]
+        found = [b if b[2].inside else (b[0], b[1], Region("boilerplate")) for b in found]
     labels = [decide(*b) for b in found]
     before: list[tuple[int, bool] | None] = []
     last = None
@@ -150,14 +174,15 @@ def main_text(page: str | None) -> str:
         label = labels[i]
         if label is not None:
             after = (i, label)
-        elif region == "article":
-            # Neighbours outside the article say nothing about what is inside it.
-            inside = [n for n in (before[i], after) if n and found[n[0]][2] == "article"]
+        elif region.inside or region.named:
+            # Neighbours outside the article, or the named element, say nothing about what is inside it.
+            inside = [n for n in (before[i], after)
+                      if n and found[n[0]][2].inside == region.inside and found[n[0]][2].named == region.named]
             near = min((abs(n[0] - i) for n in inside), default=0)
-            label = any(n[1] for n in inside if abs(n[0] - i) == near) if inside else True
+            label = any(n[1] for n in inside if abs(n[0] - i) == near) if inside else not region.named
         else:
             near = [(abs(n[0] - i), not n[1]) for n in (before[i], after) if n]
-            label = not min(near)[1] if near else region != "boilerplate"
+            label = not min(near)[1] if near else True
         if label:
             kept.append(text)
     return "\n\n".join(reversed(kept))

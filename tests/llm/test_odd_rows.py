@@ -175,6 +175,16 @@ def test_pages_lose_everything_around_the_article():
     assert html_blocks.main_text(None) == html_blocks.main_text("") == ""
 
 
+@pytest.mark.parametrize("name", ["elementor-widget", "no-sidebar", "share", "ad", "comments-open"])
+def test_articles_stay_whatever_their_wrapper_is_called(name):
+    long = "This is the story of a town and of the people that lived in it for many years, as it was told."
+    other = "Жители города много лет хранили эту историю и рассказывали её своим детям долгими вечерами."
+    assert html_blocks.main_text(f"<nav>Home</nav><div class='{name}'><article><h1>Title</h1><p>{other}</p></article></div>") \
+        == f"Title\n\n{other}"
+    assert html_blocks.main_text(f"<nav>Home</nav><div id={name}><p>{long}</p><p>Short.</p></div>") == f"{long}\n\nShort."
+    assert html_blocks.main_text(f"<main><div class={name}><article><p>{other}</p></article></div></main>") == other
+
+
 def test_packing_keeps_special_token_names_as_text():
     encoding = packing.load_ranks(jobs.rank_file())
     assert len(packing.token_ids(encoding, "<|endoftext|>")) > 2
