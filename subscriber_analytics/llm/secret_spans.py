@@ -146,21 +146,45 @@ def listed(spans: Column) -> Column:
         ":", F.get(names, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _ordinary_forms(word: Column) -> Column:
+    """Slugs, paths, dates and numbered names around ``word``, with numbers drawn from its hash."""
+    drawn = lambda seed, low, high: F.pmod(F.xxhash64(word, F.lit(seed)), F.lit(high - low + 1)) + low
+    year, month, day, hour, minute, second = (
+        F.lpad(drawn(i, *limits).cast("string"), 2 if i else 4, "0")
+        for i, limits in enumerate([(1970, 2039), (1, 12), (1, 31), (0, 23), (0, 59), (0, 59)]))
+    number = drawn(6, 1, 9999).cast("string")
+    date, time = F.concat_ws("-", year, month, day), F.concat_ws("-", hour, minute, second)
+    small = F.lower(word)
+    return F.array(
+        word, F.concat_ws("-", small, small, year), F.concat_ws("/", small, year, month, day, small),
+        F.concat_ws("_", small, small, number), F.concat(F.initcap(small), F.initcap(small), number),
+        F.concat_ws("-", F.upper(word), year, F.lpad(number, 6, "0")), F.concat(small, number, F.lit("-"), small),
+        F.concat(date, F.lit("T"), time, F.lit("Z")), F.concat_ws("_", date, time, small),
+        F.concat(year, month, day, F.lit("T"), hour, minute, second, F.lit("Z")))
+
+
 def labelled_samples(scanned: DataFrame, docs: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text", sample_docs: int = 2_000) -> DataFrame:
-    """Labelled strings for :func:`fit_markov`: found secrets, and ordinary words.
+    """Labelled strings for :func:`fit_markov`: found secrets, and ordinary identifiers.
 
     Secrets are the distinct assigned values and access keys in ``scanned`` (its ``base``
-    column). Ordinary identifiers are the distinct long words of the ``sample_docs`` texts
-    with the smallest id hash.
+    column). As many strings again, and 1,000 more, are drawn from all letters and digits, because
+    the found ones may all be of one kind, such as hexadecimal. Ordinary identifiers are the distinct words of the ``sample_docs`` texts with the
+    smallest id hash, alone and in the slugs, paths, dates and numbered names that the models
+    have to tell from secrets. Those are built, as tokens found in the texts may be secrets.
     """
     secrets = (scanned.select(F.explode("base").alias("s")).where(F.col("s.rank") < 2)
-               .select(F.col("s.value").alias("value")).distinct().withColumn("secret", F.lit(True)))
+               .select(F.col("s.value").alias("value")).distinct())
+    drawn = lambda of: F.base64(F.unhex(F.sha2(of, 256)))
+    secrets = (secrets.select(F.explode(F.array("value", drawn("value"))).alias("value"))
+               .unionByName(docs.sparkSession.range(1_000).select(drawn(F.col("id").cast("string")).alias("value")))
+               .withColumn("secret", F.lit(True)))
     picked = docs.select(F.col(id_col).alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample_docs)
     words = (with_ids(docs, picked, id_col)
              .select(F.explode(F.regexp_extract_all(
-                 text_col, F.lit(r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z_]{7,}"), F.lit(0))).alias("value"))
-             .distinct().withColumn("secret", F.lit(False)))
+                 text_col, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_]{2,}(?![A-Za-z0-9+/_=-])"), F.lit(0))).alias("word"))
+             .distinct().select(F.explode(_ordinary_forms(F.col("word"))).alias("value"))
+             .withColumn("secret", F.lit(False)))
     return secrets.unionByName(words)
 
 

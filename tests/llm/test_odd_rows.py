@@ -114,6 +114,19 @@ def test_markov_models_tell_random_strings_from_identifiers(spark):
     assert [r[0] for r in tokens.select(model.is_random(F.col("t"))).collect()] == [True, False]
 
 
+def test_dates_slugs_and_paths_are_no_secrets(spark, sf001):
+    documents = jobs.read_table(spark, sf001, "documents")
+    model = secret_spans.fit_markov(secret_spans.labelled_samples(secret_spans.scan(documents), documents))
+    ordinary = ["2024-01-15T10-30-00Z", "product-catalogue-2023", "IMG_20230415_123456", "INVOICE-2023-000417",
+                "en/news/2021/05/12/city-council-approves-budget", "customer_order_number2"]
+    # Made up for the test: drawn characters stand for secrets.
+    draw = random.Random(1)
+    drawn = ["".join(draw.choices(string.ascii_letters + string.digits, k=24)) for _ in range(100)]
+    tokens = spark.createDataFrame([(t,) for t in ordinary + drawn], "t string")
+    found = {r[0] for r in tokens.where(model.is_random(F.col("t"))).collect()}
+    assert not found & set(ordinary) and len(found) >= 98
+
+
 def test_decision_list_without_labels_keeps_all_but_the_base_rule(docs, spark):
     none = spark.createDataFrame([], "doc_id bigint, quality int")
     rules = decision_lists.fit_on_labels(docs, none)
