@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 1024
+#: Marks the end of a text; its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 #: A shard ends after this many documents or tokens.
 SHARD_DOCS, SHARD_TOKENS = 1024, 8_000_000
 #: BM25 saturation and length normalisation.
@@ -41,12 +43,13 @@ def load_ranks(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a rank file (a base64 token and its id per line)."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PRETOKENS, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Ids of the whole text, then id 0. Names of special tokens are ordinary text."""
-    ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+    """Ids of the whole text, then id 0. The end-of-text mark in a text is one id."""
+    ids = encoding.encode_to_numpy(text or "", allowed_special={END_OF_TEXT})
     return np.append(ids, 0).astype("<u4")
 
 

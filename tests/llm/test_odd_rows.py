@@ -8,6 +8,7 @@ import string
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from subscriber_analytics.llm import (components, decision_lists, html_blocks, jobs, merkle, packing,
@@ -198,7 +199,11 @@ def test_articles_stay_whatever_their_wrapper_is_called(name):
     assert html_blocks.main_text(f"<main><div class={name}><article><p>{other}</p></article></div></main>") == other
 
 
-def test_packing_keeps_special_token_names_as_text():
+def test_packing_reads_the_end_of_text_mark_as_one_token():
     encoding = packing.load_ranks(jobs.rank_file())
-    assert len(packing.token_ids(encoding, "<|endoftext|>")) > 2
+    tokenizer = Tokenizer.from_file(jobs.rank_file().replace(".tiktoken", ".json"))
+    for text in ("<|endoftext|>", "One. <|endoftext|> Two<|endoftext|>\n", "<|endoftext|", "<|im_end|>"):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert packing.token_ids(encoding, text).tolist() == [*expected, 0]
+    assert packing.token_ids(encoding, "<|endoftext|>").tolist() == [50256, 0]
     assert packing.token_ids(encoding, None).tolist() == [0]

@@ -132,7 +132,6 @@ def test_document_quality(spark, data_dir, documents):
 
 def test_packed_sequences(spark, data_dir, documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = jobs.packed_sequences(spark, data_dir).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
