@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import decision_lists, packing, secret_spans, simhash, winnowing
-from subscriber_analytics.llm.columns import without_ids
 from subscriber_analytics.llm.jobs import rank_file, read_table
 from subscriber_analytics.sources.shared import written
 
@@ -29,8 +28,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents that repeat a passage of the benchmark."""
     found = winnowing.contamination(docs, read_table(spark, sf_dir, "benchmark"),
                                     lambda df: written(df, "contamination"))
-    leaked = written(found.where(F.col("n_hit") > 0).select("doc_id").distinct(), "leaked")
-    return without_ids(docs, leaked, "doc_id")
+    leaked = written(found.where(F.col("n_hit") > 0).select("doc_id", "text_key").distinct(), "leaked")
+    return winnowing.without_leaked(docs, leaked)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

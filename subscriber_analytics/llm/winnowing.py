@@ -8,7 +8,8 @@ themselves, which leaves exactly the shared runs of 10 words or more.
 
 Items of fewer than 10 words count only where they occur whole. They are found by joining
 grams of their own length, one pass per length that the benchmark has. Items or documents
-that are NULL or have no words match nothing; repeated rows are judged one by one.
+that are NULL or have no words match nothing; repeated rows are judged one by one. Documents
+are told apart by id and text together, so those without an id are judged like all others.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subscriber_analytics.llm.columns import unused
+
 GRAM = 5
 WINDOW = 10
 #: In lower-cased text, all but a-z, digits and non-ASCII characters separates words.
@@ -62,20 +65,21 @@ def _whole_grams(texts: DataFrame, keep: list[str], length: int) -> DataFrame:
 
 
 def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct (document, item, alignment) that share a fingerprint."""
+    """Distinct (document id, text hash, item, alignment) that share a fingerprint."""
     lengths = [r[0] for r in items.where((F.size("words") > 0) & (F.size("words") < WINDOW))
                .select(F.size("words")).distinct().collect()]
     found = None
     for length in [WINDOW, *sorted(lengths)]:
         if length == WINDOW:
-            ours, theirs = fingerprints(docs, ["id"]), fingerprints(items, ["item"])
+            ours, theirs = fingerprints(docs, ["id", "text_key"]), fingerprints(items, ["item"])
         else:
-            ours = _whole_grams(docs, ["id"], length)
+            ours = _whole_grams(docs, ["id", "text_key"], length)
             theirs = _whole_grams(items.where(F.size("words") == length), ["item"], length)
         theirs = theirs.withColumnsRenamed({"at": "item_at"})
         if theirs.count() <= MAX_BROADCAST:
             theirs = F.broadcast(theirs)
-        hits = ours.join(theirs, "gram").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+        hits = ours.join(theirs, "gram").select(
+            "id", "text_key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         found = hits if found is None else found.unionByName(hits)
     return found.distinct()
 
@@ -111,7 +115,8 @@ def _covered(runs: Column) -> Column:
 def contamination(docs: DataFrame, benchmark: DataFrame, write: Callable[[DataFrame], DataFrame],
                   id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                   item_text_col: str = "text") -> DataFrame:
-    """Per document its words, those inside passages of the benchmark, and the items hit.
+    """Per document its words, those inside passages of the benchmark, the items hit, and the
+    hash of its text (``text_key``).
 
     ``write`` stores a frame and returns it read back; only the hits pass through it. The text
     of a document is joined to its hits, so clean documents are never shuffled with their text
@@ -119,21 +124,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, write: Callable[[DataFr
     """
     ascii_lower = lambda c: F.translate(F.col(c), UPPER, LOWER)
     # Full lower-casing is much faster and only ever adds hits, which the exact words then refute.
-    coarse = docs.select(F.col(id_col).alias("id"), words(F.lower(text_col)).alias("words"))
+    text_key = F.xxhash64(text_col).alias("text_key")
+    coarse = docs.select(F.col(id_col).alias("id"), text_key, words(F.lower(text_col)).alias("words"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), item_text_col).distinct()
     hits = write(_hits(coarse, items.select("item", words(F.lower(item_text_col)).alias("words"))))
 
     exact_items = items.select(F.col("item").alias("_item"), words(ascii_lower(item_text_col)).alias("item_words"))
     lined_up = (hits.join(exact_items, F.col("item").eqNullSafe(F.col("_item")))
-                .groupBy("id").agg(F.collect_list(F.struct("item", "item_words", "shift")).alias("hits")))
+                .groupBy(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+                .agg(F.collect_list(F.struct("item", "item_words", "shift")).alias("hits")))
     runs = F.flatten(F.transform("hits", lambda h: F.flatten(F.transform(
         F.sequence(F.lit(0), F.floor(F.size("words") / TURN).cast("int")),
         lambda turn: F.transform(
             _shared_runs(F.col("words"), h["item_words"], h["shift"] + turn * TURN),
             lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last"), h["item"].alias("item")))))))
-    text_key = F.xxhash64(text_col).alias("text_key")
     marked = (docs.select(F.col(id_col).alias("id"), text_key, words(ascii_lower(text_col)).alias("words"))
-              .join(lined_up, "id").select("id", "text_key", runs.alias("runs"))
+              .join(lined_up, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")))
+              .select("id", "text_key", runs.alias("runs"))
               .where(F.size("runs") > 0)
               .select("id", "text_key", _covered(F.col("runs")).alias("n_hit"),
                       F.array_sort(F.array_distinct(F.transform("runs", lambda r: r["item"]))).alias("items"))
@@ -141,6 +148,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, write: Callable[[DataFr
     sized = docs.select(F.col(id_col), text_key,
                         F.size(words(F.lower(text_col))).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
-    return (sized.join(marked, (sized[id_col] == marked["id"]) & (sized["text_key"] == marked["text_key"]), "left")
+    return (sized.join(marked, sized[id_col].eqNullSafe(marked["id"]) & (sized["text_key"] == marked["text_key"]), "left")
             .select(sized[id_col], "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.coalesce("items", none).alias("items")))
+                    F.coalesce("items", none).alias("items"), sized["text_key"]))
+
+
+def without_leaked(docs: DataFrame, leaked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose id and text hash are not a row of ``leaked`` (these two columns)."""
+    leaked_id, leaked_key = unused(docs, "leaked_id"), unused(docs, "leaked_key")
+    return docs.join(leaked.toDF(leaked_id, leaked_key), F.col(id_col).eqNullSafe(F.col(leaked_id))
+                     & (F.xxhash64(text_col) == F.col(leaked_key)), "left_anti")

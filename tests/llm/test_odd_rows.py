@@ -81,6 +81,16 @@ def test_contamination_counts_short_items_whole(docs, tables, spark):
     assert hits == {6: (2, ["3"])}
 
 
+def test_contamination_of_documents_without_id(spark, tables):
+    rows = [(None, "short text"), (None, PROSE), (6, "short text"), (6, PROSE)]
+    odd = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = winnowing.contamination(odd, jobs.read_table(spark, tables, "benchmark"), store)
+    assert sorted((str(r["doc_id"]), r["n_words"], r["n_hit"]) for r in found.collect()) == [
+        ("6", 2, 2), ("6", 60, 0), ("None", 2, 2), ("None", 60, 0)]
+    kept = corpus_pipeline.decontamination(spark, odd, tables).collect()
+    assert sorted(map(str, (r["doc_id"] for r in kept))) == ["6", "None"] and {r["text"] for r in kept} == {PROSE}
+
+
 def test_passages_of_copies_and_repetitive_text_go(docs):
     gone = {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in substring_dedup.remove_repeats(docs, store).collect()}
     assert gone[1] == gone[2] == (60, 60)
