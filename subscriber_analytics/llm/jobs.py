@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.llm import (decision_lists, html_blocks, packing, perspectives, secret_spans,
-                                      simhash, string_kernel, substring_dedup, winnowing)
+from subscriber_analytics.llm import (decision_lists, html_blocks, packing, passage_attention, perspectives,
+                                      secret_spans, simhash, string_kernel, substring_dedup, winnowing)
 from subscriber_analytics.sources.shared import written
 
 
@@ -99,3 +99,13 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     pieces = packing.pack(read_table(spark, data_dir, "documents"), rank_file(tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def passage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, by attention over its passages; a third
+    of the labels is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = passage_attention.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), passage_attention.score(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
