@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +73,9 @@ def _fit_svm(train: DataFrame, rules: ModelRules) -> LinearSVCModel:
 
     The solver returns its last step, which may be far worse than an earlier one. It takes the
     same steps again when refitted, so stopping at the best one gives that solution.
+
+    Where no weights beat the intercept alone, the best weights are 0 and all rows tie. The solver
+    ends near 0 then, and such weights would rank rows by noise, so the features are left out.
     """
     svm = _svm(rules)
     model = svm.fit(train)
@@ -82,7 +85,13 @@ def _fit_svm(train: DataFrame, rules: ModelRules) -> LinearSVCModel:
         if values[-1] <= values[best] * (1 + 1e-6):
             break
         model = svm.copy({svm.maxIter: best}).fit(train)
-    return model
+    positive, rows = train.agg(F.sum("label"), F.count(F.lit(1))).first()
+    # The best intercept alone is 1 towards the larger class: each row of the other one costs 2.
+    intercept_only = 2.0 * min(positive, rows - positive) / rows
+    if min(values) < intercept_only * (1 - rules.tol):
+        return model
+    constant = F.array(*[F.lit(0.0)] * model.numFeatures)
+    return svm.fit(train.select("label", array_to_vector(constant).alias("features")))
 
 
 def check_classes(train: DataFrame) -> None:
@@ -104,14 +113,9 @@ def standardize_features(split: DataFrame, rules: ModelRules = RULES) -> DataFra
 
 
 def train_svm(z_rows: DataFrame, rules: ModelRules = RULES) -> LinearSVCModel:
-    """Fit the linear SVM on the training rows of ``standardize_features`` output.
-
-    Where the features tell the classes apart badly, the best weights are near 0 and rank
-    subscribers by little more than solver noise.
-    """
+    """Fit the linear SVM on the training rows of ``standardize_features`` output."""
     train = z_rows.where(F.col("split") == "train")
     check_classes(train)
-    from pyspark.ml.functions import array_to_vector
     return _fit_svm(train.select("label", array_to_vector("z").alias("features")), rules)
 
 

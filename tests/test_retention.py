@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators import retention
+from subscriber_analytics.plans import jobs
 
 
 def _labelled(spark, n=400, seed=7, separable=True):
@@ -108,3 +109,39 @@ def test_fixed_scorer_margin(spark):
     got = {r["phone_no"]: (r["margin"], r["prediction"]) for r in retention.predict_fixed(df).collect()}
     assert got["1"][0] == pytest.approx(1.0 + 0.5 + 0.8 - 1.25) and got["1"][1] == 1.0
     assert got["2"] == (-1.25, 0.0)
+
+
+def _zero_weights_are_best(z: np.ndarray, label: np.ndarray) -> bool:
+    """Whether the hinge loss has its minimum at zero weights and an intercept of 1 (or -1).
+
+    There the larger class lies on the kink of the loss, so each of its rows may pull with any
+    strength from 0 to 1. Zero is best if such pulls can balance the smaller class.
+    """
+    major = label == (label.mean() >= 0.5)
+    rows = np.column_stack([z, np.ones(len(z))])
+    target, pull = rows[~major].sum(axis=0), np.full(major.sum(), (~major).sum() / major.sum())
+    step = 1 / np.linalg.norm(rows[major], 2) ** 2
+    for _ in range(20_000):
+        off = rows[major].T @ pull - target
+        if np.abs(off).max() < 1e-6:
+            return True
+        pull = np.clip(pull - step * rows[major] @ off, 0, 1)
+    return False
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
+def test_subscribers_tie_where_no_weights_beat_the_intercept(spark, data_root, name):
+    split = jobs._written_split(spark, str(data_root / name))
+    train = retention.standardize_features(split).where("split = 'train'").toPandas()
+    assert _zero_weights_are_best(np.stack(train["z"]), train["label"].to_numpy())
+    model = retention.fit_retention_model(split)
+    assert not model.stages[2].coefficients.toArray().any()
+    assert model.stages[2].intercept == pytest.approx(1.0, abs=1e-3)
+    report = retention.holdout_report(retention.score(model, split.where("split = 'test'")))
+    share = split.where("split = 'test'").agg(F.avg("label")).first()[0]
+    assert (report.auroc, report.auprc, report.accuracy) == pytest.approx((0.5, share, share))
+
+
+def test_weights_stay_where_features_tell_classes_apart(spark):
+    model = retention.fit_retention_model(retention.split_train_test(_labelled(spark)))
+    assert model.stages[2].coefficients[2] > 0.1
