@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,3 +92,30 @@ def billing_gaps(clean_orders: DataFrame, raw_bills: DataFrame, first_month: str
     return (open_months.withColumn("run", F.col("month") - place).groupBy("phone_no", "run").agg(
         month_text(F.min("month")).alias("first_month"), month_text(F.max("month")).alias("last_month"),
         F.count_distinct("month").alias("months"), F.count_distinct("record_id").alias("orders")).drop("run"))
+
+
+def _median(sorted_values: Column) -> Column:
+    """Exact median of a sorted array of decimals."""
+    size = F.size(sorted_values)
+    half = F.lit(Decimal("0.5"))
+    return (F.get(sorted_values, F.floor((size - 1) / 2).cast("int")) + F.get(sorted_values, F.floor(size / 2).cast("int"))) * half
+
+
+def unusual_bills(lines: DataFrame, spreads: int = 5, share: str = "0.2") -> DataFrame:
+    """Monthly bills far from what the subscriber usually pays.
+
+    A bill is the exact sum of a month's net pay. It is unusual if it lies more than ``spreads``
+    median deviations and more than ``share`` of the median bill away from the median bill.
+    Medians hardly move with a few extreme bills, so one cannot hide another. Only one amount per
+    subscriber and month is gathered.
+    """
+    bills = (lines.where(F.col("phone_no").isNotNull() & F.col("net_pay").isNotNull())
+             .groupBy("phone_no", "bill_month").agg(F.sum("net_pay").cast(AMOUNT).alias("net")))
+    known = bills.groupBy("phone_no").agg(F.collect_list(F.struct("bill_month", "net")).alias("bills"))
+    usual = known.withColumn("usual", _median(F.array_sort(F.transform("bills", lambda b: b["net"]))))
+    off = lambda net: F.abs(net - F.col("usual"))
+    spread = usual.withColumn("spread", _median(F.array_sort(F.transform("bills", lambda b: off(b["net"])))))
+    far = (off(F.col("net")) > spreads * F.col("spread")) & (off(F.col("net")) > F.lit(Decimal(share)) * F.abs("usual"))
+    return (spread.select("phone_no", "usual", "spread", F.inline("bills")).where(far)
+            .select("phone_no", "bill_month", "net", F.col("usual").cast("decimal(28,6)").alias("usual"),
+                    F.col("spread").cast("decimal(28,6)").alias("spread")))

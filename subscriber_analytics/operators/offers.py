@@ -1,21 +1,27 @@
-"""Offers to suggest next, from what subscribers with a common offer ordered."""
+"""What subscribers order together and one after another."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscriber_analytics.functions.parsing import parse_number
+from subscriber_analytics.functions.parsing import parse_number, parse_timestamp
 from subscriber_analytics.rules import LabelRules
 
 
+def paid_offers(clean_orders: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
+    """Clean orders of known subscribers that are paid and named."""
+    return clean_orders.where((parse_number("cost") > 0) & (F.col("offername") != rules.empty_package)
+                              & F.col("phone_no").isNotNull())
+
+
 def offer_baskets(clean_orders: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
     """The distinct paid, named offers each subscriber ever ordered: ``held``, and its digest ``basket``.
 
     A basket is at most as long as the catalogue of offers.
     """
-    held = clean_orders.where((parse_number("cost") > 0) & (F.col("offername") != rules.empty_package)
-                              & F.col("phone_no").isNotNull())
+    held = paid_offers(clean_orders, rules)
     baskets = held.groupBy("phone_no").agg(F.array_sort(F.collect_set("offername")).alias("held"))
     return baskets.withColumn("basket", F.sha2(F.to_json("held"), 256))
 
@@ -38,3 +44,30 @@ def next_best_offers(baskets: DataFrame, most: int = 5) -> DataFrame:
     ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     lists = ranked.groupBy("basket").agg(F.collect_list(F.struct("rank", "offername", "score")).alias("offers"))
     return baskets.select("phone_no", "basket").join(lists, "basket").select("phone_no", F.inline("offers"))
+
+
+def order_histories(clean_orders: DataFrame) -> DataFrame:
+    """Each subscriber's paid, named offers as ``steps``: the distinct offers of every order time, in time."""
+    times = (paid_offers(clean_orders).withColumn("at", parse_timestamp("optdate")).where(F.col("at").isNotNull())
+             .groupBy("phone_no", "at").agg(F.array_sort(F.collect_set("offername")).alias("offers")))
+    in_time = F.array_sort(F.collect_list(F.struct("at", "offers")))
+    return times.groupBy("phone_no").agg(F.transform(in_time, lambda t: t["offers"]).alias("steps"))
+
+
+def offer_sequences(histories: DataFrame, min_subscribers: int = 2) -> DataFrame:
+    """Sequences of offers that at least ``min_subscribers`` ordered one strictly after another, and
+    the share of those who came that far among the followers of all but the last offer.
+
+    ``histories`` are rows of :func:`order_histories`. Patterns are mined by PrefixSpan, which
+    grows frequent sequences only. Sequences may be as long as the longest history.
+    """
+    size = histories.agg(F.count(F.lit(1)).alias("subscribers"), F.max(F.size("steps")).alias("longest")).first()
+    miner = PrefixSpan(sequenceCol="steps", minSupport=min(1.0, (min_subscribers - 0.5) / max(size["subscribers"], 1)),
+                       maxPatternLength=max(size["longest"] or 1, 1))
+    found = miner.findFrequentSequentialPatterns(histories).where(F.col("freq") >= min_subscribers)
+    one_by_one = found.where(~F.exists("sequence", lambda step: F.size(step) > 1)).select(
+        F.flatten("sequence").alias("offers"), F.col("freq").alias("subscribers"))
+    shorter = one_by_one.select(F.col("offers").alias("begun"), F.col("subscribers").alias("begun_by"))
+    before = F.slice("offers", 1, F.size("offers") - 1)
+    return one_by_one.join(shorter, before == F.col("begun"), "left").select(
+        "offers", "subscribers", (F.col("subscribers") / F.col("begun_by")).alias("follow_share"))

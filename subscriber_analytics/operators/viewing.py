@@ -1,4 +1,4 @@
-"""When subscribers watch: habits per subscriber, and the busiest moment of each day."""
+"""When subscribers watch: habits, sittings, and the busiest moment of each day."""
 
 from __future__ import annotations
 
@@ -72,3 +72,33 @@ def peak_concurrent_views(clean_views: DataFrame) -> DataFrame:
     date = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int"))
     return best.select(date.alias("view_date"), "res_type", F.col("best.running").alias("peak_views"),
                        F.timestamp_add("MICROSECOND", -F.col("best.before"), date.cast("timestamp_ntz")).alias("peak_at"))
+
+
+def viewing_sessions(clean_views: DataFrame) -> DataFrame:
+    """Every record with a readable start as a sitting of one session."""
+    start, length = parse_timestamp("origin_time"), parse_number("duration")
+    return clean_views.where(start.isNotNull()).select(
+        "phone_no", start.alias("started_at"),
+        F.timestamp_add("MICROSECOND", F.round(length * 1000).cast("long"), start).alias("ended_at"),
+        F.lit(1).cast("bigint").alias("sessions"), length.alias("duration_ms"))
+
+
+def join_sittings(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sittings of each subscriber: parts that start at most ``gap_minutes`` after the latest end
+    before them belong together.
+
+    Parts may be sessions or sittings found earlier, in any mix, as joining is associative. They
+    are joined within each day first, so an account with very many sessions spreads over its days.
+    """
+    def joined(rows: DataFrame, *by: str) -> DataFrame:
+        in_time = Window.partitionBy(*by).orderBy("started_at")
+        latest_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        apart = F.col("started_at") > F.timestamp_add("MINUTE", F.lit(gap_minutes), latest_end)
+        numbered = rows.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+        return (numbered.withColumn("sitting", F.sum("apart").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy(*by, "sitting").agg(
+                    F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                    F.sum("sessions").alias("sessions"), F.sum("duration_ms").alias("duration_ms")).drop("sitting"))
+
+    within_days = joined(parts.withColumn("day", F.to_date("started_at")), "phone_no", "day")
+    return joined(within_days.drop("day"), "phone_no")

@@ -551,6 +551,92 @@ FROM (
 GROUP BY phone_no, run
 """)
 
+# Orders that could be held at some time, whatever the date.
+MAIN_ORDERS = f"""
+, main_orders AS (
+  SELECT phone_no, sm_name, offername, record_id, {ts('effdate')} AS eff, {ts('expdate')} AS exp, {ts('optdate')} AS opt
+  FROM orders
+  WHERE phone_no IS NOT NULL AND {num('cost')} > 0 AND offername IS NOT NULL AND offername <> '空包'
+    AND mode_time = 'Y' AND offertype = '0' AND prodstatus = 'YY' AND {ts('effdate')} <= {ts('expdate')})
+"""
+VIEWING_BY_PRODUCT_HELD = _q(MAIN_ORDERS + f"""
+, sessions AS (
+  SELECT row_number() OVER () AS id, phone_no, {ts('origin_time')} AS start, {num('duration')} AS ms
+  FROM views WHERE {ts('origin_time')} IS NOT NULL),
+held AS (
+  SELECT s.id, s.phone_no, s.ms, o.offername,
+         row_number() OVER (PARTITION BY s.id ORDER BY o.opt DESC NULLS LAST, o.record_id DESC) AS rn
+  FROM sessions s LEFT JOIN main_orders o ON s.phone_no = o.phone_no AND s.start BETWEEN o.eff AND o.exp)
+SELECT offername, count(*) AS views, count(DISTINCT phone_no) AS viewers, sum(ms) / 3600000.0::DOUBLE AS hours
+FROM held WHERE rn = 1 GROUP BY offername
+""")
+RENEWAL_OUTCOMES = _q(MAIN_ORDERS + f"""
+, follow_ups AS (
+  SELECT a.record_id, bool_or(b.offername = a.offername) AS same
+  FROM main_orders a JOIN main_orders b ON a.phone_no = b.phone_no AND a.record_id <> b.record_id
+    AND b.exp > a.exp AND b.eff <= a.exp + INTERVAL 30 DAY GROUP BY a.record_id)
+SELECT strftime(exp, '%Y-%m') AS month, sm_name, count(*) AS ended, count(*) FILTER (WHERE same) AS renewed,
+       count(*) FILTER (WHERE NOT same) AS moved, count(*) FILTER (WHERE same IS NULL) AS lapsed,
+       (count(*) FILTER (WHERE same))::DOUBLE / count(*) AS renewed_share
+FROM main_orders LEFT JOIN follow_ups USING (record_id)
+WHERE exp + INTERVAL 30 DAY < CAST({AS_OF} AS TIMESTAMP) GROUP BY 1, 2
+""")
+SURVIVAL_BY_BRAND = _q(f"""
+, versions AS (
+  SELECT *, {ts('run_time')} AS seen, run_name IN ('主动暂停', '主动销户') AS gone FROM subscriber_versions
+  WHERE {ORDINARY} AND sm_name IN {BRANDS} AND run_name IN {STATUSES}
+    AND phone_no IS NOT NULL AND {ts('run_time')} < CAST({AS_OF} AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY phone_no, seen ORDER BY record_id DESC) = 1),
+last_seen AS (
+  SELECT phone_no, arg_max(sm_name, seen) AS brand, {{opened}} AS opened, coalesce(max(seen) FILTER (WHERE NOT gone), TIMESTAMP '0001-01-01') AS stayed
+  FROM versions GROUP BY phone_no),
+stays AS (
+  SELECT brand, left_at IS NOT NULL AS gone, datediff('day', CAST(opened AS DATE), coalesce(CAST(left_at AS DATE), {AS_OF})) AS days
+  FROM last_seen LEFT JOIN (SELECT v.phone_no, min(v.seen) AS left_at FROM versions v JOIN last_seen l USING (phone_no)
+                            WHERE v.seen > l.stayed GROUP BY v.phone_no) USING (phone_no)),
+days AS (SELECT brand, days, count(*) FILTER (WHERE gone) AS l FROM stays WHERE days >= 0 GROUP BY brand, days),
+kept AS (
+  SELECT d.brand, d.days, 1 - d.l::DOUBLE / (SELECT count(*) FROM stays s WHERE s.brand = d.brand AND s.days >= d.days) AS share
+  FROM days d WHERE d.l > 0)
+SELECT b.brand, CAST(y.year AS INTEGER) AS year,
+       (SELECT count(*) FROM stays s WHERE s.brand = b.brand AND s.days >= 365.25 * y.year) AS at_risk,
+       (SELECT count(*) FROM stays s WHERE s.brand = b.brand AND s.gone AND s.days BETWEEN 0 AND 365.25 * y.year) AS departures,
+       coalesce((SELECT product(k.share) FROM kept k WHERE k.brand = b.brand AND k.days <= 365.25 * y.year), 1.0) AS survival
+FROM (SELECT DISTINCT brand FROM stays) b, range(1, 100) y(year)
+WHERE EXISTS (SELECT 1 FROM stays s WHERE s.brand = b.brand AND s.days >= 365.25 * y.year)
+""".replace("{opened}", ts("(arg_max(struct_pack(o := open_time), seen)).o")))
+UNUSUAL_BILLS = _q("""
+, months AS (SELECT phone_no, bill_month, sum(net_pay) AS net FROM lines
+             WHERE phone_no IS NOT NULL AND net_pay IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY phone_no ORDER BY net) AS i, count(*) OVER (PARTITION BY phone_no) AS n FROM months),
+medians AS (SELECT phone_no, sum(CASE WHEN i = (n + 1) // 2 THEN net ELSE 0 END + CASE WHEN i = n // 2 + 1 THEN net ELSE 0 END) * 0.5 AS usual
+            FROM ranked GROUP BY phone_no),
+off AS (SELECT *, abs(net - usual) AS gap, row_number() OVER (PARTITION BY phone_no ORDER BY abs(net - usual)) AS j
+        FROM ranked JOIN medians USING (phone_no)),
+spreads AS (SELECT phone_no, sum(CASE WHEN j = (n + 1) // 2 THEN gap ELSE 0 END + CASE WHEN j = n // 2 + 1 THEN gap ELSE 0 END) * 0.5 AS spread
+            FROM off GROUP BY phone_no)
+SELECT phone_no, bill_month, net, usual, spread FROM off JOIN spreads USING (phone_no)
+WHERE gap > 5 * spread AND gap > 0.2 * abs(usual)
+""")
+VIEWING_OUTLOOK = _q(f"""
+, days AS (SELECT res_type, CAST({ts('origin_time')} AS DATE) AS d, sum({num('duration')}) / 3600000.0::DOUBLE AS h FROM views GROUP BY 1, 2),
+series AS (
+  SELECT r.res_type, t.t, ({AS_OF} + CAST(t.t AS INTEGER)) AS d, coalesce(days.h, 0.0) AS h
+  FROM (SELECT DISTINCT res_type FROM days WHERE d >= {AS_OF} - 364 AND d < {AS_OF}) r CROSS JOIN range(-364, 0) t(t)
+  LEFT JOIN days ON days.res_type IS NOT DISTINCT FROM r.res_type AND days.d = {AS_OF} + CAST(t.t AS INTEGER)),
+centred AS (SELECT *, dayofweek(d) AS w, t - avg(t) OVER (PARTITION BY res_type, dayofweek(d)) AS ct,
+                   h - avg(h) OVER (PARTITION BY res_type, dayofweek(d)) AS ch FROM series),
+slopes AS (SELECT res_type, sum(ct * ch) / sum(ct * ct) AS slope FROM centred GROUP BY res_type),
+errors AS (SELECT c.res_type, any_value(slope) AS slope, sqrt(sum((ch - slope * ct) ** 2) / (364 - 8)) AS s
+           FROM centred c JOIN slopes l ON c.res_type IS NOT DISTINCT FROM l.res_type GROUP BY c.res_type),
+fitted AS (
+  SELECT e.res_type, {AS_OF} + CAST(f.t AS INTEGER) AS view_date, s,
+         (SELECT avg(h) - e.slope * avg(t) FROM centred c WHERE c.res_type IS NOT DISTINCT FROM e.res_type
+            AND c.w = dayofweek({AS_OF} + CAST(f.t AS INTEGER))) + e.slope * f.t AS x
+  FROM errors e CROSS JOIN range(0, 28) f(t))
+SELECT res_type, view_date, x AS expected_hours, x - 1.96 * s AS low_hours, x + 1.96 * s AS high_hours FROM fitted
+""")
+
 QUERIES: dict[str, str] = {
     "viewing_habits": VIEWING_HABITS,
     "peak_concurrent_views": PEAK_CONCURRENT_VIEWS,
@@ -615,6 +701,11 @@ QUERIES: dict[str, str] = {
     "arrears_repeat_rate": ARREARS_REPEAT_RATE,
     "monthly_arpu_by_service_line": MONTHLY_ARPU_BY_SERVICE_LINE,
     "retention_class_by_tenure_year": RETENTION_CLASS_BY_TENURE_YEAR,
+    "viewing_by_product_held": VIEWING_BY_PRODUCT_HELD,
+    "renewal_outcomes": RENEWAL_OUTCOMES,
+    "survival_by_brand": SURVIVAL_BY_BRAND,
+    "unusual_bills": UNUSUAL_BILLS,
+    "viewing_outlook": VIEWING_OUTLOOK,
 }
 
 # Streaming and incremental jobs end in exactly the batch result of the same rules.

@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.operators import (billing, cleaning, features, forecast, history, labels, offers, reports,
-                                            retention, segments, spend, transitions, viewing)
+from subscriber_analytics.functions.parsing import parse_timestamp
+from subscriber_analytics.operators import (billing, cleaning, drift, features, forecast, history, labels, offers,
+                                            outlook, product_use, reach, reports, retention, segments, spend, survival,
+                                            transitions, viewing)
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.plans import profile_history as monthly_profiles
 from subscriber_analytics.rules import DEFAULT_AS_OF
@@ -547,3 +549,88 @@ def subscriber_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     found = written(segments.subscriber_segments(feats, lambda df: written(df, "standings"), k), "segments")
     _store(spark).replace(segments.segment_report(found, feats), "subscriber_segment_report")
     return found
+
+
+def viewing_by_product_held(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, viewers and hours per main product that the subscriber held when a session began."""
+    raw = _raw(spark, data_dir)
+    starts = cleaning.view_totals(raw.view_records.filter(cleaning.view_row_filter()),
+                                  parse_timestamp("origin_time").alias("start"))
+    return product_use.viewing_by_product_held(starts, cleaning.clean_subscribers(raw.subscriber_versions),
+                                               cleaning.clean_product_orders(raw.product_orders))
+
+
+def renewal_outcomes(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Ended main products per month and brand: renewed, followed by another product or lapsed."""
+    return product_use.renewal_outcomes(_clean_orders(spark, data_dir), as_of)
+
+
+def survival_by_brand(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each brand's subscribers still there after each year since opening."""
+    return survival.survival_by_brand(survival.time_with_operator(_raw(spark, data_dir).subscriber_versions, as_of))
+
+
+def offer_sequences(spark: SparkSession, data_dir: str, min_subscribers: int = 2) -> DataFrame:
+    """Offers that subscribers order one after another, with how many go on to the last one."""
+    histories = written(offers.order_histories(_clean_orders(spark, data_dir)), "order-histories")
+    return offers.offer_sequences(histories, min_subscribers)
+
+
+def reach_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and approximate viewers of every span of months, from the stored monthly summaries."""
+    summaries = _store(spark).replace(reach.monthly_reach(_clean_views(spark, data_dir)), "monthly_reach")
+    return reach.span_reach(summaries)
+
+
+def unusual_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bills far from what the subscriber usually pays."""
+    return billing.unusual_bills(spend.net_pay_lines(_clean_bills(spark, data_dir)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between the features the churn forecast learned from and those of each later month."""
+    raw = _raw(spark, data_dir)
+    tables = raw.subscriber_versions, raw.status_changes, raw.bill_lines, raw.view_records
+    base = retention.split_train_test(history.churn_training_set(*tables)).where(F.col("split") == "train")
+    cutoffs = [dt.date(2023, 12, 1), dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    current = [history.churn_training_set(*tables, cutoff=c).withColumn("cutoff", F.lit(c)) for c in cutoffs]
+    return drift.feature_drift(written(base, "drift-base"), written(
+        current[0].unionByName(current[1]).unionByName(current[2]), "drift-rows"), cutoffs)
+
+
+def viewing_outlook(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, history_days: int = 364,
+                    horizon_days: int = 28) -> DataFrame:
+    """Expected daily viewing hours per resource type for the next weeks; replaces the table of the
+    errors that the forecast would have made in the last weeks."""
+    totals = _view_totals(spark, data_dir, F.col("res_type"), reports.view_date().alias("view_date"))
+    series = written(outlook.daily_series(totals, as_of, history_days), "daily-hours")
+    _store(spark).replace(outlook.outlook_report(series, horizon_days), "viewing_outlook_errors")
+    return outlook.viewing_outlook(series, as_of, horizon_days)
+
+
+def discount_effect(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2023, 10, 1)) -> DataFrame:
+    """Share of subscribers who left after a month with and without a discount, plain and between
+    similar subscribers; replaces the table of feature means in both groups."""
+    raw = _raw(spark, data_dir)
+    tables = raw.subscriber_versions, raw.status_changes, raw.bill_lines, raw.view_records
+    after = (month + dt.timedelta(days=31)).replace(day=1)
+    known = history.churn_training_set(*tables, cutoff=month, lookback_months=9).drop("label")
+    left = history.churn_training_set(*tables, cutoff=after).select("phone_no", "label")
+    billed = (spend.net_pay_lines(_clean_bills(spark, data_dir))
+              .where((F.col("bill_month") == f"{month:%Y-%m}") & F.col("discount").isNotNull())
+              .groupBy("phone_no").agg((F.max("discount") > 0).alias("discounted")))
+    weighted = written(forecast.with_discount_chance(
+        written(known.join(left, "phone_no").join(billed, "phone_no"), "discounts")), "discount-weights")
+    _store(spark).replace(forecast.discount_balance(weighted), "discount_balance")
+    return forecast.discount_effect(weighted)
+
+
+def retention_call_list(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Active subscribers whose main product ends within ``days`` with nothing to follow it, the
+    greatest expected loss first; replaces the call list table."""
+    orders = written(_clean_orders(spark, data_dir), "call-list-orders")
+    found = forecast.call_list(
+        churn_forecast(spark, data_dir, as_of), labels.latest_valid_order(orders, as_of),
+        labels.latest_valid_order(orders, as_of + dt.timedelta(days=days)), labels.valid_main_orders(orders, as_of),
+        spend.net_pay_lines(_clean_bills(spark, data_dir)), as_of)
+    return _store(spark).replace(found.orderBy(F.desc("at_stake"), "phone_no"), "retention_call_list")

@@ -1,29 +1,21 @@
 """Keyed result tables that streaming and incremental jobs update batch by batch.
 
-A :class:`SnapshotTable` is merge-on-read. Batch ``n`` writes only its changes: the new full
-rows of the keys it touches and a deletion marker for each deleted key. Every few batches it
-also writes a compacted base. Version ``n`` is the newest row per key over the base it
-builds on and the committed changes since, with deleted keys dropped. A batch therefore
-writes what it changed, not the table. Readers of a few keys (a semi join on the key
-columns) have the join pushed below the newest-row window, so they scan without shuffling
-the table.
-
-The commit record of batch ``n`` is written only after its data and names the base it builds
-on. Replaying batch ``n`` after a failure starts from the same commit before ``n``, so it
-rewrites the same changes and makes the same compaction choice: a restarted stream never
-counts a batch twice, and readers only see committed versions. Old bases and changes stay
-for time travel; expiring them is an operations task.
+The table is plain Parquet. Batch ``n`` joins its changes with the table as batch ``n - 1`` left it
+and writes the result to a folder of its own. A batch that is applied again after a failure
+starts from the same earlier folder and gives the same table, so nothing is counted twice.
+Earlier folders stay readable until the storage's retention rules expire them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def read_if_written(read: Callable[[str], DataFrame], path: str) -> DataFrame | None:
@@ -50,111 +42,49 @@ def matching(rows: DataFrame, keys: DataFrame, anti: bool = False) -> DataFrame:
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A keyed table on shared storage, updated by numbered batches.
+    """A table on shared storage whose rows are replaced by key, in numbered batches.
 
-    ``compact_every`` bounds how many change sets a read merges: a batch that would make it
-    larger writes a new base instead.
+    A key may have several rows; they are replaced together.
     """
 
     spark: SparkSession
     root: str
     keys: tuple[str, ...]
     schema: StructType
-    compact_every: int = 8
 
-    def _base_dir(self, version: int) -> str:
-        return f"{self.root}/base/version={version}"
-
-    def _changes_dir(self) -> str:
-        return f"{self.root}/changes"
-
-    def _commits(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _log(self) -> DataFrame | None:
-        return read_if_written(self.spark.read.schema("version BIGINT, base BIGINT").json, self._commits())
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch={batch_id}"
 
     def committed_version(self, before: int | None = None) -> int | None:
-        """Newest committed version (below ``before`` if given), or None."""
-        log = self._log()
-        if log is None:
-            return None
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
-
-    def _plan(self, version: int) -> tuple[int | None, list[int]]:
-        """Base of committed ``version`` and the committed change batches after it, up to it."""
-        log = self._log()
-        base = log.where(F.col("version") == version).first()["base"]
-        base = None if base is None or base < 0 else int(base)
-        after = log.where((F.col("version") <= version)
-                          & (F.col("version") > (-1 if base is None else base)))
-        return base, sorted(int(r["version"]) for r in after.select("version").collect())
-
-    def _rows(self, base: int | None, batches: list[int], keys: DataFrame | None = None) -> DataFrame:
-        """Newest row per key over ``base`` and the change sets of ``batches``.
-
-        With ``keys`` (a frame of some key columns), every part is cut to the matching keys
-        before the newest-row window, so only those keys are shuffled.
-        """
-        names = self.schema.fieldNames()
-        parts = []
-        if base is not None:
-            parts.append(self.spark.read.schema(self.schema).parquet(self._base_dir(base))
-                         .select(*names, F.lit(False).alias("_deleted"),
-                                 F.lit(base).cast("bigint").alias("_batch")))
-        if batches:
-            change_schema = StructType(self.schema.fields + [StructField("_deleted", BooleanType()),
-                                                             StructField("batch", LongType())])
-            changes = (self.spark.read.schema(change_schema).option("basePath", self._changes_dir())
-                       .parquet(*[f"{self._changes_dir()}/batch={b}" for b in batches]))
-            parts.append(changes.select(*names, "_deleted", F.col("batch").alias("_batch")))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        if keys is not None:
-            parts = [matching(p, keys) for p in parts]
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        newest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
-        return (rows.withColumn("_rank", F.row_number().over(newest))
-                .where((F.col("_rank") == 1) & ~F.col("_deleted")).select(*names))
+        """Number of the newest batch (below ``before`` if given), or None."""
+        files = read_if_written(self.spark.read.schema(self.schema).parquet, self.root)
+        numbers = set() if files is None else {int(n) for f in files.inputFiles() for n in re.findall(r"/batch=(\d+)/", f)[-1:]}
+        return max((n for n in numbers if before is None or n < before), default=None)
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """Rows of ``version`` (default: newest committed); empty before the first commit.
+        """Rows after batch ``version`` (default: the newest); empty before the first one.
 
         ``keys`` limits the result to rows whose key columns match one of its rows (NULL
         equal to NULL); its columns must be key columns.
         """
-        v = self.committed_version() if version is None else version
-        if v is None:
+        version = self.committed_version() if version is None else version
+        if version is None:
             return self.spark.createDataFrame([], self.schema)
-        base, batches = self._plan(v)
-        return self._rows(base, batches, keys)
+        rows = self.spark.read.schema(self.schema).parquet(self._folder(version))
+        return rows if keys is None else matching(rows, keys)
 
     def upsert(self, batch_id: int, updates: DataFrame, deleted_keys: DataFrame | None = None) -> None:
-        """Commit version ``batch_id``: the previous version with ``updates`` replacing the rows
-        of their keys and ``deleted_keys`` removed.
+        """Write the table after batch ``batch_id``: the one before it, with ``updates`` instead of
+        the rows of their keys and without those of ``deleted_keys``.
 
-        ``updates`` holds the new full rows of changed keys; ``deleted_keys`` the keys to drop
-        (a key in both is updated). Both are matched NULL-safely. The previous version is the
-        newest commit before ``batch_id``, so a replay gives the same version.
+        ``updates`` holds the new full rows of changed keys; a key in both is updated. Both are
+        matched NULL-safely.
         """
-        keys = list(self.keys)
-        names = self.schema.fieldNames()
-        changes = updates.select(*names, F.lit(False).alias("_deleted"))
-        if deleted_keys is not None:
-            gone = matching(deleted_keys.select(*keys).distinct(), updates.select(*keys), anti=True)
-            changes = changes.unionByName(gone.select(
-                *[F.col(k) if k in keys else F.lit(None).cast(self.schema[k].dataType).alias(k)
-                  for k in names], F.lit(True).alias("_deleted")))
-        changes.write.mode("overwrite").parquet(f"{self._changes_dir()}/batch={batch_id}")
-        prev = self.committed_version(before=batch_id)
-        base, batches = (None, []) if prev is None else self._plan(prev)
-        if len(batches) + 1 > self.compact_every:
-            self._rows(base, batches + [batch_id]).write.mode("overwrite").parquet(
-                self._base_dir(batch_id))
-            base = batch_id
-        (self.spark.createDataFrame([(batch_id, -1 if base is None else base)],
-                                    "version BIGINT, base BIGINT").coalesce(1)
-         .write.mode("overwrite").json(f"{self._commits()}/batch={batch_id}"))
+        updates = updates.select(*self.schema.fieldNames())
+        before = self.committed_version(before=batch_id)
+        if before is not None:
+            changed = updates.select(*self.keys)
+            if deleted_keys is not None:
+                changed = changed.unionByName(deleted_keys.select(*self.keys))
+            updates = matching(self.read(before), changed.distinct(), anti=True).unionByName(updates)
+        updates.write.mode("overwrite").parquet(self._folder(batch_id))

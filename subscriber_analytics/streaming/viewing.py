@@ -6,21 +6,24 @@ in its start day; the aggregates keep their running totals in the state store (R
 the session uses it), one entry per subscriber or per (day, subscriber).
 
 Running totals leave the stream in ``update`` mode. Each micro-batch upserts the changed
-keys into a :class:`SnapshotTable` as version ``batch_id``, built from the newest commit
-before it, so a batch replayed after a failure rewrites the same version.
+keys into a :class:`SnapshotTable` as version ``batch_id``, built from the one before it, so a
+batch replayed after a failure rewrites the same version.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from subscriber_analytics.functions.parsing import parse_number
 from subscriber_analytics.operators import cleaning
 from subscriber_analytics.operators.features import DAYS_PER_YEAR, MS_PER_HOUR
 from subscriber_analytics.operators.reports import view_date
+from subscriber_analytics.operators.viewing import join_sittings, viewing_sessions
 from subscriber_analytics.rules import CleaningRules
 from subscriber_analytics.streaming.files import append_files, read_landing, start
 from subscriber_analytics.streaming.snapshot import SnapshotTable
@@ -35,6 +38,11 @@ DAILY_VIEWERS_SCHEMA = StructType([
     StructField("view_date", DateType()), StructField("views", LongType()),
     StructField("viewers", LongType()), StructField("hours", DoubleType())])
 
+SITTINGS_SCHEMA = StructType([
+    StructField("phone_no", StringType()), StructField("started_at", TimestampNTZType()),
+    StructField("ended_at", TimestampNTZType()), StructField("sessions", LongType()),
+    StructField("duration_ms", DoubleType())])
+
 
 def clean_view_stream(spark: SparkSession, landing_dir: str, clean_subscribers: DataFrame,
                       rules: CleaningRules = CleaningRules(),
@@ -118,3 +126,38 @@ def start_daily_viewers(spark: SparkSession, landing_dir: str, clean_subscribers
             batch.unpersist()
 
     return start(per_pair.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, once)
+
+
+def sittings_table(spark: SparkSession, root: str) -> SnapshotTable:
+    """Sittings so far, replaced subscriber by subscriber."""
+    return SnapshotTable(spark, root, ("phone_no",), SITTINGS_SCHEMA)
+
+
+def start_viewing_sittings(spark: SparkSession, landing_dir: str, clean_subscribers: DataFrame,
+                           table: SnapshotTable, checkpoint_dir: str, gap_minutes: int = 30, once: bool = True,
+                           rules: CleaningRules = CleaningRules(),
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep every subscriber's sittings up to date.
+
+    A batch's sessions are joined with the sittings of the same subscribers, so a late record
+    may extend a sitting or join two.
+    """
+    sessions = viewing_sessions(clean_view_stream(spark, landing_dir, clean_subscribers, rules, max_files_per_trigger))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # The batch's sittings are read several times; keep them instead of re-running the batch.
+        new = join_sittings(batch, gap_minutes).persist()
+        try:
+            before = table.committed_version(before=batch_id)
+            known = [] if before is None else [table.read(before, new.select("phone_no").distinct())]
+            table.upsert(batch_id, join_sittings(reduce(DataFrame.unionByName, known, new), gap_minutes))
+        finally:
+            new.unpersist()
+
+    return start(sessions.writeStream.foreachBatch(upsert), checkpoint_dir, once)
+
+
+def sittings(table: SnapshotTable) -> DataFrame:
+    """All sittings of the newest batch, with their hours."""
+    return table.read().select("phone_no", "started_at", "ended_at", "sessions",
+                               (F.col("duration_ms") / F.lit(MS_PER_HOUR)).alias("hours"))

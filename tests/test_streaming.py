@@ -7,10 +7,11 @@ checkpoint, then compares the output with the batch job over everything delivere
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter
 
-from helpers import bill, order, raw, sub, view
+from helpers import bill, order, raw, rows_of, sorted_rows, sub, view
 from subscriber_analytics.operators import cleaning, features, reports
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.schemas import RAW_SCHEMAS
@@ -44,10 +45,10 @@ def test_snapshot_replay_gives_the_same_version_and_null_is_a_key(spark):
     assert _bag(table.read(0)) == Counter({("a", "1"): 1, (None, "n"): 1})
 
 
-def test_snapshot_versions_match_a_model_across_compactions(spark):
+def test_snapshot_versions_match_a_model(spark):
     rng = random.Random(3)
-    table = SnapshotTable(spark, new_run_dir(spark, "compacting"), ("k",),
-                          spark.createDataFrame([], "k string, v bigint").schema, compact_every=2)
+    table = SnapshotTable(spark, new_run_dir(spark, "versions"), ("k",),
+                          spark.createDataFrame([], "k string, v bigint").schema)
     model, history = {}, {}
     for batch_id in range(7):
         updates = {rng.choice(["a", "b", "c", None]): batch_id * 10 + i for i in range(2)}
@@ -116,6 +117,31 @@ def test_viewing_totals_and_late_days_match_batch(spark):
         view_totals(views, reports.view_date().alias("view_date"))))
 
 
+def test_sittings_do_not_depend_on_arrival(spark):
+    rng = random.Random(8)
+    subs = cleaning.clean_subscribers(raw(spark, "subscriber_versions", [sub("1"), sub("2")]))
+    begin, rows, sessions = dt.datetime(2023, 5, 1, 22), [], []
+    for _ in range(120):
+        phone, start = rng.choice("12"), begin + dt.timedelta(minutes=rng.randrange(0, 6000))
+        minutes = rng.randint(1, 40)
+        sessions.append((phone, start, start + dt.timedelta(minutes=minutes)))
+        rows.append(view(phone, duration=str(minutes * 60_000), origin_time=f"{start:%Y-%m-%d %H:%M:%S}"))
+    rows.append(rows[0])
+    sessions.append(sessions[0])
+    expected: list[list] = []
+    for phone, start, end in sorted(sessions):
+        if expected and expected[-1][0] == phone and start <= expected[-1][2] + dt.timedelta(minutes=30):
+            expected[-1][2:] = [max(expected[-1][2], end), expected[-1][3] + 1, expected[-1][4] + (end - start).seconds / 3600]
+        else:
+            expected.append([phone, start, end, 1, (end - start).seconds / 3600])
+    run = new_run_dir(spark, "sittings")
+    for part in (rows[1::2], rows[::2], [view("1", origin_time="n/a"), view("3")]):
+        _land(spark, "view_records", part, f"{run}/landing")
+        table = viewing.sittings_table(spark, f"{run}/sittings")
+        viewing.start_viewing_sittings(spark, f"{run}/landing", subs, table, f"{run}/checkpoint").awaitTermination()
+    assert rows_of(viewing.sittings(table)) == sorted_rows(expected)
+
+
 def test_incremental_snapshot_is_independent_of_batch_order(spark):
     versions = [sub("1", record_id=1, run_time="2023-01-01 00:00:00"),
                 sub("1", record_id=2, run_time="2023-03-01 00:00:00"),
