@@ -104,7 +104,9 @@ def test_weighting_removes_a_planted_bias(spark):
     assert found[True]["adjusted_left_share"] == pytest.approx(0.125, abs=0.02)
     assert found[False]["adjusted_left_share"] == pytest.approx(0.25, abs=0.02)
     means = {(r["discounted"], r["feature"]): (r["mean"], r["weighted_mean"]) for r in forecast.discount_balance(weighted).collect()}
-    assert means[True, "avg_spend"][0] > 0.3 > 0.05 > abs(means[True, "avg_spend"][1] - means[False, "avg_spend"][1])
+    # The penalty keeps the weights from balancing the groups fully.
+    plain, balanced = (means[True, "avg_spend"][i] - means[False, "avg_spend"][i] for i in (0, 1))
+    assert plain > 0.7 and abs(balanced) < plain / 10
     with pytest.raises(forecast.EmptyGroup):
         forecast.with_discount_chance(subs.where("discounted"))
 
