@@ -6,9 +6,13 @@ of its nearest decided neighbours, so one-word paragraphs of an article stay and
 in a menu go. Undecided ties, and pages without any decided block, follow the elements around
 the block.
 
-Names such as "widget" or "sidebar" also occur on wrappers of whole articles. They decide only
-what the text leaves open, and not for an article inside. Reader comments are prose like the
-article, so there the name decides, unless the page has no other main text.
+Names such as "widget" or "sidebar" also occur on wrappers of whole articles, and some sites put
+the whole page into one form. Such elements decide only what the text leaves open, not for an
+article inside, and not at all if they hold most of the text of a page without articles. Reader
+comments are prose like the article, so there the name decides, but only after main text.
+
+Where a page marks articles, what lies outside them is no main text, unless more prose lies there:
+then the story is outside and the marked articles are teasers.
 
 A NULL or empty page gives an empty text. Unclosed elements and pages cut off in the middle
 are read as far as they go.
@@ -18,6 +22,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,14 +48,18 @@ BLOCK = frozenset(
 CONTAINER = frozenset(
     "article aside details dialog div dl fieldset footer form head header main menu nav ol "
     "section table ul".split())
-BOILERPLATE_TAGS = frozenset("aside dialog footer form head menu nav".split())
+BOILERPLATE_TAGS = frozenset("aside dialog footer head menu nav".split())
 #: Words in a class, id or role that mark an element as not part of the article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies disclaimer disqus footer form login masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related reply replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-COMMENT_NAMES = frozenset("comment comments disqus reply replies".split())
+#: Whole class names, ids or roles of comment sections; others, such as "no-comments", tell settings.
+COMMENTS = re.compile(r"(?:comment|comments|disqus|reply|replies)(?:[-_]?(?:area|body|box|container|content|item|list|"
+                      r"section|text|thread|wrapper))*", re.I)
+#: A "<" that begins a tag cut off at the end of the page.
+CUT_TAG = re.compile(r"<(?:[a-zA-Z/!?][^>]*)?\Z")
 #: Very common words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a and are as at be by for from has have in is it not of on or that the this to was with you "
@@ -66,7 +76,8 @@ class Region(NamedTuple):
     """What the elements around a block say about it."""
 
     kind: str = "page"  #: ``article``, ``main``, ``boilerplate`` or ``page``
-    named: int = 0  #: where the outermost element with a boilerplate name starts, 0 outside any
+    named: int = 0  #: where the outermost element with a boilerplate name (or else form) starts, 0 outside any
+    form: bool = False  #: ``named`` is a form's place
     comments: bool = False
 
     @property
@@ -79,20 +90,27 @@ def _region(tag: str, attrs: str, around: Region, at: int) -> Region:
     if around.kind == "boilerplate" or tag in BOILERPLATE_TAGS or (tag == "header" and not around.inside):
         return Region("boilerplate")
     if tag == "main":
-        return Region("main")
-    names = [part.lower() for m in ATTRIBUTE.finditer(attrs)
-             for part in NAME_PARTS.findall(m[2] or m[3] or m[4] or "")]
-    comments = around.comments or not COMMENT_NAMES.isdisjoint(names)
+        return Region("main", comments=around.comments)
+    whole = [name for m in ATTRIBUTE.finditer(attrs) for name in (m[2] or m[3] or m[4] or "").split()]
+    names = [part.lower() for name in whole for part in NAME_PARTS.findall(name)]
+    comments = around.comments or any(COMMENTS.fullmatch(name) for name in whole)
     if tag == "article":
         # An article inside another one is a teaser or a reply, which the names around it may tell.
-        return Region("article", around.named if around.kind == "article" else 0, comments)
-    named = around.named or (0 if BOILERPLATE_NAMES.isdisjoint(names) else at)
-    return Region(around.kind, named, comments)
+        return Region("article", around.named if around.kind == "article" else 0, around.form, comments)
+    if not BOILERPLATE_NAMES.isdisjoint(names) and (around.form or not around.named):
+        return Region(around.kind, at, False, comments)
+    if tag == "form" and not around.named:
+        return Region(around.kind, at, True, comments)
+    return around._replace(comments=comments)
+
 
+#: Text, share of its characters in links, and region.
+Block = tuple[str, float, Region]
 
-def blocks(page: str) -> list[tuple[str, float, Region]]:
-    """(text, share of its characters in links, region) of each non-empty block, in page order."""
-    found: list[tuple[str, float, Region]] = []
+
+def blocks(page: str) -> list[Block]:
+    """Each non-empty block, in page order."""
+    found: list[Block] = []
     around = [("", Region())]
     pieces: list[str] = []
     linked = 0
@@ -134,7 +152,7 @@ def blocks(page: str) -> list[tuple[str, float, Region]]:
             elif tag == "body" and not m["close"]:
                 del around[1:]
     if at < len(page):
-        add(page[at:] if "<" not in page[at:] else page[at:page.rindex("<")])
+        add(CUT_TAG.sub("", page[at:]))
     end_block()
     return found
 
@@ -152,15 +170,38 @@ def decide(text: str, link_density: float, region: Region) -> bool | None:
     return True if stops >= MIN_STOP_DENSITY else None
 
 
+def _without_side_text(found: list[Block]) -> list[Block]:
+    """The blocks, with what the whole page shows to be boilerplate marked so, and wrappers that
+    hold most of its text without their names."""
+    def marked(when: Callable[[int, Region], bool]) -> list[Block]:
+        return [(text, links, Region("boilerplate")) if when(i, region) else (text, links, region)
+                for i, (text, links, region) in enumerate(found)]
+
+    total, named = 0, Counter()
+    for text, links, region in found:
+        if region.kind != "boilerplate" and links <= MAX_LINK_DENSITY:
+            total += len(text)
+            named[region.named] += len(text)
+    marks_article = any(region.inside for _, _, region in found)
+    found = [(text, links, region._replace(named=0, form=False)
+              if 2 * named[region.named] > total and (region.form or not marks_article) else region)
+             for text, links, region in found]
+    prose = [i for i, b in enumerate(found) if not b[2].named and decide(*b)]
+    first = next((i for i in prose if not found[i][2].comments), len(found))
+    found = marked(lambda i, region: region.comments and i > first)
+    weights = Counter()
+    for i in prose:
+        weights[found[i][2].kind] += len(found[i][0])
+    inside = weights["article"] + weights["main"]
+    if marks_article:
+        # The page says where its article is: what lies outside is not main text.
+        found = marked(lambda i, region: region.inside == (inside < weights["page"]))
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The main text's blocks, joined by blank lines."""
-    found = blocks(page or "")
-    without = [(text, links, Region("boilerplate") if region.comments else region) for text, links, region in found]
-    if any(decide(*b) for b in without) or not any(decide(*b) for b in found):
-        found = without
-    if any(region.inside for _, _, region in found):
-        # The page says where its article is: what lies outside is not main text.
-        found = [b if b[2].inside else (b[0], b[1], Region("boilerplate")) for b in found]
+    found = _without_side_text(blocks(page or ""))
     labels = [decide(*b) for b in found]
     before: list[tuple[int, bool] | None] = []
     last = None

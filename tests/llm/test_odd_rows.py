@@ -209,6 +209,34 @@ def test_articles_stay_whatever_their_wrapper_is_called(name):
     assert html_blocks.main_text(f"<main><div class={name}><article><p>{other}</p></article></div></main>") == other
 
 
+STORY = "This is the story of a town and of the people that lived in it for many years, as it was told."
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<form id=app><nav><a>Home</a></nav><div class=ad>Buy now</div><div><h1>Title</h1><p>{STORY}</p><p>Short.</p>"
+     f"<p>{STORY}</p></div><footer>(c)</footer></form>", f"Title\n\n{STORY}\n\nShort.\n\n{STORY}"),
+    (f"<form><article><h1>Title</h1><p>{STORY}</p></article></form>", f"Title\n\n{STORY}"),
+    (f"<div><p>{STORY}</p></div><form><p>Your name</p><input></form>", STORY),
+    (f"<div><h1>Title</h1><p>{STORY}</p><p>{STORY}</p></div><article><p>{STORY}</p></article>", f"Title\n\n{STORY}\n\n{STORY}"),
+    (f"<article class='post no-comments'><p>{STORY}</p></article><p>{STORY[:80]}</p>", STORY),
+    (f"<div class=comments-open><p>{STORY}</p></div><div class=comment-list><p>{STORY}</p></div>", STORY),
+    (f"<p>{STORY} When x < 5 holds for all", f"{STORY} When x < 5 holds for all"),
+    (f"<p>{STORY}</p><div class='cut of", STORY)])
+def test_common_layouts_keep_their_article(page, expected):
+    assert html_blocks.main_text(page) == expected
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
+def test_every_page_gives_its_whole_article(spark, data_root, name):
+    # Each page shows one of the documents under a title.
+    folder = str(data_root / name)
+    plain = lambda text: " ".join((text or "").split())
+    documents = {plain(r["text"]) for r in jobs.read_table(spark, folder, "documents").collect()}
+    for row in jobs.page_texts(spark, folder).collect():
+        title, _, body = row["text"].partition("\n\n")
+        assert plain(body) in documents and title and row["n_chars"] == len(row["text"])
+
+
 def test_packing_reads_the_end_of_text_mark_as_one_token():
     encoding = packing.load_ranks(jobs.rank_file())
     tokenizer = Tokenizer.from_file(jobs.rank_file().replace(".tiktoken", ".json"))
