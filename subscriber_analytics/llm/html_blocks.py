@@ -186,8 +186,9 @@ def _without_side_text(found: list[Block]) -> list[Block]:
     found = [(text, links, region._replace(named=0, form=False)
               if 2 * named[region.named] > total and (region.form or not marks_article) else region)
              for text, links, region in found]
-    prose = [i for i, b in enumerate(found) if not b[2].named and decide(*b)]
-    first = next((i for i in prose if not found[i][2].comments), len(found))
+    decided = [i for i, b in enumerate(found) if decide(*b)]
+    prose = [i for i in decided if not found[i][2].named]
+    first = next((i for i in prose + decided if not found[i][2].comments), len(found))
     found = marked(lambda i, region: region.comments and i > first)
     weights = Counter()
     for i in prose:
