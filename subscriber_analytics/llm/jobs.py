@@ -96,7 +96,7 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    pieces = packing.pack(read_table(spark, data_dir, "documents"), rank_file(tokenizer_dir))
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), rank_file(tokenizer_dir), _stored("tokens"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

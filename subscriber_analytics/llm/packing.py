@@ -1,19 +1,23 @@
 """Token sequences of fixed length, filled with lexically similar documents.
 
-Documents are tokenized, closed with id 0 and cut into whole windows. What is left of each
-goes into the inverted index of its shard, a bounded run of consecutive documents of one
-input partition. An unused rest is the seed of the next window; the index ranks the other
-unused rests by BM25, and the best ones fill the window. The last one is cut to fit and its
-remainder stays in the index, so only a shard's final sequence can need padding.
-
-A NULL or empty text is the single id 0. Repeated rows are packed once each. No row is
-shuffled, and a task that is run again packs its partition the same way.
+Documents are tokenized, closed with id 0 and cut into whole windows. What is left of each is
+dealt to shards by content: rests are sorted by their rarest terms, and a shard is a bounded
+run of neighbours in that order, wherever the documents came from. Vocabularies number their
+tokens by how common they are, so the greatest ids are the rarest terms.
+
+Each shard has an inverted index. An unused rest is the seed of the next window; the index ranks
+the other unused rests by BM25, and the best ones fill the window. The last one is cut to fit
+and its remainder stays in the index, so only a shard's final sequence can need padding.
+
+A NULL or empty text is the single id 0. Repeated rows are packed once each. Many equal rests are
+spread over shards and tasks by a hash of document and text.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -27,13 +31,16 @@ from pyspark.sql import functions as F
 LENGTH = 1024
 #: Marks the end of a text; its id follows those of the rank file.
 END_OF_TEXT = "<|endoftext|>"
-#: A shard ends after this many documents or tokens.
-SHARD_DOCS, SHARD_TOKENS = 1024, 8_000_000
+#: Rests in a shard.
+SHARD_DOCS = 1024
 #: BM25 saturation and length normalisation.
 K1, B = 1.2, 0.75
 #: How the vocabulary cuts a text before merging bytes.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space as the pattern above counts it. Its look-ahead cannot cross runs of a million.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 PIECES = ("doc bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
@@ -48,9 +55,28 @@ def load_ranks(path: str) -> tiktoken.Encoding:
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Ids of the whole text, then id 0. The end-of-text mark in a text is one id."""
-    ids = encoding.encode_to_numpy(text or "", allowed_special={END_OF_TEXT})
-    return np.append(ids, 0).astype("<u4")
+    """Ids of the whole text, then id 0. The end-of-text mark in a text is one id.
+
+    Very long runs of white space are encoded on their own, cut where the pattern would cut them:
+    before their last character, unless nothing follows it.
+    """
+    text, at, parts = text or "", 0, []
+    for run in LONG_BLANK.finditer(text):
+        last = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        end = run.end() if last else run.end() - 1
+        parts += [encoding.encode_to_numpy(text[at:run.start()], allowed_special={END_OF_TEXT}),
+                  encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    parts += [encoding.encode_to_numpy(text[at:], allowed_special={END_OF_TEXT}), [0]]
+    return np.concatenate(parts).astype("<u4")
+
+
+def rarest_terms(ids: np.ndarray) -> int:
+    """The three greatest different ids, packed so that texts with the same rare terms sort together."""
+    key = 0
+    for rare in np.unique(ids)[:-4:-1]:
+        key = key << 21 | int(rare)
+    return key
 
 
 class Bm25Index:
@@ -100,24 +126,13 @@ def fill_windows(rests: list[np.ndarray], length: int = LENGTH) -> Iterator[list
             yield window
 
 
-def pack_shard(docs: list[tuple[int | None, np.ndarray]], numbers: Iterator[int],
-               length: int = LENGTH) -> Iterator[tuple]:
-    """Pieces of the shard's documents, as rows of ``PIECES``."""
-    rests = []
-    for doc_id, ids in docs:
-        whole = len(ids) // length * length
-        for start in range(0, whole, length):
-            yield doc_id, start, length, ids[start:start + length].tobytes(), len(ids), next(numbers), 0
-        if whole < len(ids):
-            rests.append((doc_id, whole, ids))
-    if not rests:
-        return
-    for window in fill_windows([ids[whole:] for _, whole, ids in rests], length):
+def pack_shard(rests: list[tuple], numbers: Iterator[int], length: int = LENGTH) -> Iterator[tuple]:
+    """Pieces of the shard's rests (document, first token, ids, tokens of the document), as rows of ``PIECES``."""
+    for window in fill_windows([ids for _, _, ids, _ in rests], length) if rests else ():
         number, offset = next(numbers), 0
         for rest, first, tokens in window:
-            doc_id, whole, ids = rests[rest]
-            start = whole + first
-            yield doc_id, start, tokens, ids[start:start + tokens].tobytes(), len(ids), number, offset
+            doc_id, begin, ids, doc_tokens = rests[rest]
+            yield doc_id, begin + first, tokens, ids[first:first + tokens].tobytes(), doc_tokens, number, offset
             offset += tokens
 
 
@@ -132,33 +147,59 @@ def _to_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 4096) -> I
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
-def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
-         length: int = LENGTH) -> DataFrame:
+def _schema(columns: str) -> pa.Schema:
+    types = {"bigint": pa.int64(), "binary": pa.binary()}
+    return pa.schema([(n, types[t]) for n, t in (c.split() for c in columns.split(", "))])
+
+
+def pack(docs: DataFrame, ranks_path: str, write: Callable[[DataFrame], DataFrame], id_col: str = "doc_id",
+         text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """Pieces of all documents: where each lies in its document and in its sequence, and its
     ids as little-endian 32-bit numbers.
 
     ``ranks_path`` is the vocabulary's rank file, readable at the same path on every executor.
+    ``write`` stores a frame on shared storage and returns it read back, so texts are tokenized once.
     """
-    types = {"bigint": pa.int64(), "binary": pa.binary()}
-    schema = pa.schema([(n, types[t]) for n, t in (c.split() for c in PIECES.split(", "))])
+    cut_columns = f"{PIECES}, rare bigint"
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole windows get their sequence at once, in even numbers; rests get their rarest terms."""
         encoding = load_ranks(ranks_path)
-        numbers = count(TaskContext.get().partitionId() << 33)
+        numbers = count(TaskContext.get().partitionId() << 33, 2)
 
         def rows() -> Iterator[tuple]:
-            shard, tokens = [], 0
             for batch in batches:
                 for doc_id, text in zip(batch.column(0), batch.column(1)):
-                    ids = token_ids(encoding, text.as_py())
-                    shard.append((doc_id.as_py(), ids))
-                    tokens += len(ids)
-                    if len(shard) >= SHARD_DOCS or tokens >= SHARD_TOKENS:
+                    doc_id, ids = doc_id.as_py(), token_ids(encoding, text.as_py())
+                    whole = len(ids) // length * length
+                    for start in range(0, whole, length):
+                        yield doc_id, start, length, ids[start:start + length].tobytes(), len(ids), next(numbers), 0, None
+                    if whole < len(ids):
+                        rest = ids[whole:]
+                        yield doc_id, whole, len(rest), rest.tobytes(), len(ids), None, None, rarest_terms(rest)
+
+        return _to_batches(rows(), _schema(cut_columns))
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count((TaskContext.get().partitionId() << 33) + 1, 2)
+
+        def rows() -> Iterator[tuple]:
+            shard = []
+            for batch in batches:
+                for doc_id, start, ids, doc_tokens in zip(*(batch.column(c).to_pylist() for c in range(4))):
+                    shard.append((doc_id, start, np.frombuffer(ids, "<u4"), doc_tokens))
+                    if len(shard) == SHARD_DOCS:
                         yield from pack_shard(shard, numbers, length)
-                        shard, tokens = [], 0
+                        shard = []
             yield from pack_shard(shard, numbers, length)
 
-        return _to_batches(rows(), schema)
+        return _to_batches(rows(), _schema(PIECES))
 
-    return (docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(pack_partition, PIECES)
-            .withColumnRenamed("doc", id_col))
+    pieces = write(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(cut, cut_columns))
+    spread = F.xxhash64("doc", "doc_tokens")
+    rests = (pieces.where(F.col("sequence_id").isNull()).select("doc", "start", "ids", "doc_tokens", "rare", spread.alias("spread"))
+             .repartitionByRange("rare", "spread").sortWithinPartitions("rare", "spread")
+             .select("doc", "start", "ids", "doc_tokens").mapInArrow(pack_partition, PIECES))
+    names = [c.split()[0] for c in PIECES.split(", ")]
+    whole = pieces.where(F.col("sequence_id").isNotNull()).select(*names)
+    return whole.unionByName(rests).withColumnRenamed("doc", id_col)

@@ -10,6 +10,9 @@ Items of fewer than 10 words count only where they occur whole. They are found b
 grams of their own length, one pass per length that the benchmark has. Items or documents
 that are NULL or have no words match nothing; repeated rows are judged one by one. Documents
 are told apart by id and text together, so those without an id are judged like all others.
+
+Only documents with hits are split into words again and joined with the items. A small table of
+bits tells them from nearly all others during the scan, so clean texts are not shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: A fingerprint holds a position in its low bits; longer texts wrap and every turn is tried.
 POSITION_BITS = 24
 TURN = 1 << POSITION_BITS
+#: What separates words in text as it is.
+COUNTED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Bits of the table that marks documents with hits, 64 in each number.
+MARK_BITS = 1 << 22
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Fingerprints of the benchmark up to which it is broadcast (16 bytes each).
 MAX_BROADCAST = 2_000_000
@@ -37,6 +44,15 @@ def words(lowered: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), SEPARATORS), "")
 
 
+def _coarse_words(text: str) -> Column:
+    """Words in full lower case, which is much faster than lower-casing A-Z alone.
+
+    Equal words stay equal, so this only adds hits, which the exact words then refute. That holds
+    as no letter depends on its neighbours: the one that does, the Greek final sigma, is undone.
+    """
+    return words(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")))
+
+
 def _grams(of: Column, length: int) -> Column:
     """Hash and position of every ``length``-word gram of the word array ``of``."""
     return F.when(F.size(of) >= length, F.transform(
@@ -55,6 +71,21 @@ def fingerprints(texts: DataFrame, keep: list[str]) -> DataFrame:
     return _placed(grams.select(*keep, F.explode(F.array_distinct(least)).alias("print")), keep)
 
 
+def _item_fingerprints(items: DataFrame) -> DataFrame:
+    """One fingerprint per different window of each item.
+
+    A window that an item repeats covers the same words of a document wherever it is laid, so a
+    repetitive item needs no more than its first one.
+    """
+    each = F.transform(F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)), lambda at: F.slice("words", at, WINDOW))
+    windows = (items.where(F.size("words") >= WINDOW).select("item", F.posexplode(each).alias("begin", "window"))
+               .groupBy("item", "window").agg(F.min("begin").alias("begin")))
+    grams = _grams(F.col("window"), GRAM)
+    least = windows.select("item", "begin", F.array_min(grams).alias("print"))
+    return (_placed(least, ["item", "begin"])
+            .select("item", "gram", (F.col("at") + F.col("begin")).alias("at")).distinct())
+
+
 def _placed(prints: DataFrame, keep: list[str]) -> DataFrame:
     return prints.select(*keep, F.shiftright("print", POSITION_BITS).alias("gram"),
                          F.col("print").bitwiseAND(F.lit(TURN - 1)).cast("int").alias("at"))
@@ -71,7 +102,7 @@ def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = None
     for length in [WINDOW, *sorted(lengths)]:
         if length == WINDOW:
-            ours, theirs = fingerprints(docs, ["id", "text_key"]), fingerprints(items, ["item"])
+            ours, theirs = fingerprints(docs, ["id", "text_key"]), _item_fingerprints(items)
         else:
             ours = _whole_grams(docs, ["id", "text_key"], length)
             theirs = _whole_grams(items.where(F.size("words") == length), ["item"], length)
@@ -112,41 +143,62 @@ def _covered(runs: Column) -> Column:
         lambda done: done["total"].cast("long"))
 
 
+def _mark(key: Column) -> Column:
+    return F.pmod(key, F.lit(MARK_BITS))
+
+
+def _marked(hits: DataFrame) -> Callable[[Column], Column]:
+    """Test of text hashes: true for all in ``hits``, false for nearly all others.
+
+    Its table of bits has the same size whatever the number of hits; with very many, more texts pass.
+    """
+    table = {r["slot"]: r["bits"] for r in hits.select(_mark(F.col("text_key")).alias("mark"))
+             .groupBy(F.shiftright("mark", 6).alias("slot"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("mark") % 64).cast("int"))).alias("bits"))
+             .collect()}
+    if not table:
+        return lambda key: F.lit(False)
+    # One text literal, folded to an array once, instead of thousands of expressions.
+    bits = F.split(F.lit(",".join(str(table.get(i, 0)) for i in range(MARK_BITS // 64))), ",").cast("array<bigint>")
+    return lambda key: F.getbit(F.get(bits, F.shiftright(_mark(key), 6).cast("int")), (_mark(key) % 64).cast("int")) == 1
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, write: Callable[[DataFrame], DataFrame],
                   id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                   item_text_col: str = "text") -> DataFrame:
     """Per document its words, those inside passages of the benchmark, the items hit, and the
     hash of its text (``text_key``).
 
-    ``write`` stores a frame and returns it read back; only the hits pass through it. The text
-    of a document is joined to its hits, so clean documents are never shuffled with their text
-    at sizes where Spark filters the scan by the hits' ids.
+    ``write`` stores a frame and returns it read back; only the hits pass through it.
     """
     ascii_lower = lambda c: F.translate(F.col(c), UPPER, LOWER)
-    # Full lower-casing is much faster and only ever adds hits, which the exact words then refute.
     text_key = F.xxhash64(text_col).alias("text_key")
-    coarse = docs.select(F.col(id_col).alias("id"), text_key, words(F.lower(text_col)).alias("words"))
+    coarse = docs.select(F.col(id_col).alias("id"), text_key, _coarse_words(text_col).alias("words"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), item_text_col).distinct()
-    hits = write(_hits(coarse, items.select("item", words(F.lower(item_text_col)).alias("words"))))
+    hits = write(_hits(coarse, items.select("item", _coarse_words(item_text_col).alias("words"))))
 
     exact_items = items.select(F.col("item").alias("_item"), words(ascii_lower(item_text_col)).alias("item_words"))
-    lined_up = (hits.join(exact_items, F.col("item").eqNullSafe(F.col("_item")))
+    # A repetitive text lines up with an item in very many ways; the item's words are kept once for all.
+    lined_up = (hits.groupBy("id", "text_key", "item").agg(F.collect_list("shift").alias("shifts"))
+                .join(exact_items, F.col("item").eqNullSafe(F.col("_item")))
                 .groupBy(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"))
-                .agg(F.collect_list(F.struct("item", "item_words", "shift")).alias("hits")))
-    runs = F.flatten(F.transform("hits", lambda h: F.flatten(F.transform(
-        F.sequence(F.lit(0), F.floor(F.size("words") / TURN).cast("int")),
-        lambda turn: F.transform(
-            _shared_runs(F.col("words"), h["item_words"], h["shift"] + turn * TURN),
-            lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last"), h["item"].alias("item")))))))
-    marked = (docs.select(F.col(id_col).alias("id"), text_key, words(ascii_lower(text_col)).alias("words"))
+                .agg(F.collect_list(F.struct("item", "item_words", "shifts")).alias("hits")))
+    turns = F.sequence(F.lit(0), F.floor(F.size("words") / TURN).cast("int"))
+    runs_of = lambda h: F.flatten(F.transform(turns, lambda turn: F.flatten(F.transform(
+        h["shifts"], lambda shift: _shared_runs(F.col("words"), h["item_words"], shift + turn * TURN)))))
+    found = F.filter(F.transform("hits", lambda h: F.struct(h["item"].alias("item"), runs_of(h).alias("runs"))),
+                     lambda f: F.size(f["runs"]) > 0)
+    marked = (docs.select(F.col(id_col).alias("id"), text_key, F.col(text_col).alias("text"))
+              .where(_marked(hits)(F.col("text_key")))
+              .select("id", "text_key", words(ascii_lower("text")).alias("words"))
               .join(lined_up, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")))
-              .select("id", "text_key", runs.alias("runs"))
-              .where(F.size("runs") > 0)
-              .select("id", "text_key", _covered(F.col("runs")).alias("n_hit"),
-                      F.array_sort(F.array_distinct(F.transform("runs", lambda r: r["item"]))).alias("items"))
+              .select("id", "text_key", found.alias("found"))
+              .where(F.size("found") > 0)
+              .select("id", "text_key", _covered(F.flatten(F.transform("found", lambda f: f["runs"]))).alias("n_hit"),
+                      F.array_sort(F.array_distinct(F.transform("found", lambda f: f["item"]))).alias("items"))
               .dropDuplicates(["id", "text_key"]))
-    sized = docs.select(F.col(id_col), text_key,
-                        F.size(words(F.lower(text_col))).cast("long").alias("n_words"))
+    n_words = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(COUNTED_WORD))
+    sized = docs.select(F.col(id_col), text_key, n_words.cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     return (sized.join(marked, sized[id_col].eqNullSafe(marked["id"]) & (sized["text_key"] == marked["text_key"]), "left")
             .select(sized[id_col], "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

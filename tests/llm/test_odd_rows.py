@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 import string
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -81,6 +82,15 @@ def test_contamination_counts_short_items_whole(docs, tables, spark):
     assert hits == {6: (2, ["3"])}
 
 
+def test_contamination_of_repetitive_and_greek_texts(spark):
+    nine = "one two three four six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "again " * 50_000), (2, f"ΟΔΟΣ.{nine}"), (3, f"οδος {nine}")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "Again " * 200), (2, f"ΟΔΟΣ {nine}")], "item_id bigint, text string")
+    found = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in winnowing.contamination(docs, items, store).collect()}
+    # Only A-Z are lower-cased, so the Greek word in small letters is another one.
+    assert found == {1: (50_000, 50_000, ["1"]), 2: (10, 10, ["2"]), 3: (10, 0, [])}
+
+
 def test_contamination_of_documents_without_id(spark, tables):
     rows = [(None, "short text"), (None, PROSE), (6, "short text"), (6, PROSE)]
     odd = spark.createDataFrame(rows, "doc_id bigint, text string")
@@ -245,3 +255,39 @@ def test_packing_reads_the_end_of_text_mark_as_one_token():
         assert packing.token_ids(encoding, text).tolist() == [*expected, 0]
     assert packing.token_ids(encoding, "<|endoftext|>").tolist() == [50256, 0]
     assert packing.token_ids(encoding, None).tolist() == [0]
+
+
+@pytest.mark.parametrize("text", [
+    " " * 1_200_001, "\n" * 30_001, f"a{' ' * 20_000}b", f"a{chr(10) * 20_001}b", f"a{chr(10) * 20_001}<|endoftext|>b",
+    f"{chr(0x3000) * 10_001}.", f"a{chr(28) * 10_001}b", "a" * 50_000, f"x{' ' * 10_000}{chr(10) * 10_001} 's"])
+def test_long_runs_give_the_tokenizers_ids(text):
+    encoding = packing.load_ranks(jobs.rank_file())
+    tokenizer = Tokenizer.from_file(jobs.rank_file().replace(".tiktoken", ".json"))
+    assert packing.token_ids(encoding, text).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_ranking_is_bm25():
+    draw = np.random.default_rng(4)
+    docs = [draw.zipf(1.5, size=draw.integers(1, 80)) % 200 for _ in range(60)]
+    index, mean = packing.Bm25Index(docs), np.mean([len(d) for d in docs])
+    for seed in (0, 7, 59):
+        expected = np.zeros(len(docs))
+        for term in set(docs[seed].tolist()):
+            df = sum(term in d for d in docs)
+            idf = max(0.0, np.log((len(docs) - df + 0.5) / (df + 0.5)))
+            for i, d in enumerate(docs):
+                tf = (d == term).sum()
+                expected[i] += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(d) / mean))
+        assert index.scores(seed) == pytest.approx(expected)
+
+
+def test_similar_texts_from_different_files_share_sequences(spark):
+    # Texts made up for the test: 40 subjects with words of their own, each subject in every input partition.
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choices(string.ascii_lowercase, k=7))
+    subjects = [[word() for _ in range(30)] for _ in range(40)]
+    rows = [(100 * copy + i, " ".join(draw.choices(subject, k=60))) for copy in range(8) for i, subject in enumerate(subjects)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8, (F.col("doc_id") / 100).cast("int"))
+    pieces = packing.pack(docs, jobs.rank_file(), store).select("doc_id", "sequence_id").toPandas()
+    together = pieces.groupby("sequence_id")["doc_id"].agg(lambda ids: ids.mod(100).nunique() / len(ids))
+    assert together.mean() < 0.6  # all different would be 1
