@@ -39,7 +39,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut and pack the texts into training sequences of 1024 tokens."""
-    return packing.pack(docs, rank_file())
+    return packing.pack(docs, rank_file(), lambda df: written(df, "tokens"))
 
 
 STAGES = [
