@@ -1,10 +1,10 @@
 """Secrets in free text: fixed patterns plus character Markov models, in Spark expressions only.
 
 Three patterns give the base spans (a value assigned to a secret's name, an access key, a long
-hex string). Other long tokens that mix letters and digits are scored by two character bigram
-models, one of random strings and one of ordinary identifiers; a token whose mean
+hex string). Other long tokens that mix cases, or letters and digits, are scored by two character
+bigram models, one of random strings and one of ordinary identifiers; a token whose mean
 log-likelihood ratio exceeds the threshold is a span of kind ``random``. Both models are
-counted by Spark from labelled samples.
+counted by Spark from labelled samples, and the threshold comes from held-out ones.
 
 Positions count code points from 0, ends excluded. A NULL text has no spans. Time grows with
 the text and with the square of the number of secrets in one text.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,19 +25,38 @@ ASSIGNED = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["
             r"""([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-#: Long tokens with at least one letter and one digit.
-MIXED = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
-         r"[A-Za-z0-9+/_=-]{16,}")
+#: Long tokens with letters that are not all of one case, or with letters and digits. Words of one
+#: case are left to dictionaries: too many languages write them like random letters.
+MIXED = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Z0-9+/_=-]*+[a-z]|[A-Z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z]|[a-z+/_=-]*+[0-9])"
+         r"(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Common parts of names in code, paths and addresses.
+NAME_PARTS = (
+    "access account action address admin api app array auth base body boot buffer build byte cache call change "
+    "class client cloud code command config connection content context control core count data decoder default "
+    "delete device display document driver element email encoded encryption engine entry error event export factory "
+    "file filter format frame function global group handler history home host http image index info input item java "
+    "job key layout level library link list local login main manager map master media member memory menu message "
+    "method mobile model module name network node note number object open order output package page parser password "
+    "path phone plugin point power print process product profile project property protocol proxy public query queue "
+    "reader record remote report request resource result root route sample schema screen search secure select "
+    "server service session silver source state status storage stream string style support system table task "
+    "template text thread time title token type update upload user value vector version video view web wiki window "
+    "wrapper write year zone").split()
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 
+#: Matches whose positions are added up together.
+BLOCK = 256
+
 SPAN = "struct<start:int,rank:int,end:int,value:string>"
 
 
 def _located(text: Column, pattern: str, rank: int, value_group: int = 0) -> Column:
     """All matches of ``pattern`` as an array of ``SPAN``, in text order.
 
-    The text between matches gives each match's position: a running sum over the lengths.
+    The text between matches gives each match's position: a running sum over the lengths, taken
+    within blocks of matches first and over the blocks then, as appending to one long array would
+    copy it for every match.
     """
     cells = F.zip_with(
         F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
@@ -54,7 +73,18 @@ def _located(text: Column, pattern: str, rank: int, value_group: int = 0) -> Col
         return F.when(cell["size"].isNull(), done).otherwise(
             F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
 
-    return F.aggregate(cells, start, add, lambda done: done["spans"])
+    def append(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), s["rank"], (s["end"] + done["at"]).alias("end"), s["value"]))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["spans"], moved).alias("spans"))
+
+    def in_blocks(cells: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(cells), F.lit(BLOCK))
+        return F.aggregate(F.transform(firsts, lambda first: F.aggregate(F.slice(cells, first, BLOCK), start, add)),
+                           start, append, lambda done: done["spans"])
+
+    # A one-element transform binds the matches so that the text is searched once.
+    return F.get(F.transform(F.array(cells), in_blocks), F.lit(0))
 
 
 def base_spans(text: Column) -> Column:
@@ -82,7 +112,7 @@ class MarkovRatio:
     """Log-likelihood ratios of all character pairs: random string over ordinary identifier."""
 
     ratios: tuple[float, ...]
-    threshold: float = 0.5
+    threshold: float = 0.0
 
     def mean_ratio(self, token: Column) -> Column:
         """Mean log-likelihood ratio per character pair of ``token``; 0 below two characters."""
@@ -109,16 +139,22 @@ def _log_chances(counts: list[list[int]], prior: float = 10.0) -> list[float]:
 
 
 def fit_markov(samples: DataFrame, value_col: str = "value", secret_col: str = "secret",
-               threshold: float = 0.5) -> MarkovRatio:
+               passed: float = 0.999) -> MarkovRatio:
     """Count character pairs of labelled strings; only the pair table reaches the driver.
 
+    A tenth of the strings is held out. The threshold lies halfway between the scores that the share
+    ``passed`` of the ordinary ones among them stays below and of the secret ones above.
+
     Values that are NULL or shorter than two characters, and characters outside the token
     alphabet, count for nothing. Without samples all ratios are 0 and no token is a secret.
     """
-    pairs = (samples.where(F.length(value_col) > 1)
-             .select(F.col(secret_col).alias("secret"), F.explode(F.transform(
-                 F.sequence(F.lit(1), F.length(value_col) - 1),
-                 lambda i: F.substring(F.col(value_col), i, F.lit(2)))).alias("pair"))
+    value = F.col(value_col)
+    known = samples.where(F.length(value) > 1).select(value.alias("value"), F.col(secret_col).alias("secret"),
+                                                      (F.pmod(F.xxhash64(value), F.lit(10)) == 0).alias("held_out"))
+    pairs = (known.where(~F.col("held_out"))
+             .select("secret", F.explode(F.transform(
+                 F.sequence(F.lit(1), F.length("value") - 1),
+                 lambda i: F.substring(F.col("value"), i, F.lit(2)))).alias("pair"))
              .where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=.-]{2}$"))
              .groupBy("secret", "pair").count().collect())
     size = len(ALPHABET)
@@ -128,8 +164,11 @@ def fit_markov(samples: DataFrame, value_col: str = "value", secret_col: str = "
             a, b = (ALPHABET.index(c) for c in row["pair"])
             counts[row["secret"]][a][b] += row["count"]
     logs = {kind: _log_chances(table) for kind, table in counts.items()}
-    ratios = [x - y for x, y in zip(logs[True], logs[False])]
-    return MarkovRatio(tuple(ratios), threshold)
+    model = MarkovRatio(tuple(x - y for x, y in zip(logs[True], logs[False])))
+    tried = known.where(F.col("held_out") & F.col("value").rlike(MIXED)).withColumn("score", model.mean_ratio(F.col("value")))
+    limit = lambda secret, share: F.percentile_approx(F.when(F.col("secret") == secret, F.col("score")), share, 10_000)
+    ordinary, secret = tried.agg(limit(False, passed), limit(True, 1 - passed)).first()
+    return replace(model, threshold=((ordinary or 0.0) + (secret or 0.0)) / 2)
 
 
 def with_random(base: Column, tokens: Column, model: MarkovRatio) -> Column:
@@ -147,24 +186,32 @@ def listed(spans: Column) -> Column:
 
 
 def _ordinary_forms(word: Column) -> Column:
-    """Slugs, paths, dates and numbered names around ``word``, with numbers drawn from its hash."""
+    """Slugs, paths, dates, names in code and numbered names, around ``word`` and around common
+    parts of names; all choices are drawn from the word's hash."""
     drawn = lambda seed, low, high: F.pmod(F.xxhash64(word, F.lit(seed)), F.lit(high - low + 1)) + low
     year, month, day, hour, minute, second = (
         F.lpad(drawn(i, *limits).cast("string"), 2 if i else 4, "0")
         for i, limits in enumerate([(1970, 2039), (1, 12), (1, 31), (0, 23), (0, 59), (0, 59)]))
     number = drawn(6, 1, 9999).cast("string")
+    bits = F.get(F.array(*[F.lit(n) for n in ("2", "3", "8", "16", "32", "64", "128", "256", "512")]), drawn(7, 0, 8).cast("int"))
     date, time = F.concat_ws("-", year, month, day), F.concat_ws("-", hour, minute, second)
     small = F.lower(word)
+    parts = F.split(F.lit(" ".join(NAME_PARTS)), " ")
+    a, b, c, d = (F.get(parts, drawn(seed, 0, len(NAME_PARTS) - 1).cast("int")) for seed in range(8, 12))
+    big = F.initcap
     return F.array(
         word, F.concat_ws("-", small, small, year), F.concat_ws("/", small, year, month, day, small),
-        F.concat_ws("_", small, small, number), F.concat(F.initcap(small), F.initcap(small), number),
+        F.concat_ws("_", small, small, number), F.concat(big(small), big(small), number),
         F.concat_ws("-", F.upper(word), year, F.lpad(number, 6, "0")), F.concat(small, number, F.lit("-"), small),
         F.concat(date, F.lit("T"), time, F.lit("Z")), F.concat_ws("_", date, time, small),
-        F.concat(year, month, day, F.lit("T"), hour, minute, second, F.lit("Z")))
+        F.concat(year, month, day, F.lit("T"), hour, minute, second, F.lit("Z")),
+        F.concat(a, big(b), big(c), big(d)), F.concat(big(a), bits, big(b), big(c), big(d)),
+        F.concat(a, bits, big(b), F.upper(F.substring(c, 1, 3)), big(d)), F.concat_ws("/", a, b, c, F.concat(big(d), bits, big(a))),
+        F.concat(F.lit("/"), a, F.lit("/"), big(b), F.lit("_"), number, F.lit("-"), bits), F.concat_ws("_", F.upper(a), F.upper(b), bits, c))
 
 
 def labelled_samples(scanned: DataFrame, docs: DataFrame, id_col: str = "doc_id",
-                     text_col: str = "text", sample_docs: int = 2_000) -> DataFrame:
+                     text_col: str = "text", sample_docs: int = 1_000) -> DataFrame:
     """Labelled strings for :func:`fit_markov`: found secrets, and ordinary identifiers.
 
     Secrets are the distinct assigned values and access keys in ``scanned`` (its ``base``

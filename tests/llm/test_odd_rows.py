@@ -138,7 +138,9 @@ def test_markov_models_tell_random_strings_from_identifiers(spark):
 def test_dates_slugs_and_paths_are_no_secrets(spark, sf001):
     documents = jobs.read_table(spark, sf001, "documents")
     model = secret_spans.fit_markov(secret_spans.labelled_samples(secret_spans.scan(documents), documents))
-    ordinary = ["2024-01-15T10-30-00Z", "product-catalogue-2023", "IMG_20230415_123456", "INVOICE-2023-000417",
+    ordinary = ["src/main/java/Utf8Decoder", "Win32DisplayDriverName", "sha256WithRSAEncryption", "/wiki/Boeing_747-8",
+                "base64EncodedStringValue", "getUserNameFromSession2", "AbstractSingletonProxyFactoryBean",
+                "iPhone15ProMaxSilver", "OpenStreetMap2020Export", "/usr/local/lib/python3", "2024-01-15T10-30-00Z", "product-catalogue-2023", "IMG_20230415_123456", "INVOICE-2023-000417",
                 "en/news/2021/05/12/city-council-approves-budget", "customer_order_number2"]
     # Made up for the test: drawn characters stand for secrets.
     draw = random.Random(1)
@@ -146,6 +148,18 @@ def test_dates_slugs_and_paths_are_no_secrets(spark, sf001):
     tokens = spark.createDataFrame([(t,) for t in ordinary + drawn], "t string")
     found = {r[0] for r in tokens.where(model.is_random(F.col("t"))).collect()}
     assert not found & set(ordinary) and len(found) >= 98
+    # Without digits, too.
+    letters = ["".join(draw.choices(string.ascii_letters, k=24)) for _ in range(100)]
+    tokens = spark.createDataFrame([(t,) for t in letters], "t string").where(F.col("t").rlike(secret_spans.MIXED))
+    assert tokens.where(model.is_random(F.col("t"))).count() >= 95
+
+
+def test_positions_of_very_many_secrets(spark):
+    # Made up for the test.
+    values = [f"{i:024x}" for i in range(20_000)]
+    text = " é\n".join(values)
+    spans = spark.createDataFrame([(text,)], "t string").select(secret_spans.base_spans(F.col("t"))).first()[0]
+    assert [(s["start"], s["end"], s["value"]) for s in spans] == [(27 * i, 27 * i + 24, v) for i, v in enumerate(values)]
 
 
 def test_decision_list_without_labels_keeps_all_but_the_base_rule(docs, spark):
