@@ -12,6 +12,7 @@ length. A NULL, empty or blank text is one passage without content and scored li
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,6 +64,19 @@ def encode_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack([np.sqrt(shares), np.stack(extra, axis=1)]).astype(np.float32), firsts[:-1]
 
 
+def _groups(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts in turn, in groups small enough to be encoded at once."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= GROUP_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -115,8 +129,9 @@ class AttentionModel:
                     sigmoid_gate=f["codes"].T @ to_gate, attention=(f["tanh"] * f["gate"]).T @ to_weights,
                     output=f["texts"].T @ wrong, bias=wrong.sum(keepdims=True))
 
-    def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        return _sigmoid(self.forward(*encode_passages(texts))["scores"]) if texts else np.empty(0)
+    def probabilities(self, texts: Iterable[bytes]) -> np.ndarray:
+        found = [self.forward(*encode_passages(group))["scores"] for group in _groups(texts)]
+        return _sigmoid(np.concatenate(found)) if found else np.empty(0)
 
 
 def train(texts: list[bytes], labels: list[int], epochs: int = 20, batch: int = 64, rate: float = 0.003,
@@ -131,17 +146,23 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 20, batch: int =
     if len(set(labels)) < 2:
         model.output[:] = 0
         return model
-    passages, firsts = encode_passages(texts)
-    ends, known = np.append(firsts[1:], len(passages)), np.array(labels, np.float32)
+    encoded, sizes = [], []
+    for group in _groups(texts):
+        found, firsts = encode_passages(group)
+        encoded.append(found.astype(np.float16))
+        sizes.append(np.diff(np.append(firsts, len(found))))
+    passages, sizes = np.concatenate(encoded), np.concatenate(sizes)
+    del encoded
+    ends, known = np.cumsum(sizes), np.array(labels, np.float32)
     mean, spread = {}, {}
     draw, step = np.random.default_rng(seed), 0
     for epoch in range(epochs):
         order = draw.permutation(len(texts))
         for i in range(0, len(order), batch):
             picked = order[i:i + batch]
-            sizes = ends[picked] - firsts[picked]
-            rows = np.concatenate([np.arange(firsts[j], ends[j]) for j in picked])
-            found = model.gradients(passages[rows], np.append(0, np.cumsum(sizes[:-1])), known[picked])
+            rows = np.concatenate([np.arange(ends[j] - sizes[j], ends[j]) for j in picked])
+            firsts = np.append(0, np.cumsum(sizes[picked][:-1]))
+            found = model.gradients(passages[rows].astype(np.float32), firsts, known[picked])
             step += 1
             speed = rate * (1 - epoch / epochs)
             for name, gradient in found.items():
@@ -162,8 +183,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("label"))
     texts = docs.select(F.col(id_col).alias("text_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("content"))
-    picked = (texts.join(known, F.col("text_id") == F.col("labelled_id"))
-              .orderBy(F.xxhash64("text_id"), "text_id", "content", "label").limit(max_texts)
+    same = F.col("text_id") == F.col("labelled_id")
+    order = F.xxhash64("labelled_id"), "labelled_id", "label"
+    # Ids are picked first, so only the texts that count are moved.
+    few = known.join(texts.select("text_id"), same, "left_semi").orderBy(*order).limit(max_texts)
+    picked = (texts.join(F.broadcast(few), same).orderBy(*order, "content").limit(max_texts)
               .select("content", "label").toArrow())
     return train(picked["content"].to_pylist(), picked["label"].to_pylist())
 
@@ -173,14 +197,6 @@ def score(model: AttentionModel, text: Column) -> Column:
 
     @F.arrow_udf(DoubleType())
     def scored(texts: pa.Array) -> pa.Array:
-        out, held, size = [], [], 0
-        for value in texts:
-            held.append(value.as_py() or b"")
-            size += len(held[-1])
-            if size >= GROUP_BYTES:
-                out.append(model.probabilities(held))
-                held, size = [], 0
-        out.append(model.probabilities(held))
-        return pa.array(np.concatenate(out), pa.float64())
+        return pa.array(model.probabilities(value.as_py() or b"" for value in texts), pa.float64())
 
     return scored(text.cast("binary"))
