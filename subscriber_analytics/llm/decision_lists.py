@@ -45,7 +45,8 @@ MARKS = b"!?"
 NOT_SYMBOLS = bytes(set(range(256)) - set(SYMBOLS))
 NOT_MARKS = bytes(set(range(256)) - set(MARKS))
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-UPPER_CASE = re.compile(r"[^\W\d_a-zß-öø-ÿ]")
+#: Upper-case letters, and those of alphabets beyond Latin-1, which may have either case or none.
+MAYBE_UPPER = re.compile(r"[^\W\d_a-zß-öø-ÿ]")
 
 
 def repeated_words(words: list[bytes], n: int = 5) -> int:
@@ -68,7 +69,7 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
     packed = b"".join(words)
-    upper = len(UPPER_CASE.findall(text)) if words else 0
+    upper = sum(map(str.isupper, MAYBE_UPPER.findall(text))) if words else 0
     return (len(words), len(packed.translate(None, CONTINUATION_BYTES)),
             len(raw.translate(None, NOT_SYMBOLS)), len(lines) - len(set(lines)),
             repeated_words(words), len(lines), upper, len(raw.translate(None, NOT_MARKS)))
