@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, StructField, StructType
 from subscriber_analytics.llm.columns import unused
 
 #: Characters of a subsequence, weight per character it spans, and characters per piece of a
@@ -220,12 +220,12 @@ def text_margins(model: ToxicSentences):
 
 
 def sentence_features(landmarks: list[str]):
-    """Column function: the features of every sentence of each text."""
+    """Column function: the features of every sentence of each text, each as 32-bit floats in bytes."""
     mapped = SentenceMap(landmarks)
 
-    @F.arrow_udf(ArrayType(ArrayType(FloatType())))
+    @F.arrow_udf(ArrayType(BinaryType()))
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([list(f) for f in mapped.of_texts(texts)], pa.list_(pa.list_(pa.float32())))
+        return pa.array([[row.tobytes() for row in f] for f in mapped.of_texts(texts)], pa.list_(pa.binary()))
 
     return features
 
@@ -328,7 +328,7 @@ def telling_words(sample: DataFrame, write: Callable[[DataFrame], DataFrame], mo
 def fit(docs: DataFrame, labels: DataFrame, write: Callable[[DataFrame], DataFrame],
         id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
         max_toxic: int = 3_000, max_clean: int = 5_000,
-        max_sentences: int = 400_000, landmarks: int = 24) -> ToxicSentences:
+        max_sentences: int = 150_000, landmarks: int = 24) -> ToxicSentences:
     """Fit on texts labelled 0 or 1, at most ``max_toxic`` and ``max_clean`` of them.
 
     The machine sees at most ``max_sentences`` of their sentences. The bounds keep the fit small at
@@ -345,7 +345,7 @@ def fit(docs: DataFrame, labels: DataFrame, write: Callable[[DataFrame], DataFra
     marks = choose_landmarks(telling_words(sample, write, 4 * landmarks), landmarks)
     sentences = (sample.select(F.xxhash64("text").alias("of"), "_toxic", F.posexplode(sentence_features(marks)("text")))
                  .orderBy(F.xxhash64("of", "pos"), "of", "pos").limit(max_sentences).drop("pos").toPandas())
-    model = fit_sentences(marks, np.array(sentences["col"].tolist(), np.float32).reshape(len(sentences), len(marks)),
+    model = fit_sentences(marks, np.frombuffer(b"".join(sentences["col"]), np.float32).reshape(len(sentences), len(marks)),
                           sentences["of"].to_numpy(), sentences["_toxic"].to_numpy() == 1)
     scored = sample.select(text_margins(model)("text").alias("margins"), "_toxic").toPandas()
     if scored["_toxic"].nunique() == 2:
