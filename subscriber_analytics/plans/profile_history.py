@@ -2,6 +2,7 @@
 
 All months come from one pass over each raw table. Bills and viewing are first totalled per
 subscriber and month, and only those totals are repeated for the later months that include them.
+So is each month's last version of a subscriber.
 """
 
 from __future__ import annotations
@@ -64,15 +65,17 @@ def profile_history(raw: RawTables, first: dt.date = FIRST_MONTH, last: dt.date
     """
     if first.day != 1 or last.day != 1:
         raise ValueError(f"profile history needs first days of a month, not {first} and {last}")
-    dated = lambda df, time: in_each_month(df.withColumn("since", known_since(parse_timestamp(time), first)), last)
+    dated = lambda df, time: df.withColumn("since", known_since(parse_timestamp(time), first))
     at = F.col("as_of")
-    subs = cleaning.clean_subscribers(dated(raw.subscriber_versions, "run_time"), by=MONTH)
+    # Only a month's last version can be the latest one later on, so only that one is repeated.
+    versions = cleaning.clean_subscribers(dated(raw.subscriber_versions, "run_time"), by=("since",))
+    subs = cleaning.clean_subscribers(in_each_month(versions, last), by=MONTH)
     own = subscriber_labels(subs.withColumn("tenure", labels.tenure_years("open_time", at)), at, rules,
                             by=(*MONTH, "tenure"))
     bills = _bills(raw.bill_lines, first, last)
     paid = bill_labels_of(bills, rules, by=(*MONTH, "avg_spend"))
-    orders = labels.latest_valid_order(dated(cleaning.clean_product_orders(raw.product_orders), "optdate"),
-                                       at, rules, by=MONTH)
+    orders = labels.latest_valid_order(
+        in_each_month(dated(cleaning.clean_product_orders(raw.product_orders), "optdate"), last), at, rules, by=MONTH)
     wide = (own.join(paid, KEY, "left").join(_hours(raw.view_records, first, last), KEY, "left")
             .join(orders.select(*KEY, F.col("offername").alias("product_label")), KEY, "left")
             .fillna(0.0, list(retention.RULES.feature_columns)))
