@@ -17,14 +17,17 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shared_work_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    ``spark.checkpoint.dir`` comes first, then a folder already set on the Spark context. Only
-    where neither exists (a local session) is one set, under the warehouse folder.
+    ``spark.checkpoint.dir`` comes first, then a folder already set on the Spark context. A local
+    session without either gets one under the warehouse folder; on a cluster that folder may be
+    out of the executors' reach, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         held = spark.sparkContext._jsc.sc().getCheckpointDir()
         if held.isDefined():
             root = held.get()
+        elif not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
         else:
             root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
             spark.sparkContext.setCheckpointDir(root)
