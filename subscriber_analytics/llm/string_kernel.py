@@ -4,9 +4,10 @@ Two words are similar if they share subsequences of characters; gaps are allowed
 skipped character counts less. So ``id-iot`` and ``idiiot`` stay close to ``idiot``. A sentence is
 as close to a landmark as its closest word, which gives every sentence a short feature vector
 (the Nyström map). A linear support vector machine is trained on sentences. Labels belong to
-whole texts: every sentence of a clean text is clean, while those of a toxic text
-count as toxic if the machine trained so far says so, and at least the worst one does. A text is judged by the margins of
-its few most toxic sentences, which a logistic curve fitted on texts turns into a probability.
+whole texts: every sentence of a clean text is clean, while those of a toxic text count as toxic
+if the machine trained so far says so, and at least the worst one does. A text is judged by the
+margins of its few most toxic sentences, which a logistic curve fitted on texts turns into a
+probability.
 
 Every word of a text counts, whatever its length; a NULL or blank text gets the probability of
 a text without toxic sentences. Texts alone decide the score.
@@ -278,7 +279,8 @@ def fit_sentences(landmarks: list[str], features: np.ndarray, texts: np.ndarray,
         if bad is not None and np.array_equal(now, bad):
             break
         bad = now
-        weights = train_svm(np.concatenate([suspects[bad] @ root, clean]), np.arange(bad.sum() + len(clean)) < bad.sum())
+        weights = train_svm(np.concatenate([suspects[bad] @ root, clean]),
+                            np.arange(bad.sum() + len(clean)) < bad.sum())
         weights = np.append(root @ weights[:-1], weights[-1])
         margins = suspects @ weights[:-1] + weights[-1]
     return ToxicSentences(landmarks, weights)
@@ -332,7 +334,8 @@ def fit(docs: DataFrame, labels: DataFrame, write: Callable[[DataFrame], DataFra
     """Fit on texts labelled 0 or 1, at most ``max_toxic`` and ``max_clean`` of them.
 
     The machine sees at most ``max_sentences`` of their sentences. The bounds keep the fit small at
-    any corpus size; the samples are the ids and sentences with the smallest hashes. The curve is fitted with each class weighted as it occurs among all labels.
+    any corpus size; the samples are the ids and sentences with the smallest hashes. The curve is
+    fitted with each class weighted as it occurs among all labels.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_toxic")).where(
         F.col("_toxic").isin(0, 1) & F.col("_id").isNotNull())
@@ -343,7 +346,8 @@ def fit(docs: DataFrame, labels: DataFrame, write: Callable[[DataFrame], DataFra
                    .select("text", "_toxic").distinct())
     sizes = dict(sample.groupBy("_toxic").count().collect())
     marks = choose_landmarks(telling_words(sample, write, 4 * landmarks), landmarks)
-    sentences = (sample.select(F.xxhash64("text").alias("of"), "_toxic", F.posexplode(sentence_features(marks)("text")))
+    sentences = (sample.select(F.xxhash64("text").alias("of"), "_toxic",
+                               F.posexplode(sentence_features(marks)("text")))
                  .orderBy(F.xxhash64("of", "pos"), "of", "pos").limit(max_sentences).drop("pos").toPandas())
     model = fit_sentences(marks, np.frombuffer(b"".join(sentences["col"]), np.float32).reshape(len(sentences), len(marks)),
                           sentences["of"].to_numpy(), sentences["_toxic"].to_numpy() == 1)
