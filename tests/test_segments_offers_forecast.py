@@ -48,6 +48,13 @@ def test_offers_match_a_direct_count(spark, data_root, which):
     assert sorted(tuple(r) for r in jobs.next_best_offers(spark, source).collect()) == _direct(held)
 
 
+def test_offers_are_ranked_across_shards_and_blocks(spark):
+    rows = [order(str(i), i * 10 + j, offername=f"offer {(i * j + j * j) % 11}") for i in range(40) for j in range(1 + i % 5)]
+    baskets = offers.offer_baskets(cleaning.clean_product_orders(raw(spark, "product_orders", rows)))
+    found = offers.next_best_offers(baskets, shard_baskets=1, block_pairs=20)
+    assert sorted(tuple(r) for r in found.collect()) == _direct({r["phone_no"]: set(r["held"]) for r in baskets.collect()})
+
+
 def test_standings_halve_ties(spark):
     rows = spark.createDataFrame([("1", 0.0, 5.0, 1.0), ("2", 0.0, 7.0, 1.0), ("3", 9.0, 6.0, 1.0), ("4", 4.0, 1.0, 1.0)],
                                  "phone_no string, tenure double, avg_spend double, avg_daily_hours double")
