@@ -23,13 +23,15 @@ def viewing_habits(totals: DataFrame) -> DataFrame:
 
     ``totals`` are viewing totals per subscriber and :func:`habit_groups`. Sessions whose start
     does not parse are left out. The favourite hour has the greatest total duration, the
-    earliest one if several are equal.
+    earliest one if several are equal. Days are counted by their first row, so that the many
+    sums are kept once per subscriber and not once per subscriber and day.
     """
     spent = F.col("duration_ms")
     hours = F.array(*[F.coalesce(F.sum(F.when(F.col("hour") == h, spent)), F.lit(0.0)) for h in range(24)])
     share = lambda part: F.try_divide(F.coalesce(F.sum(F.when(part, spent)), F.lit(0.0)), F.sum(spent))
-    per_sub = totals.where(F.col("day").isNotNull()).groupBy("phone_no").agg(
-        F.count_distinct("day").alias("active_days"), F.max("day").alias("last_view"), hours.alias("hours"),
+    first = F.row_number().over(Window.partitionBy("phone_no", "day").orderBy("hour", "live")) == 1
+    per_sub = totals.where(F.col("day").isNotNull()).withColumn("new_day", first).groupBy("phone_no").agg(
+        F.count_if("new_day").alias("active_days"), F.max("day").alias("last_view"), hours.alias("hours"),
         share(F.col("live")).alias("live_share"), share(F.dayofweek("day").isin(1, 7)).alias("weekend_share"))
     favourite = F.array_position("hours", F.array_max("hours")) - 1
     return per_sub.select("phone_no", "active_days", "last_view", favourite.cast("int").alias("favourite_hour"),
@@ -83,22 +85,24 @@ def viewing_sessions(clean_views: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("sessions"), length.alias("duration_ms"))
 
 
-def join_sittings(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def join_sittings(parts: DataFrame, gap_minutes: int = 30, by: tuple[str, ...] = ("phone_no",)) -> DataFrame:
     """Sittings of each subscriber: parts that start at most ``gap_minutes`` after the latest end
     before them belong together.
 
-    Parts may be sessions or sittings found earlier, in any mix, as joining is associative. They
-    are joined within each day first, so an account with very many sessions spreads over its days.
+    Parts may be sessions or sittings found earlier, in any mix, as joining is associative.
     """
-    def joined(rows: DataFrame, *by: str) -> DataFrame:
-        in_time = Window.partitionBy(*by).orderBy("started_at")
-        latest_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        apart = F.col("started_at") > F.timestamp_add("MINUTE", F.lit(gap_minutes), latest_end)
-        numbered = rows.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
-        return (numbered.withColumn("sitting", F.sum("apart").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy(*by, "sitting").agg(
-                    F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
-                    F.sum("sessions").alias("sessions"), F.sum("duration_ms").alias("duration_ms")).drop("sitting"))
-
-    within_days = joined(parts.withColumn("day", F.to_date("started_at")), "phone_no", "day")
-    return joined(within_days.drop("day"), "phone_no")
+    in_time = Window.partitionBy(*by).orderBy("started_at")
+    latest_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.col("started_at") > F.timestamp_add("MINUTE", F.lit(gap_minutes), latest_end)
+    numbered = parts.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    return (numbered.withColumn("sitting", F.sum("apart").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*by, "sitting").agg(
+                F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                F.sum("sessions").alias("sessions"), F.sum("duration_ms").alias("duration_ms")).drop("sitting"))
+
+
+def sittings_within_days(sessions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions joined within each day of start only, so an account with very many of them spreads
+    over its days. :func:`join_sittings` joins the result across days."""
+    by_day = sessions.withColumn("day", F.to_date("started_at"))
+    return join_sittings(by_day, gap_minutes, ("phone_no", "day")).drop("day")

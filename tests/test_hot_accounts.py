@@ -19,7 +19,7 @@ def _totalled_first(plan: str) -> bool:
     return "Aggregate" in plan[plan.index("Join"):].split("Relation")[0]
 
 
-@pytest.mark.parametrize("job", [jobs.daily_viewing_hours])
+@pytest.mark.parametrize("job", [jobs.daily_viewing_hours, jobs.viewing_habits])
 def test_reports_total_records_before_the_subscriber_join(spark, sf0001, capsys, job):
     assert _totalled_first(_plan(job(spark, sf0001), capsys))
 
@@ -28,3 +28,7 @@ def test_repeated_subscribers_do_not_repeat_totals(spark):
     totals = cleaning.view_totals(raw(spark, "view_records", [view("1"), view("1"), view("2"), view(None)]))
     subs = raw(spark, "subscriber_versions", [sub("1"), sub("1", 2), sub(None, 3)])
     assert [tuple(r) for r in cleaning.of_subscribers(totals, subs).collect()] == [("1", 2, 1200000.0)]
+
+
+def test_habits_do_not_copy_rows_to_count_days(spark, sf0001, capsys):
+    assert "count(distinct" not in _plan(jobs.viewing_habits(spark, sf0001), capsys)
