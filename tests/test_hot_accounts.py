@@ -19,7 +19,7 @@ def _totalled_first(plan: str) -> bool:
     return "Aggregate" in plan[plan.index("Join"):].split("Relation")[0]
 
 
-@pytest.mark.parametrize("job", [jobs.daily_viewing_hours, jobs.viewing_habits])
+@pytest.mark.parametrize("job", [jobs.daily_viewing_hours, jobs.viewing_by_res_type, jobs.viewing_habits])
 def test_reports_total_records_before_the_subscriber_join(spark, sf0001, capsys, job):
     assert _totalled_first(_plan(job(spark, sf0001), capsys))
 
