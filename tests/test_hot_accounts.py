@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 from helpers import raw, sub, view
+from pyspark.sql import functions as F
 
-from subscriber_analytics.operators import cleaning
+from subscriber_analytics.operators import cleaning, reports
 from subscriber_analytics.plans import jobs
 
 
@@ -24,11 +25,18 @@ def test_reports_total_records_before_the_subscriber_join(spark, sf0001, capsys,
     assert _totalled_first(_plan(job(spark, sf0001), capsys))
 
 
-def test_repeated_subscribers_do_not_repeat_totals(spark):
-    totals = cleaning.view_totals(raw(spark, "view_records", [view("1"), view("1"), view("2"), view(None)]))
-    subs = raw(spark, "subscriber_versions", [sub("1"), sub("1", 2), sub(None, 3)])
-    assert [tuple(r) for r in cleaning.of_subscribers(totals, subs).collect()] == [("1", 2, 1200000.0)]
+def test_daily_series_total_records_before_the_subscriber_join(spark, capsys):
+    totals = cleaning.clean_view_totals(raw(spark, "view_records", [view("1")]), raw(spark, "subscriber_versions", [sub("1")]),
+                                        F.col("res_type"), reports.view_date().alias("view_date"))
+    plan = _plan(totals, capsys)
+    assert "Aggregate" in plan[plan.index("Join"):].split("LogicalRDD")[0]
 
 
 def test_habits_do_not_copy_rows_to_count_days(spark, sf0001, capsys):
     assert "count(distinct" not in _plan(jobs.viewing_habits(spark, sf0001), capsys)
+
+
+def test_repeated_subscribers_do_not_repeat_totals(spark):
+    totals = cleaning.view_totals(raw(spark, "view_records", [view("1"), view("1"), view("2"), view(None)]))
+    subs = raw(spark, "subscriber_versions", [sub("1"), sub("1", 2), sub(None, 3)])
+    assert [tuple(r) for r in cleaning.of_subscribers(totals, subs).collect()] == [("1", 2, 1200000.0)]
