@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscriber_analytics.operators.cleaning import of_subscribers
 from subscriber_analytics.operators.features import MS_PER_HOUR
 from subscriber_analytics.operators.labels import paid_main_orders
 from subscriber_analytics.rules import DEFAULT_AS_OF
@@ -39,8 +40,7 @@ def viewing_by_product_held(view_starts: DataFrame, subscribers: DataFrame, clea
     sessions is spread over its days.
     """
     starts = view_starts.where("phone_no IS NOT NULL AND start IS NOT NULL").withColumn("day", F.to_date("start"))
-    known = subscribers.select("phone_no").where(F.col("phone_no").isNotNull())
-    days = starts.select("phone_no", "day").distinct().join(known, "phone_no", "left_semi")
+    days = of_subscribers(starts.select("phone_no", "day").distinct(), subscribers)
     held = products_held(clean_orders).withColumnRenamed("phone_no", "holder")
     midnight = F.col("day").cast("timestamp_ntz")
     overlap = (F.col("phone_no") == F.col("holder")) & (F.col("begins") < midnight + F.expr("INTERVAL '1' DAY")) & (

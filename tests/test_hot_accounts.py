@@ -32,6 +32,10 @@ def test_daily_series_total_records_before_the_subscriber_join(spark, capsys):
     assert "Aggregate" in plan[plan.index("Join"):].split("LogicalRDD")[0]
 
 
+def test_products_held_are_matched_to_days_not_records(spark, sf0001, capsys):
+    assert "LeftSemi" not in _plan(jobs.viewing_by_product_held(spark, sf0001), capsys)
+
+
 def test_habits_do_not_copy_rows_to_count_days(spark, sf0001, capsys):
     assert "count(distinct" not in _plan(jobs.viewing_habits(spark, sf0001), capsys)
 
