@@ -73,18 +73,20 @@ class SnapshotTable:
         rows = self.spark.read.schema(self.schema).parquet(self._folder(version))
         return rows if keys is None else matching(rows, keys)
 
-    def upsert(self, batch_id: int, updates: DataFrame, deleted_keys: DataFrame | None = None) -> None:
+    def upsert(self, batch_id: int, updates: DataFrame, deleted_keys: DataFrame | None = None,
+               changed_keys: DataFrame | None = None) -> None:
         """Write the table after batch ``batch_id``: the one before it, with ``updates`` instead of
         the rows of their keys and without those of ``deleted_keys``.
 
         ``updates`` holds the new full rows of changed keys; a key in both is updated. Both are
-        matched NULL-safely.
+        matched NULL-safely. ``changed_keys``, if given, are all the keys of both; ``updates`` is
+        then computed only once.
         """
         updates = updates.select(*self.schema.fieldNames())
         before = self.committed_version(before=batch_id)
         if before is not None:
-            changed = updates.select(*self.keys)
-            if deleted_keys is not None:
+            changed = (updates if changed_keys is None else changed_keys).select(*self.keys)
+            if changed_keys is None and deleted_keys is not None:
                 changed = changed.unionByName(deleted_keys.select(*self.keys))
             updates = matching(self.read(before), changed.distinct(), anti=True).unionByName(updates)
         updates.write.mode("overwrite").parquet(self._folder(batch_id))

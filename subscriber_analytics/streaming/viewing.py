@@ -23,7 +23,7 @@ from subscriber_analytics.functions.parsing import parse_number
 from subscriber_analytics.operators import cleaning
 from subscriber_analytics.operators.features import DAYS_PER_YEAR, MS_PER_HOUR
 from subscriber_analytics.operators.reports import view_date
-from subscriber_analytics.operators.viewing import join_sittings, viewing_sessions
+from subscriber_analytics.operators.viewing import join_sittings, sittings_within_days, viewing_sessions
 from subscriber_analytics.rules import CleaningRules
 from subscriber_analytics.streaming.files import append_files, read_landing, start
 from subscriber_analytics.streaming.snapshot import SnapshotTable
@@ -140,17 +140,20 @@ def start_viewing_sittings(spark: SparkSession, landing_dir: str, clean_subscrib
     """Keep every subscriber's sittings up to date.
 
     A batch's sessions are joined with the sittings of the same subscribers, so a late record
-    may extend a sitting or join two.
+    may extend a sitting or join two. Unknown subscribers are left out once sessions are joined
+    within days: an account's sessions then never meet in one task.
     """
-    sessions = viewing_sessions(clean_view_stream(spark, landing_dir, clean_subscribers, rules, max_files_per_trigger))
+    views = read_landing(spark, landing_dir, "view_records", max_files_per_trigger)
+    sessions = viewing_sessions(views.filter(cleaning.view_row_filter(rules)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # The batch's sittings are read several times; keep them instead of re-running the batch.
-        new = join_sittings(batch, gap_minutes).persist()
+        new = cleaning.of_subscribers(sittings_within_days(batch, gap_minutes), clean_subscribers).persist()
         try:
-            before = table.committed_version(before=batch_id)
-            known = [] if before is None else [table.read(before, new.select("phone_no").distinct())]
-            table.upsert(batch_id, join_sittings(reduce(DataFrame.unionByName, known, new), gap_minutes))
+            before, touched = table.committed_version(before=batch_id), new.select("phone_no").distinct()
+            known = [] if before is None else [table.read(before, touched)]
+            table.upsert(batch_id, join_sittings(reduce(DataFrame.unionByName, known, new), gap_minutes),
+                         changed_keys=touched)
         finally:
             new.unpersist()
 

@@ -6,7 +6,7 @@ import pytest
 from helpers import raw, sub, view
 from pyspark.sql import functions as F
 
-from subscriber_analytics.operators import cleaning, reports
+from subscriber_analytics.operators import cleaning, reports, viewing
 from subscriber_analytics.plans import jobs
 
 
@@ -44,3 +44,11 @@ def test_repeated_subscribers_do_not_repeat_totals(spark):
     totals = cleaning.view_totals(raw(spark, "view_records", [view("1"), view("1"), view("2"), view(None)]))
     subs = raw(spark, "subscriber_versions", [sub("1"), sub("1", 2), sub(None, 3)])
     assert [tuple(r) for r in cleaning.of_subscribers(totals, subs).collect()] == [("1", 2, 1200000.0)]
+
+
+def test_sittings_within_days_join_across_midnight(spark):
+    rows = [view("1", "1200000", origin_time="2023-05-01 23:50:00"), view("1", "600000", origin_time="2023-05-02 00:20:00"),
+            view("1", "600000", origin_time="2023-05-02 09:00:00")]
+    parts = viewing.sittings_within_days(viewing.viewing_sessions(raw(spark, "view_records", rows)))
+    assert parts.count() == 3
+    assert sorted(r["sessions"] for r in viewing.join_sittings(parts).collect()) == [1, 2]
