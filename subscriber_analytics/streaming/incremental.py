@@ -24,6 +24,7 @@ alone. Tenure and order validity are fixed at the state's ``as_of``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ from subscriber_analytics.operators import cleaning, features, labels, spend
 from subscriber_analytics.plans import profile as profile_plan
 from subscriber_analytics.rules import DEFAULT_AS_OF, CleaningRules, LabelRules, ModelRules, PROFILE_LABELS
 from subscriber_analytics.schemas import BILL_LINES, RAW_SCHEMAS, SUBSCRIBER_VERSIONS
+from subscriber_analytics.sources.shared import written
 from subscriber_analytics.streaming.seen import SeenRows
 from subscriber_analytics.streaming.snapshot import SnapshotTable
 
@@ -59,13 +61,9 @@ def merge_subscriber_batch(snapshot: SnapshotTable, batch_id: int, versions: Dat
     ``record_id``, exactly as the batch cleaning ranks. Invalid rows change nothing, and the
     result is the same whatever the batch split or order.
     """
-    candidates = cleaning.clean_subscribers(versions, rules)
-    base_version = snapshot.committed_version(before=batch_id)
-    contenders = _touched_rows(snapshot, base_version, candidates)
-    winners = cleaning.latest_per_key(
-        contenders.unionByName(candidates.select(*SUBSCRIBER_VERSIONS.fieldNames())), "phone_no",
-        [F.col("run_time").desc_nulls_last(), F.col("record_id").desc_nulls_last()])
-    snapshot.upsert(batch_id, winners)
+    candidates = cleaning.clean_subscribers(versions, rules).select(*SUBSCRIBER_VERSIONS.fieldNames())
+    _merge(snapshot, batch_id, candidates, lambda contenders: cleaning.latest_per_key(
+        contenders, "phone_no", [F.col("run_time").desc_nulls_last(), F.col("record_id").desc_nulls_last()]))
 
 
 VIEW_TOTALS_SCHEMA = StructType([StructField("phone_no", StringType()),
@@ -130,16 +128,24 @@ def _touched_rows(table: SnapshotTable, version: int | None, keys: DataFrame) ->
     return table.read(version, keys.select("phone_no"))
 
 
+def _merge(table: SnapshotTable, batch_id: int, new: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Upsert what ``combine`` makes of the batch's rows ``new`` and the table's rows of the same subscribers.
+
+    The new rows, few per subscriber, are stored first: they are read several times.
+    """
+    new = written(new, "batch-rows")
+    keys = new.select("phone_no").distinct()
+    old = _touched_rows(table, table.committed_version(before=batch_id), keys)
+    table.upsert(batch_id, combine(old.unionByName(new)), changed_keys=keys)
+
+
 def _merge_view_totals(state: ProfileState, batch_id: int, views: DataFrame,
                        rules: CleaningRules) -> None:
     new = (views.filter(cleaning.view_row_filter(rules)).where(F.col("phone_no").isNotNull())
            .groupBy("phone_no").agg(F.count(F.lit(1)).alias("views"),
                                     F.sum(parse_number("duration")).alias("duration_ms")))
-    table = state.view_totals
-    old = _touched_rows(table, table.committed_version(before=batch_id), new.select("phone_no"))
-    merged = old.unionByName(new).groupBy("phone_no").agg(
-        F.sum("views").cast("bigint").alias("views"), F.sum("duration_ms").alias("duration_ms"))
-    table.upsert(batch_id, merged)
+    _merge(state.view_totals, batch_id, new, lambda rows: rows.groupBy("phone_no").agg(
+        F.sum("views").cast("bigint").alias("views"), F.sum("duration_ms").alias("duration_ms")))
 
 
 def _bill_totals_of(lines: DataFrame, broadband_brand: str) -> DataFrame:
@@ -155,12 +161,9 @@ def _merge_bill_totals(state: ProfileState, batch_id: int, bills: DataFrame,
     lines = cleaning.clean_bill_lines(bills, cleaning_rules)
     first_seen = state.bill_lines.add(batch_id, lines)
     new = _bill_totals_of(first_seen, label_rules.broadband_brand)
-    table = state.bill_totals
-    old = _touched_rows(table, table.committed_version(before=batch_id), new.select("phone_no"))
-    merged = old.unionByName(new).groupBy("phone_no").agg(
+    _merge(state.bill_totals, batch_id, new, lambda rows: rows.groupBy("phone_no").agg(
         *[F.sum(c).cast(BILL_TOTALS_SCHEMA[c].dataType).alias(c) for c in spend.SPEND_TOTALS],
-        F.bool_or("has_null_fee").alias("has_null_fee"), F.min("min_fee_code").alias("min_fee_code"))
-    table.upsert(batch_id, merged)
+        F.bool_or("has_null_fee").alias("has_null_fee"), F.min("min_fee_code").alias("min_fee_code")))
 
 
 def _merge_best_orders(state: ProfileState, batch_id: int, orders: DataFrame, as_of: dt.date,
@@ -168,12 +171,8 @@ def _merge_best_orders(state: ProfileState, batch_id: int, orders: DataFrame, as
     valid = (labels.valid_main_orders(cleaning.clean_product_orders(orders, cleaning_rules),
                                       as_of, label_rules)
              .where(F.col("phone_no").isNotNull()).select(*BEST_ORDER_SCHEMA.fieldNames()))
-    table = state.best_orders
-    old = _touched_rows(table, table.committed_version(before=batch_id), valid.select("phone_no"))
-    best = cleaning.latest_per_key(old.unionByName(valid), "phone_no",
-                                   [F.col("optdate_ts").desc_nulls_last(),
-                                    F.col("record_id").desc_nulls_last()])
-    table.upsert(batch_id, best)
+    latest = [F.col("optdate_ts").desc_nulls_last(), F.col("record_id").desc_nulls_last()]
+    _merge(state.best_orders, batch_id, valid, lambda rows: cleaning.latest_per_key(rows, "phone_no", latest))
 
 
 def refresh_profiles(state: ProfileState, batch_id: int, batch: dict[str, DataFrame],
@@ -218,6 +217,6 @@ def refresh_profiles(state: ProfileState, batch_id: int, batch: dict[str, DataFr
         preds = profile_plan.fixed_predictions(feats, model_rules)
         best = current(state.best_orders)
         profile_rows = profile_plan.assemble_profile(subs, bills, preds, best, as_of, label_rules)
-        state.profiles.upsert(batch_id, profile_rows, deleted_keys=touched)
+        state.profiles.upsert(batch_id, profile_rows, deleted_keys=touched, changed_keys=touched)
     finally:
         touched.unpersist()

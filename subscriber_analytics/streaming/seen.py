@@ -56,6 +56,7 @@ class SeenRows:
         earlier = self._earlier(batch_id, rows)
         new = rows if earlier is None else matching(rows, matching(earlier, rows), anti=True)
         path = f"{self.root}/in_batch={batch_id}"
-        (new.withColumn("in_month", F.substring(self.dated_by, 1, 7))
+        # Rows of a month are brought together, or every task would write a file for every month.
+        (new.withColumn("in_month", F.substring(self.dated_by, 1, 7)).hint("rebalance", "in_month")
          .write.mode("overwrite").partitionBy("in_month").parquet(path))
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
